@@ -72,3 +72,17 @@ def unicode_lines(c: Column) -> Column:
 def code_points(c: Column) -> Column:
     """Length in Unicode code points (Spark's ``length`` counts code points)."""
     return F.length(c)
+
+
+# The same rules as SQL text for DuckDB (RE2 syntax), used by reference queries
+# in tests: RE2's \s is ASCII-only, so the Unicode white-space set is spelled out.
+SQL_WS = r"[\t\n\x0b\x0c\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def sql_strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{SQL_WS}+|{SQL_WS}+$', '', 'g')"
+
+
+def sql_normalize_label(expr: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    return f"CASE WHEN {expr} IS NULL OR {expr} IN ({tokens}) THEN 'None' ELSE {sql_strip(expr)} END"

@@ -49,3 +49,25 @@ def label_balance(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     # One row per catalog code, so the global window below is over a handful of rows.
     total = F.sum("records").over(Window.partitionBy())
     return per_code.select("code", "records", "distinct_texts", (F.col("records") / total).alias("share"))
+
+
+def _ingest_sql() -> str:
+    from intentarena.functions.text import sql_strip
+
+    return f"""
+SELECT DISTINCT sample_id, file_path, line_no, {sql_strip('intent_type')} AS intent_type, {sql_strip('text')} AS text
+FROM intent_samples
+WHERE length({sql_strip('intent_type')}) > 0 AND length({sql_strip('text')}) > 0
+"""
+
+
+DATASET_INGEST_SQL = _ingest_sql()
+
+DATASET_LABEL_BALANCE_SQL = f"""
+WITH clean AS ({DATASET_INGEST_SQL}),
+coded AS (
+  SELECT c.*, coalesce(k.code, (SELECT code FROM intent_catalog WHERE label = 'None')) AS code
+  FROM clean c LEFT JOIN intent_catalog k ON c.intent_type = k.label),
+per AS (SELECT code, count(*) AS records, count(DISTINCT text) AS distinct_texts FROM coded GROUP BY code)
+SELECT code, records, distinct_texts, records / sum(records) OVER () AS share FROM per
+"""

@@ -79,3 +79,40 @@ def label_encoding(scored: DataFrame, catalog: DataFrame, roster: DataFrame) ->
     max_code = catalog.agg(F.max("code").alias("m")).first()["m"] or 0
     numbered = dense_sequence(unseen, [F.col("k")], "code", start=max_code + 1).select("label", "code")
     return known.unionByName(numbered)
+
+
+def _encoding_sql() -> str:
+    from intentarena.sources.stored import SCORED_ROWS_SQL
+
+    return f"""
+WITH scored AS ({SCORED_ROWS_SQL}),
+keyed AS (
+  SELECT s.*, r.model_pos FROM scored s LEFT JOIN (SELECT model, model_pos FROM model_roster WHERE model_pos IS NOT NULL) r USING (model)),
+sides AS (
+  SELECT truth AS label, model_pos IS NULL AS unconf, coalesce(model_pos, 0) AS mp, model, 0 AS side, file_path, line_no FROM keyed
+  UNION ALL
+  SELECT pred, model_pos IS NULL, coalesce(model_pos, 0), model, 1, file_path, line_no FROM keyed),
+firsts AS (
+  SELECT label, min((unconf, mp, model, side, file_path, line_no)) AS k FROM sides GROUP BY label),
+unseen AS (SELECT * FROM firsts WHERE label NOT IN (SELECT label FROM intent_catalog))
+SELECT label, code FROM intent_catalog WHERE label IN (SELECT label FROM firsts)
+UNION ALL
+SELECT label, CAST((SELECT max(code) FROM intent_catalog) + row_number() OVER (ORDER BY k) AS INTEGER) FROM unseen
+"""
+
+
+LABEL_ENCODING_SQL = _encoding_sql()
+
+
+def _label_code_sql() -> str:
+    from intentarena.functions.text import sql_strip
+
+    s = sql_strip("intent_type")
+    return f"""
+WITH recs AS (SELECT DISTINCT sample_id, CASE WHEN {s} IS NULL OR length({s}) = 0 THEN 'None' ELSE {s} END AS label FROM intent_samples)
+SELECT r.sample_id, r.label, coalesce(c.code, (SELECT code FROM intent_catalog WHERE label = 'None')) AS code
+FROM recs r LEFT JOIN intent_catalog c ON r.label = c.label
+"""
+
+
+LABEL_CODE_LOOKUP_SQL = _label_code_sql()

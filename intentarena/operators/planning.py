@@ -216,3 +216,50 @@ def configured_model_filter(calls: DataFrame, roster: DataFrame) -> DataFrame:
     """Distinct (run tag, model) pairs of the log whose model is configured, with its order."""
     pairs = calls.select("run_tag", "model").distinct()
     return pairs.join(F.broadcast(configured_models(roster)), "model").select("run_tag", "model", "model_pos")
+
+
+# Reference SQL (DuckDB) for tests.
+MODEL_ROUTING_SQL = """
+WITH names AS (SELECT DISTINCT model FROM verify_calls),
+hits AS (
+  SELECT n.model, r.target, r.priority FROM names n JOIN route_rules r
+  ON (r.op = 'is' AND n.model = r.value) OR (r.op = 'contains' AND contains(n.model, r.value)))
+SELECT n.model, arg_min(h.target, h.priority) AS routed_model, CAST(min(h.priority) AS INTEGER) AS rule_priority
+FROM names n LEFT JOIN hits h USING (model) GROUP BY n.model
+"""
+
+ROUTING_AUDIT_SQL = f"""
+WITH routing AS ({MODEL_ROUTING_SQL}),
+calls AS (SELECT model, count(DISTINCT call_id) AS calls FROM verify_calls GROUP BY model)
+SELECT c.model, r.routed_model, c.calls,
+       coalesce(r.routed_model IS NOT NULL AND r.routed_model <> c.model, false) AS rerouted,
+       r.routed_model IS NULL AS unrouted
+FROM calls c JOIN routing r USING (model)
+"""
+
+STAGE_ROUTING_SQL = """
+SELECT DISTINCT 'gen' AS source, call_id, CASE WHEN stage = 'gen_dataset' THEN 'generate' ELSE 'classify' END AS task FROM gen_calls
+UNION ALL
+SELECT DISTINCT 'verify', call_id, CASE WHEN stage = 'gen_dataset' THEN 'generate' ELSE 'classify' END FROM verify_calls
+"""
+
+CONFIGURED_MODEL_FILTER_SQL = """
+SELECT DISTINCT v.run_tag, v.model, r.model_pos FROM verify_calls v
+JOIN model_roster r ON v.model = r.model AND r.model_pos IS NOT NULL
+"""
+
+REQUEST_VALIDATION_SQL = """
+SELECT call_id,
+       list_filter([CASE WHEN stage IS NULL OR length(stage) = 0 THEN 'stage_missing' END,
+                    CASE WHEN length(stage) > 48 THEN 'stage_too_long' END,
+                    CASE WHEN length(model) > 48 THEN 'model_too_long' END,
+                    CASE WHEN length(text) > 200 THEN 'text_too_long' END], lambda x: x IS NOT NULL) AS violations,
+       len(violations) = 0 AS valid
+FROM (SELECT DISTINCT call_id, stage, model, text FROM verify_calls)
+"""
+
+GENERATION_PLAN_SQL = """
+SELECT CAST(0 AS INTEGER) AS batch, code, label AS intent_type, CAST(5 AS INTEGER) AS generate_count,
+       'gen_dataset' AS stage, sha256(concat_ws('|', 'generate', 0, code, 5)) AS request_id
+FROM intent_catalog
+"""

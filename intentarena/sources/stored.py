@@ -139,3 +139,61 @@ def cost_ledger_reconciliation(lines: DataFrame, parsed: DataFrame) -> DataFrame
     return joined.withColumn("matches", F.abs(F.col("reported") - F.col("recomputed")) <= F.lit(0.000001 + 1e-12)).select(
         "file_path", "metric", "reported", "recomputed", "matches"
     )
+
+
+# Reference SQL (DuckDB) for tests: the same results stated relationally.
+_SQL_PATH = "'verify_dataset/([^/]+)/([^/]+)'"
+
+STORED_PREDICTIONS_LOAD_SQL = f"""
+SELECT row_id,
+       regexp_extract(file_path, {_SQL_PATH}, 1) AS run_tag,
+       regexp_extract(file_path, {_SQL_PATH}, 2) AS path_model,
+       model, text, predict_intent, groundtruth_intent,
+       coalesce(len(overflow) > 0, false) AS malformed
+FROM result_rows
+"""
+
+def _scored_sql() -> str:
+    from intentarena.functions.text import sql_normalize_label
+
+    return f"""
+SELECT row_id, regexp_extract(file_path, {_SQL_PATH}, 1) AS run_tag, model, file_path, line_no,
+       {sql_normalize_label('groundtruth_intent')} AS truth,
+       {sql_normalize_label('predict_intent')} AS pred
+FROM result_rows
+WHERE NOT coalesce(len(overflow) > 0, false)
+"""
+
+
+SCORED_ROWS_SQL = _scored_sql()
+
+
+def _cost_report_sql() -> str:
+    from intentarena.functions.text import sql_strip
+
+    s = sql_strip("line")
+    return f"""
+WITH stripped AS (SELECT file_path, line_no, {s} AS s FROM ledger_lines),
+markers AS (
+  SELECT file_path, min(line_no) AS marker FROM stripped
+  WHERE regexp_matches(s, '^=+.*(?i:aggregate)') GROUP BY file_path),
+body AS (
+  SELECT b.file_path, b.line_no, b.s FROM stripped b JOIN markers m USING (file_path)
+  WHERE b.line_no > m.marker AND length(b.s) > 0 AND strpos(b.s, ',') > 0),
+parts AS (
+  SELECT file_path, line_no,
+         {sql_strip("substr(s, 1, strpos(s, ',') - 1)")} AS metric,
+         {sql_strip("substr(s, strpos(s, ',') + 1)")} AS raw
+  FROM body),
+numeric AS (
+  SELECT file_path, line_no, metric, CAST(raw AS DOUBLE) AS value FROM parts
+  WHERE regexp_full_match(raw, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
+SELECT file_path,
+       regexp_extract(file_path, {_SQL_PATH}, 1) AS run_tag,
+       regexp_extract(file_path, {_SQL_PATH}, 2) AS model,
+       metric, arg_max(value, line_no) AS value
+FROM numeric GROUP BY file_path, metric
+"""
+
+
+COST_REPORT_PARSE_SQL = _cost_report_sql()
