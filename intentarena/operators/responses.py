@@ -227,7 +227,7 @@ def digest_rows(calls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "status",
         F.when(F.col("status") == "finished", F.col("_answer")).alias("answer"),
         F.when(F.col("status") == "finished", jsonx.wrap(F.col("_answer"))).alias("_wrapped"),
-        F.when(connected, F.col("_usage")).otherwise(F.array()).alias("_usage"),
+        F.when(connected & F.col("_usage").isNotNull(), F.col("_usage")).otherwise(F.array()).alias("_usage"),
     )
     parsed_answer = answer_intent(F.col("answer"), F.col("_wrapped"))
     u = F.col("_usage")
