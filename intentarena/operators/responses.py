@@ -115,7 +115,10 @@ def answer_intent(answer: Column, wrapped: Column | None = None) -> Column:
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that has fewer partitions than the cluster has cores.
 
-    Parsing bodies is the heavy per-row work. A large log arrives in many
+    Parsing bodies is the heavy per-row work. Generators over parsed arrays
+    use the ``_outer`` forms followed by a null filter: the plain forms make
+    Spark infer a ``size(array) > 0`` filter and push it, with the whole
+    parse inside, below this exchange. A large log arrives in many
     files and splits, so this is a no-op at scale; a small table stored as a
     single row group would otherwise be parsed by one task.
     """
@@ -137,11 +140,11 @@ def usage_events(evts: Column, finish_pos: Column) -> Column:
     Each element: ``pos``, tokens, the four prices, latency, and this event's
     own prompt and completion cost (tokens x price unit x unit price, exact).
     """
+    # Events before the finish are a prefix of the array (pos is the index);
+    # slicing keeps the finish position out of the per-event lambda.
+    before = F.slice(evts, 1, F.coalesce(finish_pos, F.size(evts)))
     model_events = F.filter(
-        evts,
-        lambda e: (e["event"] == F.lit(NODE_EVENT))
-        & (e["node_type"] == F.lit(MODEL_NODE))
-        & (finish_pos.isNull() | (e["pos"] < finish_pos)),
+        before, lambda e: (e["event"] == F.lit(NODE_EVENT)) & (e["node_type"] == F.lit(MODEL_NODE))
     )
 
     def one(e: Column) -> Column:
@@ -274,7 +277,7 @@ def call_digest(calls: DataFrame, keep: tuple[str, ...] = DIGEST_KEEP) -> DataFr
 
 def event_lines(calls: DataFrame) -> DataFrame:
     """One row per event line of each distinct call: call_id, pos, event, node_type, payload."""
-    rows = spread(calls).select("call_id", F.explode(events(F.col("body"))).alias("e"))
+    rows = spread(calls).select("call_id", F.explode_outer(events(F.col("body"))).alias("e")).filter(F.col("e").isNotNull())
     return rows.select(
         "call_id",
         F.col("e.pos").cast("int").alias("pos"),
@@ -289,13 +292,15 @@ def events_until_finish(calls: DataFrame) -> DataFrame:
     staged = spread(calls).select("call_id", events(F.col("body")).alias("_evts"))
     evts = F.col("_evts")
     finish_pos = F.get(F.filter(evts, lambda e: e["event"] == F.lit(FINISH_EVENT)), 0)["pos"]
-    kept = F.filter(evts, lambda e: finish_pos.isNull() | (e["pos"] <= finish_pos))
-    rows = staged.select("call_id", F.explode(F.transform(kept, lambda e: F.struct(e["pos"].alias("pos"), e["event"].alias("event")))).alias("e"))
+    kept = F.slice(evts, 1, F.coalesce(finish_pos + 1, F.size(evts)))
+    rows = staged.select(
+        "call_id", F.explode_outer(F.transform(kept, lambda e: F.struct(e["pos"].alias("pos"), e["event"].alias("event")))).alias("e")
+    ).filter(F.col("e").isNotNull())
     return rows.select("call_id", F.col("e.pos").cast("int").alias("pos"), F.col("e.event").alias("event")).dropDuplicates(["call_id", "pos"])
 
 
 def _usage_array(calls: DataFrame) -> DataFrame:
-    staged = spread(calls).select("call_id", "http_status", first_finish(F.col("body")).alias("_fin"), events(F.col("body")).alias("_evts"))
+    staged = spread(calls).select("call_id", events(F.col("body")).alias("_evts"))
     evts = F.col("_evts")
     finish_pos = F.get(F.filter(evts, lambda e: e["event"] == F.lit(FINISH_EVENT)), 0)["pos"]
     return staged.select("call_id", usage_events(evts, finish_pos).alias("usage"))
@@ -303,23 +308,25 @@ def _usage_array(calls: DataFrame) -> DataFrame:
 
 def llm_usage_events(calls: DataFrame) -> DataFrame:
     """Token counts, prices and latency of each model-node event before the finish."""
-    rows = _usage_array(calls).select("call_id", F.explode("usage").alias("u"))
+    rows = _usage_array(calls).select("call_id", F.inline_outer("usage")).filter(F.col("pos").isNotNull())
     return rows.select(
         "call_id",
-        F.col("u.pos").cast("int").alias("pos"),
-        F.col("u.prompt_tokens").alias("prompt_tokens"),
-        F.col("u.completion_tokens").alias("completion_tokens"),
-        F.col("u.prompt_price_unit").alias("prompt_price_unit"),
-        F.col("u.prompt_unit_price").alias("prompt_unit_price"),
-        F.col("u.completion_price_unit").alias("completion_price_unit"),
-        F.col("u.completion_unit_price").alias("completion_unit_price"),
-        F.col("u.latency").alias("latency"),
+        F.col("pos").cast("int").alias("pos"),
+        "prompt_tokens",
+        "completion_tokens",
+        "prompt_price_unit",
+        "prompt_unit_price",
+        "completion_price_unit",
+        "completion_unit_price",
+        "latency",
     ).dropDuplicates(["call_id", "pos"])
 
 
 def running_token_totals(calls: DataFrame) -> DataFrame:
     """Running token totals within each call in event order, with the charge on them."""
-    rows = _usage_array(calls).select("call_id", F.explode(running_charges(F.col("usage"))).alias("r"))
+    rows = _usage_array(calls).select("call_id", F.explode_outer(running_charges(F.col("usage"))).alias("r")).filter(
+        F.col("r").isNotNull()
+    )
     return rows.select(
         "call_id",
         F.col("r.pos").cast("int").alias("pos"),
