@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from intentarena.operators import comparison as C
 from intentarena.operators import costs, dataset, generation, labels, metrics, planning, responses
+from intentarena.plans import runs
 from intentarena.session import configure
-from intentarena.sources import stored
+from intentarena.sources import store, stored
 from intentarena.sources.tables import Tables
 
 
@@ -58,8 +59,10 @@ def answer_intents(spark: SparkSession, root: str) -> DataFrame:
     return responses.answer_intents(_t(spark, root).verify_calls)
 
 
-def predictions_from_call_log(spark: SparkSession, root: str) -> DataFrame:
-    return responses.predictions(_t(spark, root).verify_calls)
+def predictions_from_call_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores predictions, per-call costs and statistics by run tag and model; returns the stored predictions."""
+    calls = _t(spark, root).verify_calls
+    return runs.record_predictions(calls, out or runs.fresh_dir(spark, "predictions_from_call_log"))["predictions"]
 
 
 def request_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -165,8 +168,9 @@ def request_payloads(spark: SparkSession, root: str) -> DataFrame:
 # ---- dataset -------------------------------------------------------------------
 
 
-def dataset_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return dataset.clean_dataset(_t(spark, root).intent_samples)
+def dataset_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes clean records and a quarantine table; returns the stored clean records."""
+    return runs.ingest_dataset(_t(spark, root).intent_samples, out or runs.fresh_dir(spark, "dataset_ingest"))
 
 
 def label_code_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -261,9 +265,12 @@ def cost_report_parse(spark: SparkSession, root: str) -> DataFrame:
     return stored.cost_report_parse(_t(spark, root).ledger_lines)
 
 
-def cost_comparison_wide(spark: SparkSession, root: str) -> DataFrame:
+def cost_comparison_wide(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the comparison with values cut to six significant digits; returns the stored table."""
     t = _t(spark, root)
-    return stored.cost_comparison_wide(stored.cost_report_parse(t.ledger_lines), t.model_roster, costs.SUMMARY_STATISTICS)
+    wide = stored.cost_comparison_wide(stored.cost_report_parse(t.ledger_lines), t.model_roster, costs.SUMMARY_STATISTICS)
+    path = out or runs.fresh_dir(spark, "cost_comparison_wide")
+    return runs.materialize(store.six_significant(wide, list(costs.SUMMARY_STATISTICS)), path)
 
 
 def cost_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -352,12 +359,44 @@ def stratified_error_audit_sample(spark: SparkSession, root: str, seed: int = 7)
 
 
 def resume_unfinished_calls(spark: SparkSession, root: str, run_tag: str = "0.9") -> DataFrame:
+    """Planned requests of ``run_tag`` still lacking a finished call (what a resumed run sends)."""
+    t = _t(spark, root)
+    return runs.missing_requests(_plan(t), t.verify_calls, run_tag)
+
+
+# ---- stored outputs and merges ------------------------------------------------------------
+
+
+def cost_ledger_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes request rows and statistics as quoted CSV by run tag and model; returns the stored rows."""
+    calls = _t(spark, root).verify_calls
+    return runs.export_cost_ledger(calls, out or runs.fresh_dir(spark, "cost_ledger_export"))
+
+
+def experiment_evaluation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
-    plan = _plan(t)
-    done = (
-        responses.call_digest(t.verify_calls, ("run_tag", "model", "sample_id"))
-        .filter((F.col("status") == "finished") & (F.col("run_tag") == run_tag))
-        .select("sample_id", "model")
-        .distinct()
+    path = out or runs.fresh_dir(spark, "experiment_evaluation")
+    return runs.evaluate_experiment(t.result_rows, t.ledger_lines, t.model_roster, t.intent_catalog, path)
+
+
+def metric_long_series(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    board = runs.configured_leaderboard(t.result_rows, t.model_roster)
+    wide = stored.cost_comparison_wide(stored.cost_report_parse(t.ledger_lines), t.model_roster, costs.SUMMARY_STATISTICS)
+    return runs.metric_series(board, wide)
+
+
+def predictions_partition_overwrite(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = _t(spark, root)
+    path = out or runs.fresh_dir(spark, "predictions_partition_overwrite")
+    return runs.overwrite_prediction_partitions(
+        stored.stored_predictions_load(t.result_rows), responses.predictions(t.verify_calls), path
     )
-    return plan.join(done, ["sample_id", "model"], "left_anti").select("sample_id", "model")
+
+
+def dataset_from_generation_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Appends generated sentences to a dataset store by code and writes the run summary."""
+    t = _t(spark, root)
+    path = out or runs.fresh_dir(spark, "dataset_from_generation_log")
+    rows = runs.append_generated(t.gen_calls, t.intent_catalog, f"{path}/dataset", path)
+    return rows.select("call_id", "seq", "intent_type", "text", "code", "generated_at")

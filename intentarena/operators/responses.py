@@ -122,6 +122,8 @@ def spread(df: DataFrame) -> DataFrame:
     files and splits, so this is a no-op at scale; a small table stored as a
     single row group would otherwise be parsed by one task.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
