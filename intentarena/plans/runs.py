@@ -49,7 +49,7 @@ def ingest_dataset(samples: DataFrame, out: str) -> DataFrame:
 # ---- predictions, costs and statistics from a call log ---------------------------
 
 
-def _prediction_schema() -> T.StructType:
+def prediction_schema() -> T.StructType:
     return T.StructType(
         [
             T.StructField("call_id", T.LongType()),
@@ -77,7 +77,7 @@ def record_predictions(calls: DataFrame, out: str) -> dict[str, DataFrame]:
     store.write_partitioned(preds, f"{out}/predictions", ["run_tag", "model"])
     store.write_partitioned(costs.per_call_costs(digest), f"{out}/call_costs", ["run_tag", "model"])
     store.write_partitioned(costs.cost_summary(digest), f"{out}/cost_summary", ["run_tag", "model"])
-    stored_preds = store.read_stored(spark, f"{out}/predictions", _prediction_schema()).select(*PREDICTION_COLUMNS)
+    stored_preds = store.read_stored(spark, f"{out}/predictions", prediction_schema()).select(*PREDICTION_COLUMNS)
     return {"digest": digest, "predictions": stored_preds}
 
 
