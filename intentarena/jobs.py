@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from intentarena.operators import comparison as C
 from intentarena.operators import costs, dataset, generation, labels, metrics, planning, responses
+from intentarena.operators import quality
 from intentarena.plans import runs
 from intentarena.session import configure
 from intentarena.sources import store, stored
@@ -400,3 +401,21 @@ def dataset_from_generation_log(spark: SparkSession, root: str, out: str | None
     path = out or runs.fresh_dir(spark, "dataset_from_generation_log")
     rows = runs.append_generated(t.gen_calls, t.intent_catalog, f"{path}/dataset", path)
     return rows.select("call_id", "seq", "intent_type", "text", "code", "generated_at")
+
+
+# ---- statistical views -------------------------------------------------------------------------
+
+
+def bootstrap_accuracy_intervals(spark: SparkSession, root: str, replicates: int = 200, seed: int = 11) -> DataFrame:
+    return quality.bootstrap_accuracy(_digest(spark, root), replicates, seed)
+
+
+def consensus_truth_estimation(spark: SparkSession, root: str, iterations: int = 10) -> DataFrame:
+    t = _t(spark, root)
+    latest = C.latest_predictions(responses.call_digest(t.verify_calls), t.model_roster)
+    return quality.consensus_truth(latest, t.intent_catalog, iterations)
+
+
+def ngram_intent_baseline(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.ngram_baseline(dataset.clean_dataset(t.intent_samples), t.intent_catalog).select("sample_id", "truth", "pred")
