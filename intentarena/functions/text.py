@@ -62,7 +62,10 @@ def strip_code_fence(c: Column) -> Column:
 
 
 def stream_lines(c: Column) -> Column:
-    return F.split(c, STREAM_LINE_BREAK)
+    """Lines of an event stream. CR LF and CR become LF first, and only when the
+    text has a CR, so the common case splits on one character (no regex)."""
+    lf = F.when(c.contains("\r"), F.regexp_replace(c, r"\r\n?", "\n")).otherwise(c)
+    return F.split(lf, "\n")
 
 
 def unicode_lines(c: Column) -> Column:

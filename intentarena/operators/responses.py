@@ -36,24 +36,28 @@ def data_payloads(body: Column) -> Column:
     return F.transform(lines, lambda l: l.substr(len(DATA_PREFIX) + 1, 1 << 30))
 
 
-def events(body: Column) -> Column:
-    """Array of the body's event lines: ``struct(pos, event, node_type, payload, v)``.
+def events(body: Column, with_payload: bool = True) -> Column:
+    """Array of the body's event lines: ``struct(pos, event, node_type, [payload,] v)``.
 
     An event line's payload must be one strict JSON object; ``pos`` is its
-    0-based index among the event lines.
+    0-based index among the event lines. Without ``with_payload`` the raw
+    text is dropped right after parsing, so later array functions do not
+    copy it.
     """
     parsed = jsonx.parse_strict_array(data_payloads(body), objects_only=True)
     valid = F.filter(parsed, lambda c: c["v"].isNotNull())
-    return F.transform(
-        valid,
-        lambda c, i: F.struct(
+
+    def one(c: Column, i: Column) -> Column:
+        fields = [
             i.alias("pos"),
             F.try_variant_get(c["v"], "$.event", "string").alias("event"),
             F.try_variant_get(c["v"], "$.data.node_type", "string").alias("node_type"),
-            c["text"].alias("payload"),
-            c["v"].alias("v"),
-        ),
-    )
+        ]
+        if with_payload:
+            fields.append(c["text"].alias("payload"))
+        return F.struct(*fields, c["v"].alias("v"))
+
+    return F.transform(valid, one)
 
 
 def first_finish(body: Column) -> Column:
@@ -211,11 +215,11 @@ def digest_rows(calls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     deduplicated; see :func:`call_digest`.
     """
     keep = tuple(keep)
-    parsed = spread(calls).select(
-        "call_id", *keep, "http_status", first_finish(F.col("body")).alias("_fin"), events(F.col("body")).alias("_evts")
-    )
+    parsed = spread(calls).select("call_id", *keep, "http_status", events(F.col("body"), with_payload=False).alias("_evts"))
+    first = F.get(F.filter(F.col("_evts"), lambda e: e["event"] == F.lit(FINISH_EVENT)), 0)
+    parsed = parsed.select("*", first["v"].alias("_fin"), first["pos"].alias("_finish_pos"))
     status = call_status(F.col("http_status"), F.col("_fin"))
-    finish_pos = F.get(F.filter(F.col("_evts"), lambda e: e["event"] == F.lit(FINISH_EVENT)), 0)["pos"]
+    finish_pos = F.col("_finish_pos")
     staged = parsed.select(
         "call_id",
         *keep,
@@ -291,7 +295,7 @@ def event_lines(calls: DataFrame) -> DataFrame:
 
 def events_until_finish(calls: DataFrame) -> DataFrame:
     """Each call's event lines up to and including its first finish event."""
-    staged = spread(calls).select("call_id", events(F.col("body")).alias("_evts"))
+    staged = spread(calls).select("call_id", events(F.col("body"), with_payload=False).alias("_evts"))
     evts = F.col("_evts")
     finish_pos = F.get(F.filter(evts, lambda e: e["event"] == F.lit(FINISH_EVENT)), 0)["pos"]
     kept = F.slice(evts, 1, F.coalesce(finish_pos + 1, F.size(evts)))
@@ -302,7 +306,7 @@ def events_until_finish(calls: DataFrame) -> DataFrame:
 
 
 def _usage_array(calls: DataFrame) -> DataFrame:
-    staged = spread(calls).select("call_id", events(F.col("body")).alias("_evts"))
+    staged = spread(calls).select("call_id", events(F.col("body"), with_payload=False).alias("_evts"))
     evts = F.col("_evts")
     finish_pos = F.get(F.filter(evts, lambda e: e["event"] == F.lit(FINISH_EVENT)), 0)["pos"]
     return staged.select("call_id", usage_events(evts, finish_pos).alias("usage"))
@@ -339,21 +343,45 @@ def running_token_totals(calls: DataFrame) -> DataFrame:
     ).dropDuplicates(["call_id", "pos"])
 
 
+def answer_digest(calls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Status, answer and parsed intent per distinct call, parsing only finish lines.
+
+    Cheaper than :func:`call_digest` when usage and event positions are not
+    needed: lines that do not mention the finish event are never parsed.
+    """
+    staged = spread(calls).select("call_id", *keep, "http_status", first_finish(F.col("body")).alias("_fin"))
+    staged = staged.select(
+        "call_id", *keep, call_status(F.col("http_status"), F.col("_fin")).alias("status"), finish_answer(F.col("_fin")).alias("_answer")
+    )
+    staged = staged.select(
+        "call_id",
+        *keep,
+        "status",
+        F.when(F.col("status") == "finished", F.col("_answer")).alias("answer"),
+        F.when(F.col("status") == "finished", jsonx.wrap(F.col("_answer"))).alias("_wrapped"),
+    )
+    parsed = answer_intent(F.col("answer"), F.col("_wrapped"))
+    return staged.select(
+        "call_id",
+        *keep,
+        "status",
+        "answer",
+        F.when(F.col("status") == "finished", parsed["predict_intent"]).alias("predict_intent"),
+        F.when(F.col("status") == "finished", parsed["parse_status"]).alias("parse_status"),
+    ).dropDuplicates(["call_id"])
+
+
 def status_table(calls: DataFrame) -> DataFrame:
     """call_id, run_tag, model, status for every distinct call."""
-    return call_digest(calls, ("run_tag", "model")).select("call_id", "run_tag", "model", "status")
+    return answer_digest(calls, ("run_tag", "model")).select("call_id", "run_tag", "model", "status")
 
 
 def final_answers(calls: DataFrame) -> DataFrame:
-    return call_digest(calls, ()).filter(F.col("status") == "finished").select("call_id", "answer")
+    return answer_digest(calls).filter(F.col("status") == "finished").select("call_id", "answer")
 
 
 def answer_intents(calls: DataFrame) -> DataFrame:
-    return (
-        call_digest(calls, ())
-        .filter(F.col("status") == "finished")
-        .select("call_id", "answer", "predict_intent", "parse_status")
-    )
+    return answer_digest(calls).filter(F.col("status") == "finished").select("call_id", "answer", "predict_intent", "parse_status")
 
 
 def predictions(calls: DataFrame) -> DataFrame:
