@@ -189,7 +189,7 @@ def _long_sum(arr: Column, field: str) -> Column:
 def running_charges(usage: Column) -> Column:
     """Per usage event: running token totals and the charge on them at this event's prices.
 
-    This is how the original harness priced a call: each model event is
+    This is how the legacy cost reports priced a call: each model event is
     charged on the running total, so a second event recharges earlier tokens.
     """
     def one(e: Column, i: Column) -> Column:

@@ -82,7 +82,7 @@ def record_predictions(calls: DataFrame, out: str) -> dict[str, DataFrame]:
 
 
 def ledger_rows(digest: DataFrame) -> DataFrame:
-    """Per-call cost rows in the original ten-column layout, with costs at nine decimals."""
+    """Per-call cost rows in the legacy ten-column layout, with costs at nine decimals."""
     c = costs.per_call_costs(digest)
 
     def dec_text(col: str) -> F.Column:

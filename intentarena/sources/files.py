@@ -1,4 +1,4 @@
-"""Readers for the original harness's file layouts, producing the tables' schemas.
+"""Readers for the legacy file layouts, producing the tables' schemas.
 
 * ``dataset/<code>/<timestamp>.csv``: header ``intent_type,text``, quoted
   CSV that may hold commas, quotes and line breaks inside fields.

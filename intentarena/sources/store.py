@@ -3,7 +3,7 @@
 * Partitioned Parquet tables, replaced per partition (dynamic overwrite) so
   a rerun of one (run tag, model) leaves the others untouched.
 * CSV files with quoting, so commas, quotes and line breaks in texts survive
-  a round trip (the original harness wrote prediction files unquoted).
+  a round trip (legacy prediction files were written unquoted).
 * Append-only tables for the dataset store and the call log.
 
 Partition columns are read back with the declared string type: a run tag

@@ -1,4 +1,4 @@
-"""Original file layouts read into the table schemas. File contents are made up for the tests."""
+"""Legacy file layouts read into the table schemas. File contents are made up for the tests."""
 
 import os
 
