@@ -15,6 +15,7 @@ from intentarena.operators import comparison as C
 from intentarena.operators import costs, dataset, generation, labels, metrics, planning, responses
 from intentarena.operators import quality
 from intentarena.plans import runs
+from intentarena.functions.plan import collect_small
 from intentarena.session import configure
 from intentarena.sources import store, stored
 from intentarena.sources.tables import Tables
@@ -103,9 +104,8 @@ def approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def provider_cost_rollup(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    calls = t.verify_calls
-    routing = planning.model_routing(calls, t.route_rules)
-    return costs.provider_cost_rollup(responses.call_digest(calls), routing, t.model_roster)
+    rules = collect_small(t.route_rules)
+    return costs.provider_cost_rollup(responses.call_digest(t.verify_calls), rules, t.model_roster)
 
 
 def cost_per_correct_prediction(spark: SparkSession, root: str) -> DataFrame:
@@ -384,7 +384,7 @@ def metric_long_series(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     board = runs.configured_leaderboard(t.result_rows, t.model_roster)
     wide = stored.cost_comparison_wide(stored.cost_report_parse(t.ledger_lines), t.model_roster, costs.SUMMARY_STATISTICS)
-    return runs.metric_series(board, wide)
+    return runs.metric_series(board, store.six_significant(wide, list(costs.SUMMARY_STATISTICS)))
 
 
 def predictions_partition_overwrite(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -67,13 +67,19 @@ def ensemble_majority_vote(latest: DataFrame) -> DataFrame:
 
 
 def _pairs(latest: DataFrame) -> DataFrame:
-    """One row per (run tag, sample, model pair) with both labels and both correctness flags.
+    """One row per (run tag, sample, model pair) with agreement and both correctness flags.
 
-    The models of one sample are at most the configured roster, so pairing
-    them inside the row is bounded by the roster size squared.
+    Correctness is judged against the sample's truth (that of its latest
+    kept row). The models of one sample are at most the configured roster, so
+    pairing them inside the row is bounded by the roster size squared.
     """
     per_sample = latest.groupBy("run_tag", "sample_id").agg(
-        F.collect_list(F.struct("model", "pred", (F.col("pred") == F.col("truth")).alias("right"))).alias("ms")
+        F.collect_list(F.struct("model", "pred")).alias("_ms"),
+        F.max_by("truth", F.struct("sent_at", "call_id")).alias("_truth"),
+    )
+    per_sample = per_sample.select(
+        "run_tag",
+        F.transform("_ms", lambda m: F.struct(m["model"].alias("model"), m["pred"].alias("pred"), (m["pred"] == F.col("_truth")).alias("right"))).alias("ms"),
     )
     pairs = F.flatten(
         F.transform(

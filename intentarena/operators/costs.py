@@ -146,15 +146,21 @@ def failure_rate_by_hour(digest: DataFrame) -> DataFrame:
     return agg.withColumn("failure_rate", failures / F.col("calls"))
 
 
-def provider_cost_rollup(digest: DataFrame, routing: DataFrame, roster: DataFrame) -> DataFrame:
+def provider_cost_rollup(digest: DataFrame, rules: list, roster: DataFrame) -> DataFrame:
     """Spend and calls per provider and served model, with subtotals and a grand total.
 
-    ``routing`` maps each requested name to ``routed_model`` (null when no
-    rule matches); both it and the roster are small lookup tables.
+    The served model is the first matching routing rule, evaluated as an
+    expression on each call (``rules`` are the collected rule rows), so no
+    join or extra pass over the log is needed; calls no rule matches are
+    ``unrouted``. The roster is a size-checked broadcast lookup.
     """
+    from intentarena.functions.plan import small
+    from intentarena.operators.planning import route
+
+    providers = small(roster.select(F.col("model").alias("routed_model"), "provider"))
     served = (
-        digest.join(routing.select("model", "routed_model"), "model", "left")
-        .join(roster.select(F.col("model").alias("routed_model"), "provider"), "routed_model", "left")
+        digest.withColumn("routed_model", route(F.col("model"), rules)["routed_model"])
+        .join(providers, "routed_model", "left")
         .select(
             F.when(F.col("routed_model").isNull(), F.lit("unrouted"))
             .otherwise(F.coalesce(F.col("provider"), F.lit("unknown")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intentarena.functions.plan import collect_small
+from intentarena.functions.plan import collect_small, small
 from intentarena.functions.text import code_points
 
 GENERATION_STAGE = "gen_dataset"
@@ -215,7 +215,7 @@ def stage_routing(gen_calls: DataFrame, verify_calls: DataFrame) -> DataFrame:
 def configured_model_filter(calls: DataFrame, roster: DataFrame) -> DataFrame:
     """Distinct (run tag, model) pairs of the log whose model is configured, with its order."""
     pairs = calls.select("run_tag", "model").distinct()
-    return pairs.join(F.broadcast(configured_models(roster)), "model").select("run_tag", "model", "model_pos")
+    return pairs.join(small(configured_models(roster)), "model").select("run_tag", "model", "model_pos")
 
 
 # Reference SQL (DuckDB) for tests.

@@ -190,7 +190,8 @@ def evaluate_experiment(result_rows: DataFrame, ledger_lines: DataFrame, roster:
     dense = metrics.dense_confusion(counts, labels.label_universe(scored), enc)
     store.write_partitioned(dense, f"{out}/confusion", ["run_tag", "model"])
     stored_board = spark.read.parquet(f"{out}/leaderboard")
-    store.write_table(metric_series(stored_board, wide), f"{out}/metric_series")
+    stored_wide = spark.read.parquet(f"{out}/cost_comparison")
+    store.write_table(metric_series(stored_board, stored_wide), f"{out}/metric_series")
     return stored_board
 
 
@@ -250,7 +251,7 @@ def upsert_calls(batch: DataFrame, table: str, key: str = "call_id", buckets: in
     spark = batch.sparkSession
     fresh = batch.dropDuplicates([key]).withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
     if _exists(spark, table):
-        touched = fresh.select("_bucket").distinct()
+        touched = fresh.select("_bucket").distinct()  # at most `buckets` rows
         current = spark.read.schema(fresh.schema).parquet(table).join(F.broadcast(touched), "_bucket", "left_semi")
         kept = current.join(fresh.select(key), key, "left_anti")
         merged = kept.unionByName(fresh)

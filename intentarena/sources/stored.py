@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from intentarena.functions.plan import small
 from intentarena.functions.text import normalize_label, ustrip
 
 PATH_PATTERN = r"verify_dataset/([^/]+)/([^/]+)"
@@ -94,11 +95,10 @@ def cost_comparison_wide(parsed: DataFrame, roster: DataFrame, statistics: tuple
     statistic names, so Spark needs no extra pass to find them.
     """
     configured = roster.filter(F.col("model_pos").isNotNull()).select("model", "model_pos")
-    wanted = parsed.filter(F.col("metric").isin(*statistics))
-    latest = wanted.groupBy("run_tag", "model").agg(F.max("file_path").alias("file_path"))
+    latest = parsed.groupBy("run_tag", "model").agg(F.max("file_path").alias("file_path"))
     chosen = parsed.join(latest, ["run_tag", "model", "file_path"]).filter(F.col("metric").isin(*statistics))
     wide = chosen.groupBy("run_tag", "model").pivot("metric", list(statistics)).agg(F.first("value"))
-    out = wide.join(F.broadcast(configured), "model")
+    out = latest.join(wide, ["run_tag", "model"], "left").join(small(configured), "model")
     return out.select("run_tag", "model", "model_pos", *[F.col(s).cast("double").alias(s) for s in statistics])
 
 
