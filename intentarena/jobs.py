@@ -419,3 +419,26 @@ def consensus_truth_estimation(spark: SparkSession, root: str, iterations: int =
 def ngram_intent_baseline(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return quality.ngram_baseline(dataset.clean_dataset(t.intent_samples), t.intent_catalog).select("sample_id", "truth", "pred")
+
+
+# ---- further reports ---------------------------------------------------------------------------
+
+
+def retry_cost_overhead(spark: SparkSession, root: str) -> DataFrame:
+    return costs.retry_cost_overhead(_digest(spark, root))
+
+
+def latency_by_length_band(spark: SparkSession, root: str) -> DataFrame:
+    return costs.latency_by_length_band(_digest(spark, root))
+
+
+def dataset_length_limits(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return dataset.length_limit_exposure(dataset.clean_dataset(t.intent_samples), t.intent_catalog)
+
+
+def label_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    ds = dataset.clean_dataset(t.intent_samples).select(F.col("intent_type").alias("label"))
+    preds = C.prediction_rows(responses.call_digest(t.verify_calls)).select(F.col("pred").alias("label"))
+    return labels.spelling_variants(ds, preds, t.intent_catalog)

@@ -174,21 +174,22 @@ def provider_cost_rollup(digest: DataFrame, rules: list, roster: DataFrame) -> D
     ).select("provider", F.col("served_model").alias("model"), "calls", "cost_usd")
 
 
-def nearest_rank_percentiles(values: DataFrame, by: str, value: str, ps: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+def nearest_rank_percentiles(values: DataFrame, by, value: str, ps: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Exact nearest-rank percentiles: the smallest v with at least p x n values at most v.
 
     Values are first counted per distinct value (a partial aggregation), and
     the running count is taken over those distinct values only, so a group
     with many rows does not have to be sorted row by row.
     """
-    counts = values.groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(Window.partitionBy(by)))
+    keys = [by] if isinstance(by, str) else list(by)
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
     aggs = [F.first("_n").alias("n")]
     for p in ps:
         need = F.ceil(F.lit(Decimal(str(p))) * F.col("_n"))
         aggs.append(F.min(F.when(F.col("_cum") >= need, F.col(value))).alias(f"p{int(round(p * 100))}"))
-    return cum.groupBy(by).agg(*aggs)
+    return cum.groupBy(*keys).agg(*aggs)
 
 
 def latency_values(digest: DataFrame) -> DataFrame:
@@ -212,3 +213,35 @@ def approx_latency_quantiles(digest: DataFrame, accuracy: int = 10_000) -> DataF
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("model", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
     )
+
+
+def retry_cost_overhead(digest: DataFrame) -> DataFrame:
+    """Spend on calls that were not the final call of their request, per run tag and model.
+
+    A request is (run tag, sample, model, text); its final call has the
+    largest (attempt, sent_at, call_id). Both levels are partial aggregations.
+    """
+    cost = F.col("prompt_cost_usd") + F.col("completion_cost_usd")
+    key = F.struct("attempt", "sent_at", "call_id")
+    per_request = digest.groupBy("run_tag", "model", "sample_id", "text").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum(cost).alias("total"), F.max_by(cost, key).alias("final")
+    )
+    agg = per_request.groupBy("run_tag", "model").agg(
+        F.sum("calls").alias("calls"),
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("total").cast("double").alias("total_cost_usd"),
+        F.sum(F.col("total") - F.col("final")).cast("double").alias("retry_cost_usd"),
+    )
+    return agg.withColumn(
+        "overhead_share", F.when(F.col("total_cost_usd") > 0, F.col("retry_cost_usd") / F.col("total_cost_usd"))
+    )
+
+
+def latency_by_length_band(digest: DataFrame) -> DataFrame:
+    """Exact nearest-rank latency percentiles per requested model and request-text length band."""
+    from intentarena.operators.comparison import length_band
+
+    vals = digest.filter(F.col("status").isin(*CONNECTED) & (F.col("usage_events") > 0)).select(
+        "model", length_band(F.col("text")).alias("band"), "latency_sec"
+    )
+    return nearest_rank_percentiles(vals, ["model", "band"], "latency_sec")

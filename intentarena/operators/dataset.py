@@ -71,3 +71,18 @@ coded AS (
 per AS (SELECT code, count(*) AS records, count(DISTINCT text) AS distinct_texts FROM coded GROUP BY code)
 SELECT code, records, distinct_texts, records / sum(records) OVER () AS share FROM per
 """
+
+
+def length_limit_exposure(clean: DataFrame, catalog: DataFrame, limit: int = 200) -> DataFrame:
+    """Per label code: records, how many exceed the classifier's input limit, and the longest.
+
+    Requests over the limit are rejected rather than truncated, so this is
+    the share of each label that a verification run cannot score.
+    """
+    coded = attach_code(clean, catalog, "intent_type", "code")
+    n = F.length("text")
+    return coded.groupBy("code").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(n > limit).alias("over_limit"),
+        F.max(n).alias("max_length"),
+    ).withColumn("over_share", F.col("over_limit") / F.col("records"))

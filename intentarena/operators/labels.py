@@ -116,3 +116,27 @@ FROM recs r LEFT JOIN intent_catalog c ON r.label = c.label
 
 
 LABEL_CODE_LOOKUP_SQL = _label_code_sql()
+
+
+def folded(c):
+    """A label with all white space removed and case folded, to spot spelling variants."""
+    return F.lower(F.regexp_replace(c, r"(?U)[\s\x1c-\x1f]+", ""))
+
+
+def spelling_variants(dataset_labels: DataFrame, predicted_labels: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Labels that are not catalog labels but equal one after folding case and white space.
+
+    ``dataset_labels`` and ``predicted_labels`` have a ``label`` column (one
+    row per occurrence). Counting is a partial aggregation; only distinct
+    labels meet the (size-checked, broadcast) catalog.
+    """
+    seen = (
+        dataset_labels.select(F.lit("dataset").alias("source"), "label")
+        .unionByName(predicted_labels.select(F.lit("prediction").alias("source"), "label"))
+        .groupBy("source", "label")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    cat = small(catalog.select(F.col("label").alias("catalog_label"), folded(F.col("label")).alias("_f")))
+    exact = small(catalog.select("label"))
+    variants = seen.join(exact, "label", "left_anti").withColumn("_f", folded(F.col("label")))
+    return variants.join(cat, "_f").select("source", "label", "catalog_label", "n")

@@ -119,3 +119,24 @@ def test_cost_per_correct(spark, case):
         cost, correct = tot[(r.run_tag, r.model)]
         assert r.correct == correct and r.total_cost_usd == pytest.approx(cost)
         assert (r.cost_per_correct is None) == (correct == 0)
+
+
+def test_retry_cost_overhead(spark, case):
+    root, calls, _ = case
+    groups = defaultdict(list)
+    for c in calls:
+        groups[(c["run_tag"], c["model"], c["sample_id"], c["text"])].append(c)
+    want = defaultdict(lambda: [0, 0, 0.0, 0.0])
+    for (tag, model, _, _), cs in groups.items():
+        final = max(cs, key=lambda c: (c["attempt"], c["sent_at"], c["call_id"]))
+        w = want[(tag, model)]
+        w[0] += len(cs)
+        w[1] += 1
+        w[2] += float(sum(c["pc"] + c["cc"] for c in cs))
+        w[3] += float(sum(c["pc"] + c["cc"] for c in cs) - (final["pc"] + final["cc"]))
+    got = {(r.run_tag, r.model): r for r in jobs.retry_cost_overhead(spark, root).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        r = got[k]
+        assert (r.calls, r.requests) == (w[0], w[1])
+        assert r.total_cost_usd == pytest.approx(w[2]) and r.retry_cost_usd == pytest.approx(w[3], abs=1e-12)
