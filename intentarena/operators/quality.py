@@ -163,7 +163,8 @@ def ngram_baseline(records: DataFrame, catalog: DataFrame, test_mod: int = 5, ca
     )
     tg = test.groupBy("sample_id", "truth", "g").agg(F.count(F.lit(1)).alias("c"))
     size = tg.groupBy("sample_id", "truth").agg(F.sum("c").alias("m"))
-    seen = tg.join(counts.select(F.col("truth").alias("label"), "g", "n"), "g").groupBy("sample_id", "label").agg(
+    model = small(counts.select(F.col("truth").alias("label"), "g", "n"))
+    seen = tg.join(model, "g").groupBy("sample_id", "label").agg(
         F.sum(F.col("c") * F.log(F.col("n") + 1)).alias("hit")
     )
     consts = collect_small(label_const)

@@ -27,9 +27,32 @@ CSV_WRITE = {
 CSV_READ = {"header": "true", "multiLine": "true", "escape": '"', "encoding": "UTF-8"}
 
 
+# Files per table partition, and a cap on rows per file, for partitioned writes.
+FILES_PER_PARTITION = 8
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def cluster_for_write(df: DataFrame, by: list[str], files: int = FILES_PER_PARTITION) -> DataFrame:
+    """Group rows by the partition columns plus a hash salt before a partitioned write.
+
+    Without it every task writes one file per partition value it holds
+    (tasks x partitions small files); grouping by the partition columns alone
+    would send a hot partition (one model may hold a third of all rows) to a
+    single task. The salt spreads each partition over ``files`` tasks.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files))
+    return df.repartition(*[F.col(c) for c in by], salt)
+
+
 def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df``; others keep their files."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by)
+    writer = (
+        cluster_for_write(df, by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy(*by)
+    )
     if fmt == "csv":
         writer.options(**CSV_WRITE).csv(path)
     else:
@@ -37,7 +60,7 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parqu
 
 
 def append_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    df.write.mode("append").partitionBy(*by).parquet(path)
+    cluster_for_write(df, by).write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*by).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
