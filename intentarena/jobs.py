@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from intentarena.operators import comparison as C
 from intentarena.operators import costs, dataset, generation, labels, metrics, planning, responses
 from intentarena.operators import quality
-from intentarena.plans import runs
+from intentarena.plans import cache, runs
 from intentarena.functions.plan import collect_small
 from intentarena.session import configure
 from intentarena.sources import store, stored
@@ -27,14 +27,16 @@ def _t(spark: SparkSession, root: str) -> Tables:
 
 
 def _digest(spark: SparkSession, root: str) -> DataFrame:
-    return responses.call_digest(_t(spark, root).verify_calls)
+    """The per-call digest of the classification log, parsed once per input version."""
+    t = _t(spark, root)
+    return cache.cached(spark, "verify_calls_digest", f"{root.rstrip('/')}/verify_calls.parquet", lambda: responses.call_digest(t.verify_calls))
 
 
 # ---- response log --------------------------------------------------------
 
 
 def call_status(spark: SparkSession, root: str) -> DataFrame:
-    return responses.status_table(_t(spark, root).verify_calls)
+    return _digest(spark, root).select("call_id", "run_tag", "model", "status")
 
 
 def response_event_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -54,11 +56,11 @@ def running_token_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def final_answers(spark: SparkSession, root: str) -> DataFrame:
-    return responses.final_answers(_t(spark, root).verify_calls)
+    return _digest(spark, root).filter(F.col("status") == "finished").select("call_id", "answer")
 
 
 def answer_intents(spark: SparkSession, root: str) -> DataFrame:
-    return responses.answer_intents(_t(spark, root).verify_calls)
+    return _digest(spark, root).filter(F.col("status") == "finished").select("call_id", "answer", "predict_intent", "parse_status")
 
 
 def predictions_from_call_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -105,7 +107,7 @@ def approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def provider_cost_rollup(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     rules = collect_small(t.route_rules)
-    return costs.provider_cost_rollup(responses.call_digest(t.verify_calls), rules, t.model_roster)
+    return costs.provider_cost_rollup(_digest(spark, root), rules, t.model_roster)
 
 
 def cost_per_correct_prediction(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +116,7 @@ def cost_per_correct_prediction(spark: SparkSession, root: str) -> DataFrame:
 
 def cost_accuracy_frontier(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return C.cost_accuracy_frontier(responses.call_digest(t.verify_calls), t.model_roster)
+    return C.cost_accuracy_frontier(_digest(spark, root), t.model_roster)
 
 
 # ---- routing and planning ----------------------------------------------------
@@ -285,7 +287,7 @@ def cost_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return C.latest_predictions(responses.call_digest(t.verify_calls), t.model_roster)
+    return C.latest_predictions(_digest(spark, root), t.model_roster)
 
 
 def ensemble_majority_vote(spark: SparkSession, root: str) -> DataFrame:
@@ -306,7 +308,7 @@ def hardest_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def verification_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return C.verification_coverage(responses.call_digest(t.verify_calls), dataset.clean_dataset(t.intent_samples), t.model_roster)
+    return C.verification_coverage(_digest(spark, root), dataset.clean_dataset(t.intent_samples), t.model_roster)
 
 
 def retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -327,7 +329,7 @@ def text_length_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 def invented_label_report(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return C.invented_label_report(responses.call_digest(t.verify_calls), t.intent_catalog)
+    return C.invented_label_report(_digest(spark, root), t.intent_catalog)
 
 
 def parse_failure_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -340,7 +342,7 @@ def temperature_sweep_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def label_routing_policy(spark: SparkSession, root: str, run_tag: str = "0.9", target: float = 0.85) -> DataFrame:
     t = _t(spark, root)
-    return C.label_routing_policy(responses.call_digest(t.verify_calls), t.model_roster, t.intent_catalog, run_tag, target)
+    return C.label_routing_policy(_digest(spark, root), t.model_roster, t.intent_catalog, run_tag, target)
 
 
 def approx_predicted_label_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
@@ -412,7 +414,7 @@ def bootstrap_accuracy_intervals(spark: SparkSession, root: str, replicates: int
 
 def consensus_truth_estimation(spark: SparkSession, root: str, iterations: int = 10) -> DataFrame:
     t = _t(spark, root)
-    latest = C.latest_predictions(responses.call_digest(t.verify_calls), t.model_roster)
+    latest = C.latest_predictions(_digest(spark, root), t.model_roster)
     return quality.consensus_truth(latest, t.intent_catalog, iterations)
 
 
@@ -440,5 +442,5 @@ def dataset_length_limits(spark: SparkSession, root: str) -> DataFrame:
 def label_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     ds = dataset.clean_dataset(t.intent_samples).select(F.col("intent_type").alias("label"))
-    preds = C.prediction_rows(responses.call_digest(t.verify_calls)).select(F.col("pred").alias("label"))
+    preds = C.prediction_rows(_digest(spark, root)).select(F.col("pred").alias("label"))
     return labels.spelling_variants(ds, preds, t.intent_catalog)
