@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from intentarena.functions import jsonx
 from intentarena.functions.text import NONE_LABEL, stream_lines, strip_code_fence
+from intentarena.session import configure
 
 FINISH_EVENT = "workflow_finished"
 NODE_EVENT = "node_finished"
@@ -119,13 +120,15 @@ def answer_intent(answer: Column, wrapped: Column | None = None) -> Column:
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that has fewer partitions than the cluster has cores.
 
-    Parsing bodies is the heavy per-row work. Generators over parsed arrays
+    Also applies the session setting JSON parsing relies on (a repeated key
+    keeps its last value). Parsing bodies is the heavy per-row work. Generators over parsed arrays
     use the ``_outer`` forms followed by a null filter: the plain forms make
     Spark infer a ``size(array) > 0`` filter and push it, with the whole
     parse inside, below this exchange. A large log arrives in many
     files and splits, so this is a no-op at scale; a small table stored as a
     single row group would otherwise be parsed by one task.
     """
+    configure(df.sparkSession)
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
