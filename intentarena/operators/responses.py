@@ -51,8 +51,8 @@ def events(body: Column, with_payload: bool = True) -> Column:
     def one(c: Column, i: Column) -> Column:
         fields = [
             i.alias("pos"),
-            F.try_variant_get(c["v"], "$.event", "string").alias("event"),
-            F.try_variant_get(c["v"], "$.data.node_type", "string").alias("node_type"),
+            jsonx.get_string(c["v"], "$.event").alias("event"),
+            jsonx.get_string(c["v"], "$.data.node_type").alias("node_type"),
         ]
         if with_payload:
             fields.append(c["text"].alias("payload"))
@@ -69,7 +69,7 @@ def first_finish(body: Column) -> Column:
     """
     cands = F.filter(data_payloads(body), lambda p: p.contains(FINISH_EVENT))
     parsed = jsonx.parse_strict_array(cands, objects_only=True)
-    finishes = F.filter(parsed, lambda x: F.try_variant_get(x["v"], "$.event", "string") == F.lit(FINISH_EVENT))
+    finishes = F.filter(parsed, lambda x: jsonx.get_string(x["v"], "$.event") == F.lit(FINISH_EVENT))
     return F.get(finishes, 0)["v"]
 
 

@@ -50,17 +50,13 @@ def events(body):
 
 def _ev(v):
     e = v.get("event")
-    if isinstance(e, str):
-        return e
-    return None if e is None else json.dumps(e)
+    return e if isinstance(e, str) else None
 
 
 def _node_type(v):
     d = v.get("data")
-    if isinstance(d, dict):
-        n = d.get("node_type")
-        return n if isinstance(n, str) else (None if n is None else json.dumps(n))
-    return None
+    n = d.get("node_type") if isinstance(d, dict) else None
+    return n if isinstance(n, str) else None
 
 
 def number(x, kind):

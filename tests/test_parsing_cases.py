@@ -66,12 +66,15 @@ def test_event_rules(spark):
         None,
         _sse({"event": "node_finished", "data": {"node_type": "llm", "outputs": {}}}, _finish("x")),
         "data: {\"event\":\"workflow_finished\",\"data\":{\"outputs\":{\"answer\":\"{\\\"intent\\\":\\\"B\\\"}\"}}}\r\ndata: {\"event\":\"message_end\"}\r\n",
+        _sse({"event": 7, "data": {"node_type": ["llm"]}}),
     ]
     calls = _calls(spark, bodies)
     status = {r.call_id: r.status for r in responses.status_table(calls).collect()}
-    assert status == {1: "finished", 2: "unfinished", 3: "unfinished", 4: "finished", 5: "finished"}
+    assert status == {1: "finished", 2: "unfinished", 3: "unfinished", 4: "finished", 5: "finished", 6: "unfinished"}
     evts = responses.event_lines(calls)
-    assert {r.call_id: r.cnt for r in evts.groupBy("call_id").agg(F.count("*").alias("cnt")).collect()} == {1: 4, 2: 1, 4: 2, 5: 2}
+    assert {r.call_id: r.cnt for r in evts.groupBy("call_id").agg(F.count("*").alias("cnt")).collect()} == {1: 4, 2: 1, 4: 2, 5: 2, 6: 1}
+    odd = evts.filter("call_id = 6").first()
+    assert odd.event is None and odd.node_type is None
     kept = {(r.call_id, r.pos) for r in responses.events_until_finish(calls).collect()}
     assert (1, 3) not in kept and (1, 2) in kept
     use = {(r.call_id, r.pos): r for r in responses.llm_usage_events(calls).collect()}
