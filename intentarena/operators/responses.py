@@ -61,6 +61,40 @@ def events(body: Column, with_payload: bool = True) -> Column:
     return F.transform(valid, one)
 
 
+def key_events(body: Column) -> Column:
+    """Finish and model-node event lines only, in body order: ``struct(pos, event, node_type, v)``.
+
+    Only lines that mention one of the two event names (or hold a ``\\u``
+    escape, which could spell one) are parsed; everything a per-call digest
+    needs depends only on the order of these events, not on how many other
+    event lines lie between them. ``pos`` here is the line's index among the
+    ``data: `` lines, which preserves that order.
+    """
+    lines = F.transform(data_payloads(body), lambda p, i: F.struct(i.alias("i"), p.alias("text")))
+    wanted = F.filter(
+        lines,
+        lambda x: x["text"].contains(FINISH_EVENT) | x["text"].contains(NODE_EVENT) | x["text"].contains("\\u"),
+    )
+    wrapped = F.transform(wanted, lambda x: F.struct(x["i"].alias("i"), x["text"].alias("text"), jsonx.wrap(x["text"]).alias("w")))
+    parsed = F.transform(
+        wrapped,
+        lambda x: F.struct(
+            x["i"].alias("pos"),
+            F.when(jsonx.wrapped_ok(x["w"]) & jsonx.starts_object(x["text"]), jsonx.wrapped_value(x["w"])).alias("v"),
+        ),
+    )
+    valid = F.filter(parsed, lambda x: x["v"].isNotNull())
+    return F.transform(
+        valid,
+        lambda x: F.struct(
+            x["pos"].alias("pos"),
+            jsonx.get_string(x["v"], "$.event").alias("event"),
+            jsonx.get_string(x["v"], "$.data.node_type").alias("node_type"),
+            x["v"].alias("v"),
+        ),
+    )
+
+
 def first_finish(body: Column) -> Column:
     """Variant of the first ``workflow_finished`` event, or null.
 
@@ -146,11 +180,13 @@ def _usage_number(v: Column, field: str, target: str) -> Column:
 def usage_events(evts: Column, finish_pos: Column) -> Column:
     """Model-node usage events before the first finish event, with their costs.
 
-    Each element: ``pos``, tokens, the four prices, latency, and this event's
-    own prompt and completion cost (tokens x price unit x unit price, exact).
+    ``finish_pos`` is the number of array elements before the first finish
+    event (null when there is none). Each element: ``pos``, tokens, the four
+    prices, latency, and this event's own prompt and completion cost (tokens
+    x price unit x unit price, exact).
     """
-    # Events before the finish are a prefix of the array (pos is the index);
-    # slicing keeps the finish position out of the per-event lambda.
+    # Events before the finish are a prefix of the array; slicing keeps the
+    # finish position out of the per-event lambda.
     before = F.slice(evts, 1, F.coalesce(finish_pos, F.size(evts)))
     model_events = F.filter(
         before, lambda e: (e["event"] == F.lit(NODE_EVENT)) & (e["node_type"] == F.lit(MODEL_NODE))
@@ -218,9 +254,15 @@ def digest_rows(calls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     deduplicated; see :func:`call_digest`.
     """
     keep = tuple(keep)
-    parsed = spread(calls).select("call_id", *keep, "http_status", events(F.col("body"), with_payload=False).alias("_evts"))
-    first = F.get(F.filter(F.col("_evts"), lambda e: e["event"] == F.lit(FINISH_EVENT)), 0)
-    parsed = parsed.select("*", first["v"].alias("_fin"), first["pos"].alias("_finish_pos"))
+    parsed = spread(calls).select("call_id", *keep, "http_status", key_events(F.col("body")).alias("_evts"))
+    # 1-based position of the first finish event in the array (0 when absent).
+    finish_at = F.array_position(F.transform(F.col("_evts"), lambda e: e["event"]), FINISH_EVENT)
+    parsed = parsed.select("*", finish_at.alias("_finish_at"))
+    parsed = parsed.select(
+        "*",
+        F.when(F.col("_finish_at") > 0, F.element_at(F.col("_evts"), F.col("_finish_at").cast("int"))["v"]).alias("_fin"),
+        F.when(F.col("_finish_at") > 0, (F.col("_finish_at") - 1).cast("int")).alias("_finish_pos"),
+    )
     status = call_status(F.col("http_status"), F.col("_fin"))
     finish_pos = F.col("_finish_pos")
     staged = parsed.select(
