@@ -103,6 +103,11 @@ def generation_prompts(plan: DataFrame, catalog: DataFrame) -> DataFrame:
     Values are concatenated, never substituted into a template, so braces in
     labels or examples are kept literally.
     """
+    return plan.select("batch", "code", generation_prompt_column(catalog).alias("prompt"))
+
+
+def generation_prompt_column(catalog: DataFrame) -> Column:
+    """The generation prompt as a column over a plan row (``generate_count``, ``intent_type``)."""
     labels = collect_small(catalog.orderBy("code"))
     lines = []
     for r in labels:
@@ -115,7 +120,7 @@ def generation_prompts(plan: DataFrame, catalog: DataFrame) -> DataFrame:
         f"{catalog_text}\n\n"
         "Write "
     )
-    prompt = F.concat(
+    return F.concat(
         F.lit(head),
         F.col("generate_count").cast("string"),
         F.lit(" different requests whose intent is: "),
@@ -125,11 +130,10 @@ def generation_prompts(plan: DataFrame, catalog: DataFrame) -> DataFrame:
             'and "text" (one request).'
         ),
     )
-    return plan.select("batch", "code", prompt.alias("prompt"))
 
 
-def request_payloads(plan: DataFrame) -> DataFrame:
-    """JSON body of each classification request, as posted to the workflow host."""
+def payload_column() -> Column:
+    """JSON body of a classification request built from the plan row's columns."""
     body = F.struct(
         F.col("text").alias("query"),
         F.struct(F.col("stage").alias("stage"), F.col("model").alias("model"), F.col("text").alias("text")).alias("inputs"),
@@ -137,7 +141,12 @@ def request_payloads(plan: DataFrame) -> DataFrame:
         F.lit(CALLER).alias("user"),
         F.lit(False).alias("auto_generate_name"),
     )
-    return plan.select("sample_id", "model", F.to_json(body).alias("payload"))
+    return F.to_json(body)
+
+
+def request_payloads(plan: DataFrame) -> DataFrame:
+    """JSON body of each classification request, as posted to the workflow host."""
+    return plan.select("sample_id", "model", payload_column().alias("payload"))
 
 
 def route(model: Column, rules: list) -> Column:

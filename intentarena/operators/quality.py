@@ -75,7 +75,7 @@ def consensus_truth(latest: DataFrame, catalog: DataFrame, iterations: int = 10,
     """
     spark = latest.sparkSession
     checkpoint_root(spark)
-    labels = [r["label"] for r in catalog.select("label").orderBy("code").collect()]
+    labels = [r["label"] for r in collect_small(catalog.select("label", "code").orderBy("code"))]
     k = len(labels)
     obs = latest.select("run_tag", "sample_id", "model", F.col("pred").alias("l")).checkpoint()
     arr = F.array(*[F.lit(x) for x in labels])

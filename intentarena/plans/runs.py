@@ -295,9 +295,8 @@ def verification_requests(clean: DataFrame, roster: DataFrame, rules: DataFrame,
     are marked ``rejected`` and never sent (texts are never truncated).
     """
     plan = planning.classification_plan(clean, roster)
-    payloads = planning.request_payloads(plan)
     rule_rows = planning.collect_small(rules)
-    routed = plan.join(payloads, ["sample_id", "model"]).withColumn("route", planning.route(F.col("model"), rule_rows))
+    routed = plan.withColumn("payload", planning.payload_column()).withColumn("route", planning.route(F.col("model"), rule_rows))
     # The text limit is a parameter here (default: the workflow's 200 code
     # points); the other declared limits always apply.
     other = F.filter(
@@ -350,8 +349,7 @@ def verify_models(samples: DataFrame, roster: DataFrame, rules: DataFrame, backe
 
 
 def generation_requests(catalog: DataFrame, roster: DataFrame, count: int, batches: int) -> DataFrame:
-    plan = planning.generation_plan(catalog, count, batches)
-    prompts = planning.generation_prompts(plan, catalog)
+    plan = planning.generation_plan(catalog, count, batches).withColumn("prompt", planning.generation_prompt_column(catalog))
     writer = planning.collect_small(roster.filter(F.col("role") == "writer").select("model"))
     model = writer[0]["model"] if writer else None
     body = F.struct(
@@ -367,7 +365,7 @@ def generation_requests(catalog: DataFrame, roster: DataFrame, count: int, batch
         F.lit("dataset_writer").alias("user"),
         F.lit(False).alias("auto_generate_name"),
     )
-    return plan.join(prompts, ["batch", "code"]).select(
+    return plan.select(
         "request_id", "batch", "code", "intent_type", "generate_count", "stage", "prompt",
         F.lit(model).alias("model"), F.to_json(body).alias("payload"),
     )
@@ -412,16 +410,15 @@ def resume(plan: DataFrame, call_log: str, run_tag: str, backend: Backend, parti
     another stop lists and sends only what is still missing.
     """
     spark = plan.sparkSession
-    missing = missing_requests(plan, read_calls_or_empty(spark, call_log), run_tag)
+    missing = missing_requests(plan, read_calls_or_empty(spark, call_log), run_tag, keep_plan_columns=True)
     todo = materialize(
-        missing.join(plan, ["sample_id", "model"]).select(
+        missing.select(
             F.sha2(F.concat_ws("|", F.lit("verify"), F.lit(run_tag), "sample_id", "model", F.expr("uuid()")), 256).alias("request_id"),
             "sample_id", "model", "text", "groundtruth_intent", "stage",
         ),
         f"{call_log.rstrip('/')}_pending/{uuid.uuid4().hex}",
     )
-    payloads = planning.request_payloads(todo).select("sample_id", "model", "payload")
-    reqs = todo.join(payloads, ["sample_id", "model"])
+    reqs = todo.withColumn("payload", planning.payload_column())
     answered = run_inference(reqs, backend, partitions).select(
         F.abs(F.xxhash64("request_id")).alias("call_id"), F.lit(run_tag).alias("run_tag"), "sample_id", "model", "stage",
         "text", "groundtruth_intent", F.lit(1).alias("attempt"), F.current_timestamp().alias("sent_at"),
@@ -437,12 +434,17 @@ def read_calls_or_empty(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], VERIFY_CALLS)
 
 
-def missing_requests(plan: DataFrame, calls: DataFrame, run_tag: str) -> DataFrame:
-    """Planned (sample_id, model) pairs without a finished call under ``run_tag`` for that exact model name."""
+def missing_requests(plan: DataFrame, calls: DataFrame, run_tag: str, keep_plan_columns: bool = False) -> DataFrame:
+    """Planned (sample_id, model) pairs without a finished call under ``run_tag`` for that exact model name.
+
+    The finished pairs are made distinct before the anti join, so a sample
+    with many calls (a hot canary) adds one row to the join, not thousands.
+    """
     done = (
         responses.call_digest(calls, ("run_tag", "model", "sample_id"))
         .filter((F.col("status") == "finished") & (F.col("run_tag") == run_tag))
         .select("sample_id", "model")
         .distinct()
     )
-    return plan.select("sample_id", "model").join(done, ["sample_id", "model"], "left_anti")
+    rows = plan if keep_plan_columns else plan.select("sample_id", "model")
+    return rows.join(done, ["sample_id", "model"], "left_anti")
