@@ -66,7 +66,8 @@ def answer_intents(spark: SparkSession, root: str) -> DataFrame:
 def predictions_from_call_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stores predictions, per-call costs and statistics by run tag and model; returns the stored predictions."""
     calls = _t(spark, root).verify_calls
-    return runs.record_predictions(calls, out or runs.fresh_dir(spark, "predictions_from_call_log"))["predictions"]
+    path = out or runs.fresh_dir(spark, "predictions_from_call_log")
+    return runs.record_predictions(calls, path, digest=_digest(spark, root))["predictions"]
 
 
 def request_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -373,7 +374,7 @@ def resume_unfinished_calls(spark: SparkSession, root: str, run_tag: str = "0.9"
 def cost_ledger_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes request rows and statistics as quoted CSV by run tag and model; returns the stored rows."""
     calls = _t(spark, root).verify_calls
-    return runs.export_cost_ledger(calls, out or runs.fresh_dir(spark, "cost_ledger_export"))
+    return runs.export_cost_ledger(calls, out or runs.fresh_dir(spark, "cost_ledger_export"), digest=_digest(spark, root))
 
 
 def experiment_evaluation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -64,15 +64,18 @@ def prediction_schema() -> T.StructType:
     )
 
 
-def record_predictions(calls: DataFrame, out: str) -> dict[str, DataFrame]:
+def record_predictions(calls: DataFrame, out: str, digest: DataFrame | None = None) -> dict[str, DataFrame]:
     """Store predictions, per-call costs and per-model statistics of a call log.
 
     All three tables are partitioned by ``run_tag`` and ``model`` and replace
     only the partitions present in ``calls``; a malformed answer or event line
-    becomes a parse status, never an error. Returns the stored tables.
+    becomes a parse status, never an error. ``digest`` may pass an already
+    stored digest of ``calls``; otherwise it is computed and stored under
+    ``out``. Returns the stored tables.
     """
     spark = calls.sparkSession
-    digest = materialize(responses.call_digest(calls), f"{out}/_digest")
+    if digest is None:
+        digest = materialize(responses.call_digest(calls), f"{out}/_digest")
     preds = digest.filter(F.col("status").isin(*responses.CONNECTED)).select(*PREDICTION_COLUMNS)
     store.write_partitioned(preds, f"{out}/predictions", ["run_tag", "model"])
     store.write_partitioned(costs.per_call_costs(digest), f"{out}/call_costs", ["run_tag", "model"])
@@ -123,10 +126,11 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
-def export_cost_ledger(calls: DataFrame, out: str) -> DataFrame:
+def export_cost_ledger(calls: DataFrame, out: str, digest: DataFrame | None = None) -> DataFrame:
     """Write request rows and the 13 statistics as two quoted CSV tables by run tag and model."""
     spark = calls.sparkSession
-    digest = materialize(responses.call_digest(calls), f"{out}/_digest")
+    if digest is None:
+        digest = materialize(responses.call_digest(calls), f"{out}/_digest")
     store.write_partitioned(ledger_rows(digest), f"{out}/requests", ["run_tag", "model"], fmt="csv")
     store.write_partitioned(costs.cost_summary(digest), f"{out}/statistics", ["run_tag", "model"], fmt="csv")
     back = store.read_stored(spark, f"{out}/requests", LEDGER_SCHEMA, fmt="csv")
