@@ -11,6 +11,7 @@ always recompute.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,18 +38,34 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return h.hexdigest()[:24]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _complete_copies(spark: SparkSession, folder: str) -> list[str]:
+    """Sub-folders of ``folder`` whose write committed (they hold ``_SUCCESS``)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    done = []
+    for st in fs.listStatus(p):
+        sub = st.getPath()
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(sub, "_SUCCESS")):
+            done.append(sub.toString())
+    return sorted(done)
 
 
 def cached(spark: SparkSession, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """``build()``'s result, written once per version of ``source`` and read back afterwards."""
+    """``build()``'s result, written once per version of ``source`` and read back afterwards.
+
+    Each build writes its own sub-folder, so jobs that miss the cache at the
+    same time never overwrite each other; readers take any committed copy.
+    """
     if spark.conf.get(CACHE_KEY, "true").lower() == "false":
         return build()
-    path = work_dir(spark, f"cache/{name}/{fingerprint(spark, source)}")
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
+    folder = work_dir(spark, f"cache/{name}/{fingerprint(spark, source)}")
+    copies = _complete_copies(spark, folder)
+    if copies:
+        return spark.read.parquet(copies[0])
+    path = f"{folder}/{uuid.uuid4().hex}"
+    build().write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
