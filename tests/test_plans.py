@@ -8,8 +8,14 @@ def _plan(df):
 
 
 def test_digest_reads_only_needed_columns(spark, data_root):
-    plan = _plan(jobs.call_status(spark, f"{data_root}/sf0.01"))
+    from intentarena.operators import responses
+    from intentarena.sources.tables import read_table
+
+    calls = read_table(spark, f"{data_root}/sf0.01", "verify_calls")
+    plan = _plan(responses.status_table(calls))
     assert "ReadSchema: struct<call_id:bigint,run_tag:string,model:string,http_status:int,body:string>" in plan
+    stored = _plan(jobs.call_status(spark, f"{data_root}/sf0.01"))
+    assert "ReadSchema: struct<call_id:bigint,run_tag:string,model:string,status:string>" in stored
 
 
 def test_lookup_tables_are_broadcast(spark, data_root):
