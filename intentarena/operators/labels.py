@@ -41,6 +41,13 @@ def attach_code(df: DataFrame, catalog: DataFrame, label_col: str, code_col: str
     return joined.withColumn(code_col, F.coalesce(F.col("_code"), F.lit(none).cast("int"))).drop("_label", "_code")
 
 
+def attach_label(df: DataFrame, catalog: DataFrame, code_col: str, label_col: str) -> DataFrame:
+    """Add the catalog label of ``code_col``, defaulting to ``None`` for unknown codes."""
+    cat = small(catalog.select(F.col("code").alias("_code"), F.col("label").alias("_label")))
+    joined = df.join(cat, df[code_col] == cat["_code"], "left")
+    return joined.withColumn(label_col, F.coalesce(F.col("_label"), F.lit(NONE_LABEL))).drop("_code", "_label")
+
+
 def label_universe(scored: DataFrame, by: tuple[str, ...] = ("run_tag", "model")) -> DataFrame:
     """Distinct labels per group, seen as truth or prediction."""
     sides = scored.select(*by, F.col("truth").alias("label")).unionByName(scored.select(*by, F.col("pred").alias("label")))

@@ -393,16 +393,17 @@ def generate_dataset(catalog: DataFrame, roster: DataFrame, backend: Backend, da
     return append_generated(calls, catalog, dataset_store, out)
 
 
-def append_generated(gen_calls: DataFrame, catalog: DataFrame, dataset_store: str, out: str) -> DataFrame:
+def append_generated(gen_calls: DataFrame, catalog: DataFrame, dataset_store: str, out: str, fmt: str = "parquet") -> DataFrame:
     """Generated sentences with codes appended to the dataset store by code; summary written.
 
     Earlier batches in the store are kept; sentences are neither capped nor
-    deduplicated. Returns this batch's rows.
+    deduplicated. ``fmt="csv"`` writes quoted CSV folders per code, the
+    legacy dataset layout. Returns this batch's rows.
     """
     digest = materialize(generation.generation_digest(gen_calls), f"{out}/_gen_digest")
     rows = generation.dataset_rows(digest, catalog)
     batch = materialize(rows, f"{out}/_batch")
-    store.append_partitioned(batch, dataset_store, ["code"])
+    store.append_partitioned(batch, dataset_store, ["code"], fmt)
     store.write_table(generation.generation_run_summary(digest), f"{out}/summary")
     return batch
 

@@ -59,8 +59,13 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parqu
         writer.parquet(path)
 
 
-def append_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    cluster_for_write(df, by).write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*by).parquet(path)
+def append_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
+    """Add rows to a partitioned table, keeping everything already there."""
+    writer = cluster_for_write(df, by).write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*by)
+    if fmt == "csv":
+        writer.options(**CSV_WRITE).csv(path)
+    else:
+        writer.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
