@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intentarena.functions.plan import collect_small, small
+from intentarena.functions.plan import BROADCAST_ROW_LIMIT, collect_small, small
 from intentarena.operators.comparison import prediction_rows
 from intentarena.session import checkpoint_root
 
@@ -88,10 +88,21 @@ def consensus_truth(latest: DataFrame, catalog: DataFrame, iterations: int = 10,
         .select("run_tag", "sample_id", "j", "t")
         .checkpoint()
     )
+    # Iteration-invariant inputs: distinct outcomes per run tag, and each
+    # observation paired with every candidate true label.
+    outcomes = obs.select("run_tag", "l").distinct().groupBy("run_tag").agg(F.count(F.lit(1)).alias("nl")).checkpoint()
+    cand = obs.select("run_tag", "sample_id", "model", "l", F.explode(arr).alias("j")).checkpoint()
+    # Model profiles have at most (distinct run tag, model, observed label) x k
+    # rows; check that bound once instead of sizing each iteration's tables.
+    profile_rows = obs.select("run_tag", "model", "l").distinct().count() * k
+    bounded = profile_rows <= BROADCAST_ROW_LIMIT
+
+    def lookup(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if bounded else df
+
     for _ in range(iterations):
         prior = post.groupBy("run_tag", "j").agg(F.avg("t").alias("p"))
         joint = obs.join(post, ["run_tag", "sample_id"]).groupBy("run_tag", "model", "j", "l").agg(F.sum("t").alias("s"))
-        outcomes = obs.select("run_tag", "l").distinct().groupBy("run_tag").agg(F.count(F.lit(1)).alias("nl"))
         mass = joint.groupBy("run_tag", "model", "j").agg(F.sum("s").alias("sj"))
         profile = (
             joint.join(mass, ["run_tag", "model", "j"])
@@ -101,13 +112,12 @@ def consensus_truth(latest: DataFrame, catalog: DataFrame, iterations: int = 10,
         floor = mass.join(outcomes, "run_tag").select(
             "run_tag", "model", "j", F.log(F.lit(smoothing) / (F.col("sj") + smoothing * F.col("nl"))).alias("lp0")
         )
-        cand = obs.select("run_tag", "sample_id", "model", "l", F.explode(arr).alias("j"))
         scored = (
-            cand.join(small(profile), ["run_tag", "model", "j", "l"], "left")
-            .join(small(floor), ["run_tag", "model", "j"], "left")
+            cand.join(lookup(profile), ["run_tag", "model", "j", "l"], "left")
+            .join(lookup(floor), ["run_tag", "model", "j"], "left")
             .groupBy("run_tag", "sample_id", "j")
             .agg(F.sum(F.coalesce(F.col("lp"), F.col("lp0"))).alias("ll"))
-            .join(small(prior), ["run_tag", "j"])
+            .join(lookup(prior), ["run_tag", "j"])
             .withColumn("ll", F.col("ll") + F.log(F.col("p")))
         )
         mx = F.max("ll").over(_by_sample())
@@ -153,7 +163,10 @@ def ngram_baseline(records: DataFrame, catalog: DataFrame, test_mod: int = 5, ca
     grams = recs.select("sample_id", "truth", F.explode(F.concat(_grams(F.col("text"), 1), _grams(F.col("text"), 2))).alias("g"))
     train = grams.filter(F.col("sample_id") % test_mod != 0)
     test = grams.filter(F.col("sample_id") % test_mod == 0)
-    counts = train.groupBy("truth", "g").agg(F.count(F.lit(1)).alias("n"))
+    # The trained counts feed several size checks and the scoring join;
+    # checkpointing keeps them from being recomputed from the raw texts.
+    checkpoint_root(records.sparkSession)
+    counts = train.groupBy("truth", "g").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     totals = counts.groupBy("truth").agg(F.sum("n").alias("tj"))
     vocab = counts.select("g").distinct().count()
     docs = recs.filter(F.col("sample_id") % test_mod != 0).groupBy("truth").agg(F.count(F.lit(1)).alias("dj"))
