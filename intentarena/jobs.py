@@ -351,9 +351,9 @@ def approx_predicted_label_heavy_hitters(spark: SparkSession, root: str) -> Data
 
 
 def approx_distinct_texts_per_model(spark: SparkSession, root: str) -> DataFrame:
-    calls = _t(spark, root).verify_calls
-    return calls.groupBy("run_tag", "model").agg(
-        F.count_distinct("call_id").alias("calls"),
+    """Exact distinct calls (the digest has one row per call) and a HyperLogLog++ count of texts."""
+    return _digest(spark, root).groupBy("run_tag", "model").agg(
+        F.count(F.lit(1)).alias("calls"),
         F.approx_count_distinct("text", 0.01).cast("double").alias("distinct_texts"),
     )
 
@@ -365,7 +365,7 @@ def stratified_error_audit_sample(spark: SparkSession, root: str, seed: int = 7)
 def resume_unfinished_calls(spark: SparkSession, root: str, run_tag: str = "0.9") -> DataFrame:
     """Planned requests of ``run_tag`` still lacking a finished call (what a resumed run sends)."""
     t = _t(spark, root)
-    return runs.missing_requests(_plan(t), t.verify_calls, run_tag)
+    return runs.missing_requests(_plan(t), t.verify_calls, run_tag, digest=_digest(spark, root))
 
 
 # ---- stored outputs and merges ------------------------------------------------------------
@@ -393,9 +393,8 @@ def metric_long_series(spark: SparkSession, root: str) -> DataFrame:
 def predictions_partition_overwrite(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
     path = out or runs.fresh_dir(spark, "predictions_partition_overwrite")
-    return runs.overwrite_prediction_partitions(
-        stored.stored_predictions_load(t.result_rows), responses.predictions(t.verify_calls), path
-    )
+    new_rows = _digest(spark, root).filter(F.col("status").isin(*responses.CONNECTED))
+    return runs.overwrite_prediction_partitions(stored.stored_predictions_load(t.result_rows), new_rows, path)
 
 
 def dataset_from_generation_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

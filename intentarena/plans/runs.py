@@ -439,15 +439,15 @@ def read_calls_or_empty(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], VERIFY_CALLS)
 
 
-def missing_requests(plan: DataFrame, calls: DataFrame, run_tag: str, keep_plan_columns: bool = False) -> DataFrame:
+def missing_requests(plan: DataFrame, calls: DataFrame, run_tag: str, keep_plan_columns: bool = False, digest: DataFrame | None = None) -> DataFrame:
     """Planned (sample_id, model) pairs without a finished call under ``run_tag`` for that exact model name.
 
     The finished pairs are made distinct before the anti join, so a sample
     with many calls (a hot canary) adds one row to the join, not thousands.
     """
+    digest = digest if digest is not None else responses.call_digest(calls, ("run_tag", "model", "sample_id"))
     done = (
-        responses.call_digest(calls, ("run_tag", "model", "sample_id"))
-        .filter((F.col("status") == "finished") & (F.col("run_tag") == run_tag))
+        digest.filter((F.col("status") == "finished") & (F.col("run_tag") == run_tag))
         .select("sample_id", "model")
         .distinct()
     )
