@@ -2,10 +2,11 @@
 
 A logged call's ``body`` is a server-sent-event stream. Lines beginning with
 exactly ``data: `` carry one JSON object each; everything else is ignored.
-All parsing happens on the row with array higher-order functions (no explode,
-no shuffle), so a call's events never leave its task. Results that are one row
-per call are reduced to a compact digest first and only then deduplicated by
-``call_id``; the raw bodies are never shuffled.
+All parsing happens on the row with array higher-order functions, so a call's
+events never leave its task. Results that are one row per call are reduced to
+a compact digest first and only then deduplicated by ``call_id``; raw bodies
+are shuffled only when a scan has fewer partitions than the cluster has cores
+(see :func:`spread`), which a large log never does.
 """
 
 from __future__ import annotations
