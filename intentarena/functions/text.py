@@ -61,11 +61,24 @@ def strip_code_fence(c: Column) -> Column:
     return F.when(s.startswith("```"), unfenced).otherwise(s)
 
 
+def lf_only(c: Column) -> Column:
+    """CR LF and CR become LF; only texts that hold a CR are rewritten."""
+    return F.when(c.contains("\r"), F.regexp_replace(c, r"\r\n?", "\n")).otherwise(c)
+
+
 def stream_lines(c: Column) -> Column:
-    """Lines of an event stream. CR LF and CR become LF first, and only when the
-    text has a CR, so the common case splits on one character (no regex)."""
-    lf = F.when(c.contains("\r"), F.regexp_replace(c, r"\r\n?", "\n")).otherwise(c)
-    return F.split(lf, "\n")
+    """Lines of an event stream, split at CR LF, CR or LF (one-character split after normalising)."""
+    return F.split(lf_only(c), "\n")
+
+
+def prefixed_lines(c: Column, prefix: str) -> Column:
+    """Rest of every stream line that starts with ``prefix``, in order.
+
+    One regular-expression pass over the text in UNIX-lines mode (only LF
+    ends a line, so Unicode separators stay inside lines), without building
+    an array of all lines first.
+    """
+    return F.regexp_extract_all(lf_only(c), F.lit(f"(?md)^\\Q{prefix}\\E(.*)$"), 1)
 
 
 def unicode_lines(c: Column) -> Column:

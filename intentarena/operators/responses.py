@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentarena.functions import jsonx
-from intentarena.functions.text import NONE_LABEL, stream_lines, strip_code_fence
+from intentarena.functions.text import NONE_LABEL, prefixed_lines, strip_code_fence
 from intentarena.session import configure
 
 FINISH_EVENT = "workflow_finished"
@@ -34,8 +34,7 @@ CONNECTED = ("finished", "unfinished")
 
 def data_payloads(body: Column) -> Column:
     """Text after ``data: `` of every line that starts with it, in body order."""
-    lines = F.filter(stream_lines(body), lambda l: l.startswith(DATA_PREFIX))
-    return F.transform(lines, lambda l: l.substr(len(DATA_PREFIX) + 1, 1 << 30))
+    return F.coalesce(prefixed_lines(body, DATA_PREFIX), F.array().cast("array<string>"))
 
 
 def events(body: Column, with_payload: bool = True) -> Column:
