@@ -1,7 +1,6 @@
 """Call-log reports checked against plain-Python computations on whole tables."""
 
 import datetime
-import math
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
