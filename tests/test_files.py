@@ -27,3 +27,26 @@ def test_result_and_cost_files(spark, scratch):
     assert loaded == {"hello": False, "a": True}
     parsed = stored.cost_report_parse(files.read_ledger_files(spark, f"{scratch}/verify_dataset/*/*/cost.csv")).collect()
     assert [(r.run_tag, r.model, r.metric, r.value) for r in parsed] == [("0.9", "m1", "total_cost_usd", 0.7)]
+
+
+def test_dataset_csv_round_trip_on_whole_table(spark, scratch, data_root):
+    from intentarena.operators import dataset
+    from intentarena.sources import store
+    from intentarena.sources.tables import read_table
+
+    samples = read_table(spark, f"{data_root}/odd", "intent_samples").dropDuplicates(["sample_id"])
+    rows = samples.select("intent_type", "text", "sample_id")
+    store.write_table(rows, f"{scratch}/dataset/1", fmt="csv")
+    back = files.read_dataset_files(spark, f"{scratch}/dataset/*/*.csv")
+    # CSV does not tell an empty field from a missing one; both read back as null.
+    def norm(r):
+        return tuple(v if v else None for v in r)
+
+    def key(r):
+        return tuple((v is None, v or "") for v in r)
+
+    want = sorted((norm((r.intent_type, r.text)) for r in rows.collect()), key=key)
+    got = sorted((norm((r.intent_type, r.text)) for r in back.collect()), key=key)
+    assert got == want
+    assert back.count() == rows.count()
+    assert dataset.clean_dataset(back).count() == dataset.clean_dataset(samples).count()
