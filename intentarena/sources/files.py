@@ -45,6 +45,9 @@ def read_dataset_files(spark: SparkSession, pattern: str) -> DataFrame:
         .select("*", F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("_order"))
     )
     # The file name is local time to the microsecond: yyyyMMddHHmmss + 6 digits.
+    # Multi-line CSV files are never split, so each file is read by one task
+    # in file order and the increasing id orders its rows; it is used only for
+    # that order, never as an identity.
     ts = F.regexp_replace(
         F.regexp_extract(F.col("file_path"), r"(\d{20})\.csv$", 1),
         r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})(\d{6})$",
