@@ -13,7 +13,7 @@ parallelism comes from the number of files; each file is one task's work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,8 +35,13 @@ def read_dataset_files(spark: SparkSession, pattern: str) -> DataFrame:
 
     The label comes from the first column, never the directory. A record's
     ``sample_id`` is a hash of its file and position among the file's rows,
-    so identical sentences in one file stay separate records.
+    so identical sentences in one file stay separate records; ``line_no`` is
+    that position plus one (the header is 1), counting records, not physical
+    lines, since a quoted field may span lines.
     """
+    # Multi-line CSV files are never split, so each file is read by one task
+    # in file order and the increasing id orders its rows; it is used only for
+    # that order, never as an identity.
     rows = (
         spark.read.schema(DATASET_CSV)
         .options(**CSV_READ)
@@ -45,16 +50,11 @@ def read_dataset_files(spark: SparkSession, pattern: str) -> DataFrame:
         .select("*", F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("_order"))
     )
     # The file name is local time to the microsecond: yyyyMMddHHmmss + 6 digits.
-    # Multi-line CSV files are never split, so each file is read by one task
-    # in file order and the increasing id orders its rows; it is used only for
-    # that order, never as an identity.
     ts = F.regexp_replace(
         F.regexp_extract(F.col("file_path"), r"(\d{20})\.csv$", 1),
         r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})(\d{6})$",
         "$1-$2-$3 $4:$5:$6.$7",
     )
-    from pyspark.sql import Window
-
     pos = F.row_number().over(Window.partitionBy("file_path").orderBy("_order"))
     return rows.select(
         F.abs(F.xxhash64("file_path", pos)).alias("sample_id"),
