@@ -90,6 +90,19 @@ def code_points(c: Column) -> Column:
     return F.length(c)
 
 
+# Request-text length bands in code points; longer texts fall in "201+".
+LENGTH_BANDS = (("1-20", 1, 20), ("21-50", 21, 50), ("51-100", 51, 100), ("101-200", 101, 200))
+
+
+def length_band(text: Column) -> Column:
+    """The band of a text's length in code points: 1-20, 21-50, 51-100, 101-200 or 201+."""
+    n = code_points(text)
+    expr = None
+    for name, _low, high in LENGTH_BANDS:
+        expr = F.when(n <= high, F.lit(name)) if expr is None else expr.when(n <= high, F.lit(name))
+    return expr.otherwise(F.lit("201+"))
+
+
 # The same rules as SQL text for DuckDB (RE2 syntax), used by reference queries
 # in tests: RE2's \s is ASCII-only, so the Unicode white-space set is spelled out.
 SQL_WS = r"[\t\n\x0b\x0c\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"

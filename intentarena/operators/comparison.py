@@ -13,15 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentarena.functions.plan import collect_small, small, top_k
-from intentarena.functions.text import NONE_LABEL, code_points, normalize_label
+from intentarena.functions.text import NONE_LABEL, length_band, normalize_label
 from intentarena.operators import metrics
 from intentarena.operators.costs import cost_summary, utc_date
 from intentarena.operators.planning import configured_models
 from intentarena.operators.responses import CONNECTED
 
-LENGTH_BANDS = (("1-20", 1, 20), ("21-50", 21, 50), ("51-100", 51, 100), ("101-200", 101, 200))
-
-
 def prediction_rows(digest: DataFrame) -> DataFrame:
     """Connected calls with ``truth`` (logged ground truth) and normalised ``pred``."""
     return digest.filter(F.col("status").isin(*CONNECTED)).withColumn("truth", F.col("groundtruth_intent")).withColumn(
@@ -222,14 +219,6 @@ def prediction_drift(digest: DataFrame, run_a: str = "0.9", run_b: str = "0.5")
     )
 
 
-def length_band(text: Column) -> Column:
-    n = code_points(text)
-    expr = F.when(n <= 20, F.lit("1-20"))
-    for name, lo, hi in LENGTH_BANDS[1:]:
-        expr = expr.when(n <= hi, F.lit(name))
-    return expr.otherwise(F.lit("201+"))
-
-
 def text_length_accuracy(digest: DataFrame) -> DataFrame:
     rows = prediction_rows(digest).withColumn("band", length_band(F.col("text")))
     return rows.groupBy("run_tag", "model", "band").agg(

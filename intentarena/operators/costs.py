@@ -13,6 +13,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from intentarena.functions.plan import small
+from intentarena.functions.text import length_band
+from intentarena.operators.planning import route
 from intentarena.operators.responses import CONNECTED, COST_DECIMAL, PRICE_UNIT_DECIMAL, UNIT_PRICE_DECIMAL
 
 SUMMARY_STATISTICS = (
@@ -154,9 +157,6 @@ def provider_cost_rollup(digest: DataFrame, rules: list, roster: DataFrame) -> D
     join or extra pass over the log is needed; calls no rule matches are
     ``unrouted``. The roster is a size-checked broadcast lookup.
     """
-    from intentarena.functions.plan import small
-    from intentarena.operators.planning import route
-
     providers = small(roster.select(F.col("model").alias("routed_model"), "provider"))
     served = (
         digest.withColumn("routed_model", route(F.col("model"), rules)["routed_model"])
@@ -239,8 +239,6 @@ def retry_cost_overhead(digest: DataFrame) -> DataFrame:
 
 def latency_by_length_band(digest: DataFrame) -> DataFrame:
     """Exact nearest-rank latency percentiles per requested model and request-text length band."""
-    from intentarena.operators.comparison import length_band
-
     vals = digest.filter(F.col("status").isin(*CONNECTED) & (F.col("usage_events") > 0)).select(
         "model", length_band(F.col("text")).alias("band"), "latency_sec"
     )

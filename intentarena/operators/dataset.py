@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from intentarena.functions.text import ustrip
+from intentarena.functions.text import sql_strip, ustrip
 from intentarena.operators.labels import attach_code
 
 
@@ -52,8 +52,6 @@ def label_balance(clean: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _ingest_sql() -> str:
-    from intentarena.functions.text import sql_strip
-
     return f"""
 SELECT DISTINCT sample_id, file_path, line_no, {sql_strip('intent_type')} AS intent_type, {sql_strip('text')} AS text
 FROM intent_samples

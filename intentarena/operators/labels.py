@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intentarena.functions.plan import collect_small, dense_sequence, small
-from intentarena.functions.text import NONE_LABEL, label_or_none, normalize_label
+from intentarena.functions.text import NONE_LABEL, label_or_none, normalize_label, sql_strip
+from intentarena.sources.stored import SCORED_ROWS_SQL
 
 
 def label_normalization(stored: DataFrame) -> DataFrame:
@@ -89,8 +90,6 @@ def label_encoding(scored: DataFrame, catalog: DataFrame, roster: DataFrame) ->
 
 
 def _encoding_sql() -> str:
-    from intentarena.sources.stored import SCORED_ROWS_SQL
-
     return f"""
 WITH scored AS ({SCORED_ROWS_SQL}),
 keyed AS (
@@ -112,8 +111,6 @@ LABEL_ENCODING_SQL = _encoding_sql()
 
 
 def _label_code_sql() -> str:
-    from intentarena.functions.text import sql_strip
-
     s = sql_strip("intent_type")
     return f"""
 WITH recs AS (SELECT DISTINCT sample_id, CASE WHEN {s} IS NULL OR length({s}) = 0 THEN 'None' ELSE {s} END AS label FROM intent_samples)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentarena.functions.plan import small
-from intentarena.functions.text import normalize_label, ustrip
+from intentarena.functions.text import normalize_label, sql_normalize_label, sql_strip, ustrip
 
 PATH_PATTERN = r"verify_dataset/([^/]+)/([^/]+)"
 
@@ -154,8 +154,6 @@ FROM result_rows
 """
 
 def _scored_sql() -> str:
-    from intentarena.functions.text import sql_normalize_label
-
     return f"""
 SELECT row_id, regexp_extract(file_path, {_SQL_PATH}, 1) AS run_tag, model, file_path, line_no,
        {sql_normalize_label('groundtruth_intent')} AS truth,
@@ -169,8 +167,6 @@ SCORED_ROWS_SQL = _scored_sql()
 
 
 def _cost_report_sql() -> str:
-    from intentarena.functions.text import sql_strip
-
     s = sql_strip("line")
     return f"""
 WITH stripped AS (SELECT file_path, line_no, {s} AS s FROM ledger_lines),
