@@ -444,3 +444,8 @@ def label_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     ds = dataset.clean_dataset(t.intent_samples).select(F.col("intent_type").alias("label"))
     preds = C.prediction_rows(_digest(spark, root)).select(F.col("pred").alias("label"))
     return labels.spelling_variants(ds, preds, t.intent_catalog)
+
+
+def unrouted_request_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return planning.unrouted_requests(_digest(spark, root), t.route_rules)

@@ -187,6 +187,23 @@ def routing_audit(calls: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def unrouted_requests(digest: DataFrame, rules: DataFrame) -> DataFrame:
+    """Requested model names that no rule serves: calls, distinct samples, first and last send time.
+
+    Routing is evaluated once per distinct name after a partial aggregation,
+    so a hot name costs no more than a rare one.
+    """
+    rule_rows = collect_small(rules)
+    per_name = digest.groupBy("model").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_distinct("sample_id").alias("samples"),
+        F.min("sent_at").alias("first_sent_at"),
+        F.max("sent_at").alias("last_sent_at"),
+    )
+    routed = per_name.withColumn("_routed", route(F.col("model"), rule_rows)["routed_model"])
+    return routed.filter(F.col("_routed").isNull()).drop("_routed")
+
+
 def request_violations(stage: Column, model: Column, text: Column) -> Column:
     """Declared-limit violations in a fixed order; lengths in code points. Never truncates."""
     checks = [

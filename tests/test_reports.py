@@ -241,3 +241,23 @@ def test_provider_rollup(spark, case):
     assert got.keys() == agg.keys()
     for k, (n, cst) in agg.items():
         assert got[k][0] == n and got[k][1] == pytest.approx(cst)
+
+
+def test_unrouted_requests(spark, case):
+    root, calls, _, _ = case
+    rules = sorted(pq.read_table(f"{root}/route_rules.parquet").to_pylist(), key=lambda r: r["priority"])
+
+    def routed(name):
+        return any((r["op"] == "is" and name == r["value"]) or (r["op"] == "contains" and r["value"] in name) for r in rules)
+
+    want = defaultdict(lambda: [0, set(), None, None])
+    for c in calls:
+        if not routed(c["model"]):
+            w = want[c["model"]]
+            w[0] += 1
+            w[1].add(c["sample_id"])
+            w[2] = c["sent_at"] if w[2] is None else min(w[2], c["sent_at"])
+            w[3] = c["sent_at"] if w[3] is None else max(w[3], c["sent_at"])
+    got = {r.model: (r.calls, r.samples, utc(r.first_sent_at), utc(r.last_sent_at)) for r in jobs.unrouted_request_report(spark, root).collect()}
+    assert got == {m: (w[0], len(w[1]), utc(w[2]), utc(w[3])) for m, w in want.items()}
+    assert got
