@@ -24,6 +24,9 @@ MODEL_NODE = "llm"
 DATA_PREFIX = "data: "
 
 TOKEN_DECIMAL = "decimal(10,0)"
+# Running totals get two more digits; x decimal(12,10) x decimal(12,6) the
+# product is decimal(38,16), still exact (a wider type would lose scale).
+RUNNING_TOKEN_DECIMAL = "decimal(12,0)"
 PRICE_UNIT_DECIMAL = "decimal(12,10)"
 UNIT_PRICE_DECIMAL = "decimal(12,6)"
 COST_DECIMAL = "decimal(36,16)"
@@ -239,8 +242,8 @@ def running_charges(usage: Column) -> Column:
             e["pos"].alias("pos"),
             rp.alias("running_prompt_tokens"),
             rc.alias("running_completion_tokens"),
-            (rp.cast("decimal(20,0)") * e["prompt_price_unit"] * e["prompt_unit_price"]).cast(COST_DECIMAL).alias("prompt_charge_usd"),
-            (rc.cast("decimal(20,0)") * e["completion_price_unit"] * e["completion_unit_price"]).cast(COST_DECIMAL).alias("completion_charge_usd"),
+            (rp.cast(RUNNING_TOKEN_DECIMAL) * e["prompt_price_unit"] * e["prompt_unit_price"]).cast(COST_DECIMAL).alias("prompt_charge_usd"),
+            (rc.cast(RUNNING_TOKEN_DECIMAL) * e["completion_price_unit"] * e["completion_unit_price"]).cast(COST_DECIMAL).alias("completion_charge_usd"),
         )
 
     return F.transform(usage, one)
