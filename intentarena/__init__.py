@@ -12,4 +12,7 @@ built-in expressions; the only Python stage is the model call itself.
 
 from intentarena.session import configure, get_session
 
-__all__ = ["configure", "get_session"]
+# Part of the key of stored intermediate results: bump when what they hold changes.
+__version__ = "0.1.1"
+
+__all__ = ["__version__", "configure", "get_session"]

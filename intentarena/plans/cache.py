@@ -2,9 +2,9 @@
 
 Most reports start from the same per-call digest of the call log. The
 digest is written once under the shared checkpoint folder, in a folder named
-by a fingerprint of the input files (paths, sizes, modification times), and
-every later report reads it. Changing the input changes the fingerprint, so
-a stale digest is never read. Set ``intentarena.cache.enabled=false`` to
+by the library version and a fingerprint of the input files (paths, sizes,
+modification times), and every later report reads it. Changing the input or
+the library changes the key, so a stale digest is never read. Set ``intentarena.cache.enabled=false`` to
 always recompute.
 """
 
@@ -62,7 +62,9 @@ def cached(spark: SparkSession, name: str, source: str, build: Callable[[], Data
     """
     if spark.conf.get(CACHE_KEY, "true").lower() == "false":
         return build()
-    folder = work_dir(spark, f"cache/{name}/{fingerprint(spark, source)}")
+    from intentarena import __version__
+
+    folder = work_dir(spark, f"cache/{name}/{__version__}/{fingerprint(spark, source)}")
     copies = _complete_copies(spark, folder)
     if copies:
         return spark.read.parquet(copies[0])
