@@ -63,14 +63,22 @@ def bootstrap_accuracy(digest: DataFrame, replicates: int = 200, seed: int = 11,
     )
 
 
-def consensus_truth(latest: DataFrame, catalog: DataFrame, iterations: int = 10, smoothing: float = 0.5, suspect_at: float = 0.9) -> DataFrame:
+def consensus_truth(
+    latest: DataFrame,
+    catalog: DataFrame,
+    iterations: int = 10,
+    smoothing: float = 0.5,
+    suspect_at: float = 0.9,
+    tolerance: float = 1e-4,
+) -> DataFrame:
     """Dawid-Skene estimate of each sample's true label from all models' latest predictions.
 
     Each model has a confusion profile P(predicted l | true j) and classes a
     prior; EM alternates between per-sample posteriors over catalog labels
-    and re-estimated profiles. Profiles (models x labels x labels) are small
-    and broadcast after a size check; posteriors are checkpointed every
-    iteration to cut the lineage. A sample is ``suspect`` when the estimate
+    and re-estimated profiles, for at most ``iterations`` rounds and until no
+    posterior moves by more than ``tolerance``. Profiles (models x labels x
+    labels) are small and broadcast after a size check; posteriors are
+    checkpointed every iteration to cut the lineage. A sample is ``suspect`` when the estimate
     differs from its dataset label with posterior at least ``suspect_at``.
     """
     spark = latest.sparkSession
@@ -121,12 +129,20 @@ def consensus_truth(latest: DataFrame, catalog: DataFrame, iterations: int = 10,
             .withColumn("ll", F.col("ll") + F.log(F.col("p")))
         )
         mx = F.max("ll").over(_by_sample())
+        previous = post
         post = (
             scored.withColumn("e", F.exp(F.col("ll") - mx))
             .withColumn("t", F.col("e") / F.sum("e").over(_by_sample()))
             .select("run_tag", "sample_id", "j", "t")
             .checkpoint()
         )
+        moved = (
+            post.join(previous.withColumnRenamed("t", "_t0"), ["run_tag", "sample_id", "j"])
+            .agg(F.max(F.abs(F.col("t") - F.col("_t0"))).alias("d"))
+            .first()["d"]
+        )
+        if moved is not None and moved < tolerance:
+            break
     best = post.groupBy("run_tag", "sample_id").agg(F.max_by("j", "t").alias("estimated_label"), F.max("t").alias("posterior"))
     truth = latest.groupBy("run_tag", "sample_id").agg(
         F.max_by("truth", F.struct("sent_at", "call_id")).alias("dataset_label"), F.count(F.lit(1)).alias("models")
