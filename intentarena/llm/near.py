@@ -7,8 +7,9 @@
    wanted similarity share at least 12 retained values (but for a chance below
    one in ten million), so each class is listed only under its rarest
    32 - 12 + 1 values, and under none that no other class retained.
-3. The most typical member of each list leads it. Documents with the same
-   leader meet in one cell, split into more when they are many, where whole
+3. The most typical member of each list leads it. Of documents with the same
+   leader, those whose sketches share too little with any other are left out.
+   The rest meet in one cell, split into more when they are many, where whole
    sets are compared and only the links that join groups are kept. Members of
    a split cell that its leader doesn't hold are compared with the other cells.
 """
@@ -32,6 +33,8 @@ SHARED = 12
 # Shingles in one cell; a cell's arrays then take a few tens of MB.
 CELL = 1_000_000
 KNOWN_WORDS = 300_000
+# Lists up to this length are thinned out by comparing sketches; longer ones go on whole.
+THINNED = 4096
 
 
 class WordHashes(dict):
@@ -89,6 +92,54 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
+def partners(sketches: list[np.ndarray]) -> np.ndarray:
+    """Which sketches share enough values with another one for their sets to be similar."""
+    sizes = np.array([len(s) for s in sketches])
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    codes = np.unique(np.concatenate(sketches), return_inverse=True)[1]
+    marked = np.zeros(codes.max() + 1, np.int64)
+    found = np.zeros(len(sketches), bool)
+    least = np.minimum(np.ceil(0.8 * sizes), SHARED)
+    for i in range(len(sketches)):
+        if not found[i]:
+            own = codes[starts[i] : starts[i] + sizes[i]]
+            marked[own] = 1
+            alike = np.add.reduceat(marked[codes], starts) >= least[i]
+            marked[own] = 0
+            alike[i] = False
+            found |= alike
+            found[i] = alike.any()
+    return found
+
+
+def _with_partners(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``members`` (leader, doc_id, n_shingles) without those that can't be linked with any other of their leader's."""
+    counted = members.join(members.groupBy("leader").agg(F.count(F.lit(1)).alias("n")), "leader")
+    short = counted.where(F.col("n") <= THINNED).join(classes.select("doc_id", "sketch"), "doc_id")
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def thinned(leader, rows):
+            rows = [r for r, keep in zip(rows, partners([r[2] for r in rows])) if keep] if len(rows) > 1 else []
+            return pa.record_batch([pa.array([leader] * len(rows), pa.int64()), *(pa.array([r[c] for r in rows], pa.int64()) for c in range(2))], names=["leader", "doc_id", "n_shingles"])
+
+        leader, rows = None, []
+        for batch in batches:
+            ends = np.asarray(batch.column(3).offsets)
+            values = np.asarray(batch.column(3).values)
+            for i, (now, doc_id, n) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(3)))):
+                if now != leader:
+                    if rows:
+                        yield thinned(leader, rows)
+                    leader, rows = now, []
+                rows.append((doc_id, n, values[ends[i] : ends[i + 1]]))
+        if rows:
+            yield thinned(leader, rows)
+
+    gathered = short.select("leader", "doc_id", "n_shingles", "sketch").repartition("leader").sortWithinPartitions("leader")
+    near = gathered.mapInArrow(thin, "leader long, doc_id long, n_shingles long")
+    return near.unionByName(counted.where(F.col("n") > THINNED).drop("n"))
+
+
 def _cells(classes: DataFrame) -> DataFrame:
     """(leader, doc_id, cell, cells): whom each class has to be compared with."""
     values = classes.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
@@ -106,7 +157,8 @@ def _cells(classes: DataFrame) -> DataFrame:
     entries = ranked.where(listed > 0).select("doc_id", "n_shingles", "typical", F.explode(F.slice("found", 1, listed)).alias("f"))
     entries = stored(entries.select("doc_id", "n_shingles", "typical", F.col("f.value").alias("value")), "inverted-lists")
     leaders = entries.groupBy("value").agg(F.max_by("doc_id", F.struct("typical", -F.col("doc_id"))).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(entries.join(leaders, "value").select("leader", "doc_id", "n_shingles").distinct(), "list-members")
+    members = entries.join(leaders, "value").select("leader", "doc_id", "n_shingles").distinct()
+    members = stored(_with_partners(members, classes), "list-members")
     cells = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / CELL).cast("int").alias("cells"))
     cell = F.pmod(F.xxhash64("doc_id"), F.col("cells")).cast("int")
     return members.join(cells, "leader").select("leader", "doc_id", cell.alias("cell"), "cells")
