@@ -1,12 +1,12 @@
 """Near-duplicate documents: bottom-k sketches find them, whole shingle sets confirm them.
 
-1. One hash function maps a document's shingles to numbers. The smallest 32
+1. One hash function maps a document's shingles to numbers. The smallest 64
    are its sketch. Documents with equal sets form a class, represented by its
    smallest id.
 2. Inverted lists hold the classes that retained each value. Two sets with the
-   wanted similarity share at least 12 retained values (but for a chance below
-   one in ten million), so each class is listed only under its rarest
-   32 - 12 + 1 values, and under none that no other class retained.
+   wanted similarity share at least 36 retained values (but for a chance of about
+   one in a million), so each class is listed only under its rarest
+   64 - 36 + 1 values, and under none that no other class retained.
 3. The most typical member of each list leads it. Of documents with the same
    leader, those whose sketches share too little with any other are left out.
    The rest meet in one cell, split into more when they are many, where whole
@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from intentarena.llm.components import connected_components
 from intentarena.llm.tables import stored
 
-RETAINED = 32
-SHARED = 12
+RETAINED = 64
+SHARED = 36
 # Shingles in one cell; a cell's arrays then take a few tens of MB.
 CELL = 1_000_000
 KNOWN_WORDS = 300_000
@@ -77,8 +77,9 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     pa.array([s[:RETAINED].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([s[:RETAINED].astype(np.uint16).tobytes() for s in sets], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "digest", "sketch"],
+                names=["doc_id", "n_shingles", "digest", "sketch", "brief"],
             )
 
     schema = T.StructType(
@@ -87,6 +88,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
             T.StructField("n_shingles", T.LongType()),
             T.StructField("digest", T.BinaryType()),
             T.StructField("sketch", T.ArrayType(T.LongType())),
+            T.StructField("brief", T.BinaryType()),
         ]
     )
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
@@ -113,9 +115,12 @@ def partners(sketches: list[np.ndarray]) -> np.ndarray:
 
 
 def _with_partners(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """``members`` (leader, doc_id, n_shingles) without those that can't be linked with any other of their leader's."""
-    counted = members.join(members.groupBy("leader").agg(F.count(F.lit(1)).alias("n")), "leader")
-    short = counted.where(F.col("n") <= THINNED).join(classes.select("doc_id", "sketch"), "doc_id")
+    """(leader, doc_id, n_shingles) of ``members`` that may be linked with another of their leader's.
+
+    Two bytes of each retained value are enough here: chance matches only let more through.
+    """
+    counted = members.join(members.groupBy("leader").agg(F.count(F.lit(1)).alias("n")), "leader").where("n > 1")
+    short = counted.where(F.col("n") <= THINNED).join(classes.select("doc_id", "n_shingles", "brief"), "doc_id")
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def thinned(leader, rows):
@@ -124,40 +129,38 @@ def _with_partners(members: DataFrame, classes: DataFrame) -> DataFrame:
 
         leader, rows = None, []
         for batch in batches:
-            ends = np.asarray(batch.column(3).offsets)
-            values = np.asarray(batch.column(3).values)
-            for i, (now, doc_id, n) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(3)))):
+            for now, doc_id, n, brief in zip(*(batch.column(c).to_pylist() for c in range(4))):
                 if now != leader:
                     if rows:
                         yield thinned(leader, rows)
                     leader, rows = now, []
-                rows.append((doc_id, n, values[ends[i] : ends[i + 1]]))
+                rows.append((doc_id, n, np.frombuffer(brief, np.uint16)))
         if rows:
             yield thinned(leader, rows)
 
-    gathered = short.select("leader", "doc_id", "n_shingles", "sketch").repartition("leader").sortWithinPartitions("leader")
+    gathered = short.select("leader", "doc_id", "n_shingles", "brief").repartition("leader").sortWithinPartitions("leader")
     near = gathered.mapInArrow(thin, "leader long, doc_id long, n_shingles long")
-    return near.unionByName(counted.where(F.col("n") > THINNED).drop("n"))
+    long = counted.where(F.col("n") > THINNED).join(classes.select("doc_id", "n_shingles"), "doc_id")
+    return near.unionByName(long.select("leader", "doc_id", "n_shingles"))
 
 
 def _cells(classes: DataFrame) -> DataFrame:
     """(leader, doc_id, cell, cells): whom each class has to be compared with."""
-    values = classes.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
+    values = classes.select("doc_id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
     ranked = (
         values.join(common, "value")
-        .groupBy("doc_id", "n_shingles")
+        .groupBy("doc_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("held", "value"))).alias("found"), F.sum("held").alias("typical"))
     )
-    size = F.least("n_shingles", F.lit(RETAINED))
-    shared = F.least(F.ceil(0.8 * F.col("n_shingles")), F.lit(SHARED))
+    shared = F.least(F.ceil(0.8 * F.col("size")), F.lit(SHARED))
     # Values that no other class holds are the rarest and come first.
     listed = F.size("found") - shared + 1
     listed = listed.cast("int")
-    entries = ranked.where(listed > 0).select("doc_id", "n_shingles", "typical", F.explode(F.slice("found", 1, listed)).alias("f"))
-    entries = stored(entries.select("doc_id", "n_shingles", "typical", F.col("f.value").alias("value")), "inverted-lists")
+    entries = ranked.where(listed > 0).select("doc_id", "typical", F.explode(F.slice("found", 1, listed)).alias("f"))
+    entries = stored(entries.select("doc_id", "typical", F.col("f.value").alias("value")), "inverted-lists")
     leaders = entries.groupBy("value").agg(F.max_by("doc_id", F.struct("typical", -F.col("doc_id"))).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = entries.join(leaders, "value").select("leader", "doc_id", "n_shingles").distinct()
+    members = entries.join(leaders, "value").select("leader", "doc_id").distinct()
     members = stored(_with_partners(members, classes), "list-members")
     cells = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / CELL).cast("int").alias("cells"))
     cell = F.pmod(F.xxhash64("doc_id"), F.col("cells")).cast("int")
@@ -262,7 +265,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sketches = stored(_sketches(docs, width), "sketches")
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     copies = usable.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    classes = usable.join(copies, "digest").where("doc_id = class_id").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "sketch")
+    classes = usable.join(copies, "digest").where("doc_id = class_id").dropDuplicates(["doc_id"]).drop("digest", "class_id")
 
     cells = stored(_cells(classes), "cells")
     first = cells.where("cells = 1 or doc_id <> leader").withColumn("asked", F.lit(True))
