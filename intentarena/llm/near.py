@@ -196,7 +196,8 @@ def _compare(docs: DataFrame, meetings: DataFrame, width: int, percent: int) ->
     ``meetings`` has leader, doc_id, cell, cells and asked: pairs without an asked document are left out.
     """
     places = meetings.groupBy("doc_id").agg(F.collect_list(F.struct("leader", "cell", "cells", "asked")).alias("places"))
-    texts = docs.select("doc_id", "text").join(places, "doc_id")
+    # The candidates grow with the corpus, so they are never gathered for a broadcast.
+    texts = docs.select("doc_id", "text").join(places.hint("merge"), "doc_id")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()

@@ -25,26 +25,33 @@ NOISE = re.compile(r"[\W_]+")
 LEAST_WORDS = 25
 
 
-def units(text: str) -> list[tuple[int, int, int, bytes]]:
+def units(text: str) -> list[tuple[int, int, int, int]]:
     """(start, end, words, digest) of each unit with words; together with blank ones they cover the text."""
     out = []
     for m in UNIT.finditer(text):
         words = NOISE.sub(" ", m.group().lower()).split()
         if words:
-            out.append((m.start(), m.end(), len(words), xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))))
+            digest = xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "surrogatepass"))
+            out.append((m.start(), m.end(), len(words), digest - (1 << 63)))
     return out
 
 
-def repeated_runs(parts: list[tuple[int, int, int, bytes]], repeats: set[int], least: int) -> list[tuple[int, int]]:
-    """(start, end) of consecutive repeated units that hold ``least`` words or more; ``repeats`` has their starts."""
-    runs, run = [], []
+def repeated_runs(parts: list[tuple[int, int, int, int]], elsewhere: set[int], least: int) -> list[tuple[int, int, int]]:
+    """(start, end, words) of consecutive repeated units that hold ``least`` words or more.
+
+    A unit is repeated if its digest is in ``elsewhere`` or came before in the same text.
+    """
+    runs, run, seen = [], [], set(elsewhere)
     for unit in [*parts, None]:
-        if unit and unit[0] in repeats:
+        if unit and unit[3] in seen:
             run.append(unit)
-        else:
-            if sum(u[2] for u in run) >= least:
-                runs.append((run[0][0], run[-1][1]))
-            run = []
+            continue
+        words = sum(u[2] for u in run)
+        if words >= least:
+            runs.append((run[0][0], run[-1][1], words))
+        run = []
+        if unit:
+            seen.add(unit[3])
     return runs
 
 
@@ -53,39 +60,34 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
     Returns doc_id, text (what stays), removed (start and end of each removed
     passage in the original text, in code points) and removed_words. Null and
-    empty texts come back as they are. Rows that repeat a doc_id with the same
-    text count as one document; rows without doc_id are left as they are.
+    empty texts come back as they are. Rows that repeat a doc_id count as one
+    document; rows without doc_id only lose what they repeat themselves.
     """
 
-    def unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
-                ids, starts, digests = [], [], []
                 rows = batch.slice(at, 512)
-                for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1)):
-                    parts = units(text.as_py() or "") if doc_id is not None else []
-                    ids += [doc_id] * len(parts)
-                    starts += [p[0] for p in parts]
-                    digests += [p[3] for p in parts]
-                halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(halves[:, 0]), pa.array(halves[:, 1])], names=["doc_id", "start", "d1", "d2"])
-
-    found = stored(docs.select("doc_id", "text").mapInArrow(unit_rows, "doc_id long, start int, d1 long, d2 long"), "units")
-    place = F.struct("doc_id", "start")
-    first = found.groupBy("d1", "d2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    repeats = found.join(first, ["d1", "d2"]).where(place > F.col("first")).groupBy("doc_id").agg(F.collect_set("start").alias("repeats"))
+                found = [{(u[3], u[2]) for u in units(t.as_py() or "")} for t in rows.column(1)]
+                ids = np.repeat(np.asarray(rows.column(0)), [len(f) for f in found])
+                digests, words = ([u[c] for f in found for u in f] for c in range(2))
+                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(digests, pa.int64()), pa.array(words, pa.int32())], names=["doc_id", "digest", "words"])
+
+    # The number of words tells most texts apart whose digests are equal by chance.
+    found = stored(docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(digests_of, "doc_id long, digest long, words int"), "units")
+    first = found.groupBy("digest", "words").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    repeats = found.join(first, ["digest", "words"]).where("doc_id > first").groupBy("doc_id").agg(F.collect_set("digest").alias("repeats"))
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed, counts = [], [], []
-            for text, starts in zip(batch.column(1), batch.column(2)):
-                text, starts = text.as_py(), starts.as_py()
-                parts = units(text) if text and starts else []
-                runs = repeated_runs(parts, set(starts or ()), least_words)
-                kept = [text[a:b] for a, b in zip([0, *(r[1] for r in runs)], [*(r[0] for r in runs), len(text)])] if runs else [text]
-                texts.append("".join(kept) if runs else text)
-                removed.append([{"start": a, "end": b} for a, b in runs])
-                counts.append(sum(p[2] for p in parts for a, b in runs if a <= p[0] < b))
+            for text, elsewhere in zip(batch.column(1), batch.column(2)):
+                text = text.as_py()
+                runs = repeated_runs(units(text), set(elsewhere.as_py() or ()), least_words) if text else []
+                kept = zip([0, *(r[1] for r in runs)], [*(r[0] for r in runs), len(text or "")])
+                texts.append("".join(text[a:b] for a, b in kept) if runs else text)
+                removed.append([{"start": a, "end": b} for a, b, _ in runs])
+                counts.append(sum(r[2] for r in runs))
             spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), spans, pa.array(counts, pa.int64())], names=["doc_id", "text", "removed", "removed_words"])
 
