@@ -8,7 +8,7 @@ shared checkpoint folder unless an output folder is given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentarena.operators import comparison as C
@@ -26,17 +26,19 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
-def _digest(spark: SparkSession, root: str) -> DataFrame:
-    """The per-call digest of the classification log, parsed once per input version."""
-    t = _t(spark, root)
-    return cache.cached(spark, "verify_calls_digest", f"{root.rstrip('/')}/verify_calls.parquet", lambda: responses.call_digest(t.verify_calls))
+def _digest(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
+    """The per-call digest of the classification log; ``where`` selects log rows before anything is parsed."""
+    calls = _t(spark, root).verify_calls
+    if where is not None:
+        return responses.call_digest(calls.filter(where))
+    return cache.cached(spark, "verify_calls_digest", f"{root.rstrip('/')}/verify_calls.parquet", lambda: responses.call_digest(calls))
 
 
 # ---- response log --------------------------------------------------------
 
 
 def call_status(spark: SparkSession, root: str) -> DataFrame:
-    return _digest(spark, root).select("call_id", "run_tag", "model", "status")
+    return responses.status_table(_t(spark, root).verify_calls)
 
 
 def response_event_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -56,11 +58,11 @@ def running_token_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def final_answers(spark: SparkSession, root: str) -> DataFrame:
-    return _digest(spark, root).filter(F.col("status") == "finished").select("call_id", "answer")
+    return responses.final_answers(_t(spark, root).verify_calls)
 
 
 def answer_intents(spark: SparkSession, root: str) -> DataFrame:
-    return _digest(spark, root).filter(F.col("status") == "finished").select("call_id", "answer", "predict_intent", "parse_status")
+    return responses.answer_intents(_t(spark, root).verify_calls)
 
 
 def predictions_from_call_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -317,11 +319,16 @@ def retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def canary_health(spark: SparkSession, root: str) -> DataFrame:
-    return C.canary_health(_digest(spark, root))
+    return C.canary_health(_digest(spark, root, F.col("sample_id") == 1))
 
 
 def prediction_drift_between_runs(spark: SparkSession, root: str, run_a: str = "0.9", run_b: str = "0.5") -> DataFrame:
-    return C.prediction_drift(_digest(spark, root), run_a, run_b)
+    return C.prediction_drift(_digest(spark, root, F.col("run_tag").isin(run_a, run_b)), run_a, run_b)
+
+
+def per_label_drift_between_runs(spark: SparkSession, root: str, run_a: str = "0.9", run_b: str = "0.5") -> DataFrame:
+    """Change in recall per model and label between two run tags, with Fisher's exact test."""
+    return C.label_drift(_digest(spark, root, F.col("run_tag").isin(run_a, run_b)), run_a, run_b)
 
 
 def text_length_accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +350,7 @@ def temperature_sweep_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def label_routing_policy(spark: SparkSession, root: str, run_tag: str = "0.9", target: float = 0.85) -> DataFrame:
     t = _t(spark, root)
-    return C.label_routing_policy(_digest(spark, root), t.model_roster, t.intent_catalog, run_tag, target)
+    return C.label_routing_policy(_digest(spark, root, F.col("run_tag") == run_tag), t.model_roster, t.intent_catalog, run_tag, target)
 
 
 def approx_predicted_label_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
@@ -365,7 +372,7 @@ def stratified_error_audit_sample(spark: SparkSession, root: str, seed: int = 7)
 def resume_unfinished_calls(spark: SparkSession, root: str, run_tag: str = "0.9") -> DataFrame:
     """Planned requests of ``run_tag`` still lacking a finished call (what a resumed run sends)."""
     t = _t(spark, root)
-    return runs.missing_requests(_plan(t), t.verify_calls, run_tag, digest=_digest(spark, root))
+    return runs.missing_requests(_plan(t), t.verify_calls, run_tag)
 
 
 # ---- stored outputs and merges ------------------------------------------------------------
@@ -394,7 +401,8 @@ def predictions_partition_overwrite(spark: SparkSession, root: str, out: str | N
     t = _t(spark, root)
     path = out or runs.fresh_dir(spark, "predictions_partition_overwrite")
     new_rows = _digest(spark, root).filter(F.col("status").isin(*responses.CONNECTED))
-    return runs.overwrite_prediction_partitions(stored.stored_predictions_load(t.result_rows), new_rows, path)
+    runs.seed_predictions(stored.stored_predictions_load(t.result_rows), path)
+    return runs.overwrite_prediction_partitions(new_rows, path)
 
 
 def dataset_from_generation_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ connectivity canary) cannot produce an oversized group downstream.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -204,6 +206,53 @@ def canary_health(digest: DataFrame, canary_id: int = 1) -> DataFrame:
     return agg.withColumn("health", F.col("answered_none") / F.col("calls"))
 
 
+def fisher_two_sided(right_a: int, n_a: int, right_b: int, n_b: int) -> float:
+    """Fisher's exact test: the probability of all tables with the same margins that are at most as likely.
+
+    Likelihoods are taken relative to the most likely table. Tables further
+    than 40 standard deviations from it can't change a double and are left out.
+    """
+    right, n = right_a + right_b, n_a + n_b
+    low, high = max(0, right - n_b), min(right, n_a)
+    if low == high:
+        return 1.0
+    mode = min(high, max(low, (right + 1) * (n_a + 1) // (n + 2)))
+    reach = int(40 * (right / n * (n - right) / n * n_a / n * n_b) ** 0.5) + 50
+    x = np.arange(max(low, mode - reach), min(high, mode + reach) + 1, dtype=float)
+    steps = np.log(right - x[:-1]) + np.log(n_a - x[:-1]) - np.log(x[1:]) - np.log(n_b - right + x[1:])
+    logs = np.concatenate([[0.0], np.cumsum(steps)])
+    logs -= logs.max()
+    at = right_a - int(x[0])
+    if not 0 <= at < len(x):
+        return 0.0
+    likely = np.exp(logs)
+    return float(min(1.0, likely[logs <= logs[at] + 1e-7].sum() / likely.sum()))
+
+
+def label_drift(digest: DataFrame, run_a: str = "0.9", run_b: str = "0.5") -> DataFrame:
+    """Recall per model and logged label under two run tags, its change, and whether chance could explain it.
+
+    Counting is a partial aggregation; only one row per model and label reaches the test.
+    """
+
+    @F.pandas_udf("double")
+    def p_value(right_a: pd.Series, n_a: pd.Series, right_b: pd.Series, n_b: pd.Series) -> pd.Series:
+        return pd.Series([fisher_two_sided(*map(int, row)) for row in zip(right_a, n_a, right_b, n_b)], dtype=float)
+
+    rows = digest.filter(F.col("status").isin(*CONNECTED) & F.col("groundtruth_intent").isNotNull())
+    right = F.coalesce(normalize_label(F.col("predict_intent")) == F.col("groundtruth_intent"), F.lit(False))
+    a, b = F.col("run_tag") == run_a, F.col("run_tag") == run_b
+    counts = rows.withColumn("right", right).groupBy("model", F.col("groundtruth_intent").alias("label")).agg(
+        F.count_if(a).alias("n_a"), F.count_if(a & F.col("right")).alias("correct_a"),
+        F.count_if(b).alias("n_b"), F.count_if(b & F.col("right")).alias("correct_b"),
+    )
+    scored = counts.filter("n_a > 0 and n_b > 0").withColumn("recall_a", F.col("correct_a") / F.col("n_a")).withColumn("recall_b", F.col("correct_b") / F.col("n_b"))
+    return scored.select(
+        "model", "label", "n_a", "correct_a", "recall_a", "n_b", "correct_b", "recall_b",
+        (F.col("recall_b") - F.col("recall_a")).alias("delta"), p_value("correct_a", "n_a", "correct_b", "n_b").alias("p_value"),
+    )
+
+
 def prediction_drift(digest: DataFrame, run_a: str = "0.9", run_b: str = "0.5") -> DataFrame:
     """Total variation distance between a model's predicted-label shares under two run tags."""
     rows = prediction_rows(digest).filter(F.col("run_tag").isin(run_a, run_b))

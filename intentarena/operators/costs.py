@@ -89,7 +89,7 @@ def cost_summary(digest: DataFrame, by: tuple[str, ...] = ("run_tag", "model"))
         F.count_if(F.col("status") == "finished").alias("finished"),
         F.sum("prompt_cost_usd").alias("pc"),
         F.sum("completion_cost_usd").alias("cc"),
-        F.sum(F.col("latency_sec").cast(LATENCY_DECIMAL)).alias("lat"),
+        F.sum(F.col("latency_sec").try_cast(LATENCY_DECIMAL)).alias("lat"),
         F.sum("prompt_tokens").alias("pt"),
         F.sum("completion_tokens").alias("ct"),
     )

@@ -174,12 +174,30 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Token counts of a single event; longer numbers can't be counts and would
+# overflow sums over a log.
+WHOLE_NUMBER = "decimal(12,0)"
+
+
 def _usage_number(v: Column, field: str, target: str) -> Column:
-    """A usage field that may be a JSON number or a numeric string; anything else is 0."""
+    """A usage field that may be a JSON number or a string holding a finite one; anything else is 0.
+
+    Token counts (``bigint``) drop a fraction and have at most 12 digits.
+    """
     text = F.try_variant_get(v, f"$.data.outputs.usage.{field}", "string")
+    text = F.when(text.rlike(NUMBER), F.trim(text))
+    if target == "bigint":
+        return F.coalesce(F.floor(text.try_cast("decimal(38,10)")).try_cast(WHOLE_NUMBER).cast("bigint"), F.lit(0).cast("bigint"))
     return F.coalesce(text.try_cast(target), F.lit(0).cast(target))
 
 
+def _charge(tokens: Column, unit: Column, price: Column, exact: str) -> Column:
+    """Tokens x price unit x unit price; exact for counts that fit ``exact``, to at least six decimals beyond."""
+    wide = F.try_multiply(F.try_multiply(tokens.cast("decimal(20,0)"), unit), price).try_cast(COST_DECIMAL)
+    return F.coalesce((tokens.try_cast(exact) * unit * price).try_cast(COST_DECIMAL), wide, F.lit(0).cast(COST_DECIMAL))
+
+
 def usage_events(evts: Column, finish_pos: Column) -> Column:
     """Model-node usage events before the first finish event, with their costs.
 
@@ -212,8 +230,8 @@ def usage_events(evts: Column, finish_pos: Column) -> Column:
             cpu.alias("completion_price_unit"),
             cup.alias("completion_unit_price"),
             _usage_number(v, "latency", "double").alias("latency"),
-            (pt.cast(TOKEN_DECIMAL) * ppu * pup).cast(COST_DECIMAL).alias("prompt_cost"),
-            (ct.cast(TOKEN_DECIMAL) * cpu * cup).cast(COST_DECIMAL).alias("completion_cost"),
+            _charge(pt, ppu, pup, TOKEN_DECIMAL).alias("prompt_cost"),
+            _charge(ct, cpu, cup, TOKEN_DECIMAL).alias("completion_cost"),
         )
 
     return F.transform(model_events, one)
@@ -221,7 +239,7 @@ def usage_events(evts: Column, finish_pos: Column) -> Column:
 
 def _dec_sum(arr: Column, field: str) -> Column:
     zero = F.lit(0).cast(COST_DECIMAL)
-    return F.aggregate(arr, zero, lambda acc, x: (acc + x[field]).cast(COST_DECIMAL))
+    return F.aggregate(arr, zero, lambda acc, x: (acc + x[field]).try_cast(COST_DECIMAL))
 
 
 def _long_sum(arr: Column, field: str) -> Column:
@@ -242,8 +260,8 @@ def running_charges(usage: Column) -> Column:
             e["pos"].alias("pos"),
             rp.alias("running_prompt_tokens"),
             rc.alias("running_completion_tokens"),
-            (rp.cast(RUNNING_TOKEN_DECIMAL) * e["prompt_price_unit"] * e["prompt_unit_price"]).cast(COST_DECIMAL).alias("prompt_charge_usd"),
-            (rc.cast(RUNNING_TOKEN_DECIMAL) * e["completion_price_unit"] * e["completion_unit_price"]).cast(COST_DECIMAL).alias("completion_charge_usd"),
+            _charge(rp, e["prompt_price_unit"], e["prompt_unit_price"], RUNNING_TOKEN_DECIMAL).alias("prompt_charge_usd"),
+            _charge(rc, e["completion_price_unit"], e["completion_unit_price"], RUNNING_TOKEN_DECIMAL).alias("completion_charge_usd"),
         )
 
     return F.transform(usage, one)
@@ -331,14 +349,16 @@ def call_digest(calls: DataFrame, keep: tuple[str, ...] = DIGEST_KEEP) -> DataFr
 
 def event_lines(calls: DataFrame) -> DataFrame:
     """One row per event line of each distinct call: call_id, pos, event, node_type, payload."""
-    rows = spread(calls).select("call_id", F.explode_outer(events(F.col("body"))).alias("e")).filter(F.col("e").isNotNull())
+    lines = F.transform(events(F.col("body")), lambda e: F.struct(*[e[c].alias(c) for c in ("pos", "event", "node_type", "payload")]))
+    once = spread(calls).select("call_id", lines.alias("lines")).dropDuplicates(["call_id"])
+    rows = once.select("call_id", F.explode("lines").alias("e"))
     return rows.select(
         "call_id",
         F.col("e.pos").cast("int").alias("pos"),
         F.col("e.event").alias("event"),
         F.col("e.node_type").alias("node_type"),
         F.col("e.payload").alias("payload"),
-    ).dropDuplicates(["call_id", "pos"])
+    )
 
 
 def events_until_finish(calls: DataFrame) -> DataFrame:
@@ -347,22 +367,21 @@ def events_until_finish(calls: DataFrame) -> DataFrame:
     evts = F.col("_evts")
     finish_pos = F.get(F.filter(evts, lambda e: e["event"] == F.lit(FINISH_EVENT)), 0)["pos"]
     kept = F.slice(evts, 1, F.coalesce(finish_pos + 1, F.size(evts)))
-    rows = staged.select(
-        "call_id", F.explode_outer(F.transform(kept, lambda e: F.struct(e["pos"].alias("pos"), e["event"].alias("event")))).alias("e")
-    ).filter(F.col("e").isNotNull())
-    return rows.select("call_id", F.col("e.pos").cast("int").alias("pos"), F.col("e.event").alias("event")).dropDuplicates(["call_id", "pos"])
+    lines = F.transform(kept, lambda e: F.struct(e["pos"].alias("pos"), e["event"].alias("event")))
+    rows = staged.select("call_id", lines.alias("lines")).dropDuplicates(["call_id"]).select("call_id", F.explode("lines").alias("e"))
+    return rows.select("call_id", F.col("e.pos").cast("int").alias("pos"), F.col("e.event").alias("event"))
 
 
 def _usage_array(calls: DataFrame) -> DataFrame:
     staged = spread(calls).select("call_id", events(F.col("body"), with_payload=False).alias("_evts"))
     evts = F.col("_evts")
     finish_pos = F.get(F.filter(evts, lambda e: e["event"] == F.lit(FINISH_EVENT)), 0)["pos"]
-    return staged.select("call_id", usage_events(evts, finish_pos).alias("usage"))
+    return staged.select("call_id", usage_events(evts, finish_pos).alias("usage")).dropDuplicates(["call_id"])
 
 
 def llm_usage_events(calls: DataFrame) -> DataFrame:
     """Token counts, prices and latency of each model-node event before the finish."""
-    rows = _usage_array(calls).select("call_id", F.inline_outer("usage")).filter(F.col("pos").isNotNull())
+    rows = _usage_array(calls).select("call_id", F.inline("usage"))
     return rows.select(
         "call_id",
         F.col("pos").cast("int").alias("pos"),
@@ -373,14 +392,12 @@ def llm_usage_events(calls: DataFrame) -> DataFrame:
         "completion_price_unit",
         "completion_unit_price",
         "latency",
-    ).dropDuplicates(["call_id", "pos"])
+    )
 
 
 def running_token_totals(calls: DataFrame) -> DataFrame:
     """Running token totals within each call in event order, with the charge on them."""
-    rows = _usage_array(calls).select("call_id", F.explode_outer(running_charges(F.col("usage"))).alias("r")).filter(
-        F.col("r").isNotNull()
-    )
+    rows = _usage_array(calls).select("call_id", F.explode(running_charges(F.col("usage"))).alias("r"))
     return rows.select(
         "call_id",
         F.col("r.pos").cast("int").alias("pos"),
@@ -388,7 +405,7 @@ def running_token_totals(calls: DataFrame) -> DataFrame:
         F.col("r.running_completion_tokens").alias("running_completion_tokens"),
         F.col("r.prompt_charge_usd").alias("prompt_charge_usd"),
         F.col("r.completion_charge_usd").alias("completion_charge_usd"),
-    ).dropDuplicates(["call_id", "pos"])
+    )
 
 
 def answer_digest(calls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -4,8 +4,9 @@ Most reports start from the same per-call digest of the call log. The
 digest is written once under the shared checkpoint folder, in a folder named
 by the library version and a fingerprint of the input files (paths, sizes,
 modification times), and every later report reads it. Changing the input or
-the library changes the key, so a stale digest is never read. Set ``intentarena.cache.enabled=false`` to
-always recompute.
+the library changes the key, so a stale digest is never read. This is off
+unless the session sets ``intentarena.cache.enabled=true``; copies last as long
+as the application's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def cached(spark: SparkSession, name: str, source: str, build: Callable[[], Data
     Each build writes its own sub-folder, so jobs that miss the cache at the
     same time never overwrite each other; readers take any committed copy.
     """
-    if spark.conf.get(CACHE_KEY, "true").lower() == "false":
+    if spark.conf.get(CACHE_KEY, "false").lower() != "true":
         return build()
     folder = work_dir(spark, f"cache/{name}/{__version__}/{fingerprint(spark, source)}")
     copies = _complete_copies(spark, folder)

@@ -215,23 +215,28 @@ MERGED_SCHEMA = T.StructType(
 )
 
 
-def overwrite_prediction_partitions(stored_rows: DataFrame, new_rows: DataFrame, path: str) -> DataFrame:
-    """Merge a new run into a predictions table: each (run tag, model) in it replaces its rows.
-
-    The stored rows are written first (as the table an earlier run left), then
-    the new run is written with dynamic partition overwrite, so pairs absent
-    from the new run keep their stored rows. Returns what a reader then sees.
-    """
-    spark = new_rows.sparkSession
+def seed_predictions(stored_rows: DataFrame, path: str) -> None:
+    """Start a predictions table from rows loaded out of earlier result files; an existing table stays as it is."""
+    if _exists(stored_rows.sparkSession, path):
+        return
     old = stored_rows.select(
         F.lit("stored").alias("origin"), F.col("row_id").alias("src_id"), "text", "predict_intent", "groundtruth_intent",
         "run_tag", F.col("path_model").alias("model"),
     )
+    store.write_partitioned(old, path, ["run_tag", "model"])
+
+
+def overwrite_prediction_partitions(new_rows: DataFrame, path: str) -> DataFrame:
+    """Merge a new run into a predictions table: each (run tag, model) in it replaces that pair's rows.
+
+    Only the new rows are written, with dynamic partition overwrite, so all
+    other pairs keep theirs. Returns what a reader then sees.
+    """
+    spark = new_rows.sparkSession
     new = new_rows.select(
         F.lit("new").alias("origin"), F.col("call_id").alias("src_id"), "text", "predict_intent", "groundtruth_intent",
         "run_tag", "model",
     )
-    store.write_partitioned(old, path, ["run_tag", "model"])
     store.write_partitioned(new, path, ["run_tag", "model"])
     back = store.read_stored(spark, path, MERGED_SCHEMA)
     return back.select("origin", "src_id", "run_tag", "model", "text", "predict_intent", "groundtruth_intent")
@@ -240,73 +245,74 @@ def overwrite_prediction_partitions(stored_rows: DataFrame, new_rows: DataFrame,
 # ---- call log upsert ---------------------------------------------------------------------------
 
 
-UPSERT_BUCKETS = 64
-
-
-def upsert_calls(batch: DataFrame, table: str, key: str = "call_id", buckets: int = UPSERT_BUCKETS) -> None:
+def upsert_calls(batch: DataFrame, table: str, key: str = "call_id") -> None:
     """Merge a batch of call records into a stored table keyed by ``key``.
 
-    The table is partitioned by a hash bucket of the key. Only buckets the
-    batch touches are read and rewritten: their stored rows whose key is in the
-    batch are replaced by the batch's record (one per key). Merging the same
-    batch again rewrites identical content. The merged buckets are written
+    The table is partitioned by send date, which all copies of a record
+    share. Only the batch's dates are read and rewritten: stored rows whose
+    key is in the batch give way to the batch's record (one per key). Merging
+    the same batch again rewrites identical content. Merged dates are written
     to a staging table first, so the table is never read while overwritten.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key]).withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    day = F.coalesce(F.to_date("sent_at"), F.lit("1970-01-01").cast("date"))
+    merged = fresh = batch.dropDuplicates([key]).withColumn("_day", day)
     if _exists(spark, table):
-        touched = fresh.select("_bucket").distinct()  # at most `buckets` rows
-        current = spark.read.schema(fresh.schema).parquet(table).join(F.broadcast(touched), "_bucket", "left_semi")
-        kept = current.join(fresh.select(key), key, "left_anti")
-        merged = kept.unionByName(fresh)
-    else:
-        merged = fresh
+        days = [r["_day"] for r in fresh.select("_day").distinct().collect()]  # one row for each calendar day
+        current = spark.read.schema(fresh.schema).parquet(table).filter(F.col("_day").isin(days))
+        merged = current.join(fresh.select(key), key, "left_anti").unionByName(fresh)
     staging = f"{table.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    staged = materialize(merged, staging)
-    store.write_partitioned(staged, table, ["_bucket"])
+    store.write_partitioned(materialize(merged, staging), table, ["_day"])
+    _hadoop_path(spark, staging, lambda fs, p: fs.delete(p, True))
 
 
 def read_calls(spark: SparkSession, table: str) -> DataFrame:
-    schema = T.StructType(list(VERIFY_CALLS.fields) + [T.StructField("_bucket", T.IntegerType())])
-    return spark.read.schema(schema).parquet(table).drop("_bucket")
+    schema = T.StructType(list(VERIFY_CALLS.fields) + [T.StructField("_day", T.DateType())])
+    return spark.read.schema(schema).parquet(table).drop("_day")
+
+
+def _hadoop_path(spark: SparkSession, path: str, use):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return use(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    return _hadoop_path(spark, path, lambda fs, p: fs.exists(p))
 
 
 # ---- sending requests --------------------------------------------------------------------------------
 
 
-def store_responses(requests: DataFrame, backend: Backend, path: str, partitions: int | None = None, mode: str = "append") -> DataFrame:
+CALLS_PER_TASK = 1000  # what a lost task has to send again, at most
+GENERATE_TIMEOUT, CLASSIFY_TIMEOUT = 90, 60
+
+
+def store_responses(
+    requests: DataFrame, backend: Backend, path: str, partitions: int | None = None, mode: str = "append", timeout: float | None = CLASSIFY_TIMEOUT
+) -> DataFrame:
     """Call the backend once per request and write the responses; returns the stored responses.
 
     Everything downstream reads the stored table, so the service is called
     exactly once per request per run (task retries aside).
     """
-    answered = run_inference(requests, backend, partitions)
+    tasks = partitions or max(requests.sparkSession.sparkContext.defaultParallelism, -(-requests.count() // CALLS_PER_TASK))
+    answered = run_inference(requests, backend, tasks, timeout=timeout)
     answered.write.mode(mode).parquet(path)
     return requests.sparkSession.read.schema(answered.schema).parquet(path)
 
 
-def verification_requests(clean: DataFrame, roster: DataFrame, rules: DataFrame, run_tag: str, max_text: int = planning.MAX_TEXT) -> DataFrame:
-    """Planned classification requests with routing, validation, payload and a stable call id.
+def verification_requests(clean: DataFrame, roster: DataFrame, rules: DataFrame, run_tag: str) -> DataFrame:
+    """Planned classification requests with routing, payload, a stable call id and the serving model's parameters.
 
-    Requests that no rule routes, or that break the declared input limits,
-    are marked ``rejected`` and never sent (texts are never truncated).
+    ``violations`` names declared input limits that a request breaks. It is
+    information only: every request is sent, with its whole text.
     """
     plan = planning.classification_plan(clean, roster)
     rule_rows = planning.collect_small(rules)
     routed = plan.withColumn("payload", planning.payload_column()).withColumn("route", planning.route(F.col("model"), rule_rows))
-    # The text limit is a parameter here (default: the workflow's 200 code
-    # points); the other declared limits always apply.
-    other = F.filter(
-        planning.request_violations(F.col("stage"), F.col("model"), F.col("text")), lambda v: v != F.lit("text_too_long")
-    )
-    too_long = F.length("text") > F.lit(max_text)
+    routed = routed.withColumn("routed_model", F.col("route.routed_model"))
+    settings = roster.groupBy(F.col("model").alias("routed_model")).agg(F.any_value("params").alias("params"))
+    routed = routed.join(small(settings), "routed_model", "left")
     rid = F.sha2(F.concat_ws("|", F.lit("verify"), F.lit(run_tag), F.col("sample_id"), F.col("model")), 256)
     return routed.select(
         rid.alias("request_id"),
@@ -318,8 +324,9 @@ def verification_requests(clean: DataFrame, roster: DataFrame, rules: DataFrame,
         "text",
         "groundtruth_intent",
         "payload",
-        F.col("route.routed_model").alias("routed_model"),
-        (F.col("route.routed_model").isNull() | (F.size(other) > 0) | too_long).alias("rejected"),
+        "routed_model",
+        "params",
+        planning.request_violations(F.col("stage"), F.col("model"), F.col("text")).alias("violations"),
     )
 
 
@@ -332,22 +339,16 @@ def _as_call_log(answered: DataFrame) -> DataFrame:
     )
 
 
-def verify_models(samples: DataFrame, roster: DataFrame, rules: DataFrame, backend: Backend, out: str, run_tag: str = "0.9", max_text: int = planning.MAX_TEXT, partitions: int | None = None) -> dict[str, DataFrame]:
+def verify_models(samples: DataFrame, roster: DataFrame, rules: DataFrame, backend: Backend, out: str, run_tag: str = "0.9", partitions: int | None = None) -> dict[str, DataFrame]:
     """End to end: every clean sentence to every configured model, then stored results.
 
     Writes ``out/calls`` (the raw call log), ``out/predictions``,
-    ``out/call_costs`` and ``out/cost_summary``. Rejected requests are logged
-    as calls that never connected, so they stay in the cost denominators.
+    ``out/call_costs`` and ``out/cost_summary``.
     """
     clean = dataset.clean_dataset(samples)
-    reqs = materialize(verification_requests(clean, roster, rules, run_tag, max_text), f"{out}/_requests")
-    sent = store_responses(reqs.filter(~F.col("rejected")), backend, f"{out}/_responses", partitions, mode="overwrite")
-    rejected = reqs.filter(F.col("rejected")).select(
-        *[c for c in reqs.columns if c != "rejected"],
-        F.lit(None).cast("int").alias("http_status"), F.lit("rejected: outside input limits or unrouted").alias("error"),
-        F.lit(None).cast("string").alias("body"),
-    ).drop("routed_model")
-    log = _as_call_log(sent.drop("rejected", "routed_model")).unionByName(_as_call_log(rejected))
+    reqs = materialize(verification_requests(clean, roster, rules, run_tag), f"{out}/_requests")
+    sent = store_responses(reqs, backend, f"{out}/_responses", partitions, mode="overwrite")
+    log = _as_call_log(sent)
     calls = materialize(log, f"{out}/calls")
     return record_predictions(calls, out)
 
@@ -359,15 +360,15 @@ def generation_requests(catalog: DataFrame, roster: DataFrame, count: int, batch
     body = F.struct(
         F.col("prompt").alias("query"),
         F.struct(
-            F.col("request_id").alias("conversation_id"),
+            F.col("request_id").alias("conversation_uid"),
             F.col("stage"),
             F.col("generate_count").cast("string").alias("generate_count"),
             F.col("intent_type"),
-            F.array().cast("array<string>").alias("files"),
         ).alias("inputs"),
         F.lit("streaming").alias("response_mode"),
-        F.lit("dataset_writer").alias("user"),
-        F.lit(False).alias("auto_generate_name"),
+        F.lit("trigger_bot").alias("user"),
+        F.array().cast("array<string>").alias("files"),
+        F.lit(True).alias("auto_generate_name"),
     )
     return plan.select(
         "request_id", "batch", "code", "intent_type", "generate_count", "stage", "prompt",
@@ -382,7 +383,7 @@ def generate_dataset(catalog: DataFrame, roster: DataFrame, backend: Backend, da
     summary row with ``success`` false.
     """
     reqs = generation_requests(catalog, roster, count, batches)
-    sent = store_responses(reqs, backend, f"{out}/_responses", partitions, mode="overwrite")
+    sent = store_responses(reqs, backend, f"{out}/_responses", partitions, mode="overwrite", timeout=GENERATE_TIMEOUT)
     log = sent.select(
         F.abs(F.xxhash64("request_id")).alias("call_id"), F.lit("generated").alias("run_tag"),
         F.col("request_id").alias("conversation_uid"), "stage", F.col("generate_count").cast("string").alias("generate_count"),
@@ -403,7 +404,8 @@ def append_generated(gen_calls: DataFrame, catalog: DataFrame, dataset_store: st
     digest = materialize(generation.generation_digest(gen_calls), f"{out}/_gen_digest")
     rows = generation.dataset_rows(digest, catalog)
     batch = materialize(rows, f"{out}/_batch")
-    store.append_partitioned(batch, dataset_store, ["code"], fmt)
+    # Dataset files have the label and the sentence as their first two columns.
+    store.append_partitioned(batch.select("intent_type", "text", "code") if fmt == "csv" else batch, dataset_store, ["code"], fmt)
     store.write_table(generation.generation_run_summary(digest), f"{out}/summary")
     return batch
 
@@ -415,18 +417,21 @@ def resume(plan: DataFrame, call_log: str, run_tag: str, backend: Backend, parti
     another stop lists and sends only what is still missing.
     """
     spark = plan.sparkSession
-    missing = missing_requests(plan, read_calls_or_empty(spark, call_log), run_tag, keep_plan_columns=True)
+    logged = read_calls_or_empty(spark, call_log)
+    missing = missing_requests(plan, logged, run_tag, keep_plan_columns=True)
+    tried = logged.filter(F.col("run_tag") == run_tag).groupBy("sample_id", "model").agg(F.max("attempt").alias("tried"))
+    missing = missing.join(tried, ["sample_id", "model"], "left")
     todo = materialize(
         missing.select(
             F.sha2(F.concat_ws("|", F.lit("verify"), F.lit(run_tag), "sample_id", "model", F.expr("uuid()")), 256).alias("request_id"),
-            "sample_id", "model", "text", "groundtruth_intent", "stage",
+            "sample_id", "model", "text", "groundtruth_intent", "stage", (F.coalesce("tried", F.lit(0)) + 1).cast("int").alias("attempt"),
         ),
         f"{call_log.rstrip('/')}_pending/{uuid.uuid4().hex}",
     )
     reqs = todo.withColumn("payload", planning.payload_column())
-    answered = run_inference(reqs, backend, partitions).select(
+    answered = run_inference(reqs, backend, partitions, timeout=CLASSIFY_TIMEOUT).select(
         F.abs(F.xxhash64("request_id")).alias("call_id"), F.lit(run_tag).alias("run_tag"), "sample_id", "model", "stage",
-        "text", "groundtruth_intent", F.lit(1).alias("attempt"), F.current_timestamp().alias("sent_at"),
+        "text", "groundtruth_intent", "attempt", F.current_timestamp().alias("sent_at"),
         F.current_timestamp().alias("logged_at"), F.col("http_status").cast("int"), "error", "body",
     )
     answered.write.mode("append").parquet(call_log)
@@ -439,15 +444,15 @@ def read_calls_or_empty(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], VERIFY_CALLS)
 
 
-def missing_requests(plan: DataFrame, calls: DataFrame, run_tag: str, keep_plan_columns: bool = False, digest: DataFrame | None = None) -> DataFrame:
+def missing_requests(plan: DataFrame, calls: DataFrame, run_tag: str, keep_plan_columns: bool = False) -> DataFrame:
     """Planned (sample_id, model) pairs without a finished call under ``run_tag`` for that exact model name.
 
     The finished pairs are made distinct before the anti join, so a sample
     with many calls (a hot canary) adds one row to the join, not thousands.
     """
-    digest = digest if digest is not None else responses.call_digest(calls, ("run_tag", "model", "sample_id"))
     done = (
-        digest.filter((F.col("status") == "finished") & (F.col("run_tag") == run_tag))
+        responses.answer_digest(calls.filter(F.col("run_tag") == run_tag), ("model", "sample_id"))
+        .filter(F.col("status") == "finished")
         .select("sample_id", "model")
         .distinct()
     )

@@ -27,21 +27,18 @@ CSV_WRITE = {
 CSV_READ = {"header": "true", "multiLine": "true", "escape": '"', "encoding": "UTF-8"}
 
 
-# Files per table partition, and a cap on rows per file, for partitioned writes.
-FILES_PER_PARTITION = 8
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def cluster_for_write(df: DataFrame, by: list[str], files: int = FILES_PER_PARTITION) -> DataFrame:
-    """Group rows by the partition columns plus a hash salt before a partitioned write.
+def cluster_for_write(df: DataFrame, by: list[str]) -> DataFrame:
+    """Gather rows by the partition columns before a partitioned write, in tasks of similar size.
 
-    Without it every task writes one file per partition value it holds
-    (tasks x partitions small files); grouping by the partition columns alone
-    would send a hot partition (one model may hold a third of all rows) to a
-    single task. The salt spreads each partition over ``files`` tasks.
+    Without it every task writes one file for each partition value it holds.
+    A rebalancing exchange lets Spark split a partition that holds much of the
+    table over as many tasks as its size needs.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files))
-    return df.repartition(*[F.col(c) for c in by], salt)
+    columns = ", ".join(f"`{c}`" for c in by)
+    return df.sparkSession.sql(f"SELECT /*+ REBALANCE({columns}) */ * FROM {{rows}}", rows=df)
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:

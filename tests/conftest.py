@@ -17,6 +17,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.checkpoint.dir", ckpt)
+        .config("intentarena.cache.enabled", "true")
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")

@@ -14,8 +14,15 @@ def test_digest_reads_only_needed_columns(spark, data_root):
     calls = read_table(spark, f"{data_root}/sf0.01", "verify_calls")
     plan = _plan(responses.status_table(calls))
     assert "ReadSchema: struct<call_id:bigint,run_tag:string,model:string,http_status:int,body:string>" in plan
-    stored = _plan(jobs.call_status(spark, f"{data_root}/sf0.01"))
-    assert "ReadSchema: struct<call_id:bigint,run_tag:string,model:string,status:string>" in stored
+    stored = _plan(jobs.failure_rate_by_hour(spark, f"{data_root}/sf0.01"))
+    assert "ReadSchema: struct<model:string,sent_at:timestamp,status:string>" in stored
+
+
+def test_log_rows_are_selected_before_parsing(spark, data_root):
+    plan = _plan(jobs.canary_health(spark, f"{data_root}/sf0.01"))
+    assert "EqualTo(sample_id,1)" in plan
+    plan = _plan(jobs.label_routing_policy(spark, f"{data_root}/sf0.01"))
+    assert "EqualTo(run_tag,0.9)" in plan
 
 
 def test_lookup_tables_are_broadcast(spark, data_root):
