@@ -33,10 +33,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with personal data replaced by its kind; ``n_chars`` follows the new text."""
-    found = pii.find_pii(docs)
-    kinds = [F.transform(k, lambda s, k=k: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(k).alias("kind"))) for k in (*pii.KINDS, "id")]
+    # The text's hash keeps rows apart that have no id or share one.
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    found = pii.find_pii(docs.select(key.alias("doc_id"), "text"))
+    named = lambda kind: F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind")))
+    kinds = [named(kind) for kind in (*pii.KINDS, "id")]
     spans = found.select("doc_id", F.array_sort(F.concat(*kinds)).alias("_spans")).where(F.size("_spans") > 0).dropDuplicates(["doc_id"])
-    joined = docs.join(spans.withColumnRenamed("doc_id", "_found_in"), F.col("doc_id").eqNullSafe(F.col("_found_in")), "left")
+    joined = docs.join(spans.withColumnRenamed("doc_id", "_found_in"), key.eqNullSafe(F.col("_found_in")), "left")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(pii.masked(F.col("text"), F.col("_spans")))
     return joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
