@@ -76,7 +76,8 @@ def _best_template(blocks: DataFrame, templates: list[tuple[str, str]]) -> DataF
     )
     prefixes = ordered.select("*", F.posexplode(F.slice("all_words", F.lit(1), F.size("all_words") - F.col("needed") + 1)).alias("place", "word"))
     sized = blocks.select("*", F.explode("words").alias("word"))
-    met = sized.join(prefixes, "word").where(F.size("words") >= F.col("needed"))
+    # One row for each rare word of a template: as short as the list of templates.
+    met = sized.join(F.broadcast(prefixes), "word").where(F.size("words") >= F.col("needed"))
     both = F.array_intersect("all_words", "words")
     first_shared = F.array_position("all_words", both[0]) - 1 == F.col("place")
     possible = F.size("all_words") - F.col("place") >= F.col("needed")
