@@ -122,6 +122,11 @@ def cost_accuracy_frontier(spark: SparkSession, root: str) -> DataFrame:
     return C.cost_accuracy_frontier(_digest(spark, root), t.model_roster)
 
 
+def verification_cost_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return costs.verification_cost_forecast(dataset.clean_dataset(t.intent_samples), t.model_roster, _digest(spark, root))
+
+
 # ---- routing and planning ----------------------------------------------------
 
 
@@ -140,6 +145,11 @@ def stage_routing(spark: SparkSession, root: str) -> DataFrame:
     return planning.stage_routing(t.gen_calls, t.verify_calls)
 
 
+def effective_call_settings(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return planning.effective_call_settings(t.verify_calls, t.route_rules, t.model_roster)
+
+
 def configured_model_filter(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return planning.configured_model_filter(t.verify_calls, t.model_roster)
@@ -179,6 +189,13 @@ def dataset_ingest(spark: SparkSession, root: str, out: str | None = None) -> Da
     return runs.ingest_dataset(_t(spark, root).intent_samples, out or runs.fresh_dir(spark, "dataset_ingest"))
 
 
+def dataset_files_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Adds the clean dataset to a folder of CSV files by label code; returns the new files' records."""
+    t = _t(spark, root)
+    path = out or runs.fresh_dir(spark, "dataset_files_publish")
+    return runs.publish_dataset(dataset.clean_dataset(t.intent_samples), t.intent_catalog, path)
+
+
 def label_code_lookup(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return labels.label_code_lookup(t.intent_samples, t.intent_catalog)
@@ -215,6 +232,11 @@ def stored_predictions_load(spark: SparkSession, root: str) -> DataFrame:
     return stored.stored_predictions_load(_t(spark, root).result_rows)
 
 
+def stored_predictions_repair(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores earlier predictions with fields that unquoted commas shifted put back; returns the stored rows."""
+    return runs.repair_predictions(_t(spark, root).result_rows, out or runs.fresh_dir(spark, "stored_predictions_repair"))
+
+
 def label_normalization(spark: SparkSession, root: str) -> DataFrame:
     return labels.label_normalization(_t(spark, root).result_rows)
 

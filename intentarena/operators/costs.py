@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from intentarena.functions.plan import small
 from intentarena.functions.text import length_band
-from intentarena.operators.planning import route
+from intentarena.operators.planning import classification_plan, route
 from intentarena.operators.responses import CONNECTED, COST_DECIMAL, PRICE_UNIT_DECIMAL, UNIT_PRICE_DECIMAL
 
 SUMMARY_STATISTICS = (
@@ -215,6 +215,30 @@ def approx_latency_quantiles(digest: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
+def verification_cost_forecast(clean: DataFrame, roster: DataFrame, digest: DataFrame) -> DataFrame:
+    """Expected cost of sending every clean sentence to each configured model.
+
+    A request is expected to cost the mean of the model's earlier calls with a
+    text of the same length band, or of all its earlier calls if the band has
+    none. Both sides are counted per model and band before they are joined.
+    """
+    band = length_band(F.col("text")).alias("band")
+    planned = classification_plan(clean, roster).groupBy("model", "model_pos", band).agg(F.count(F.lit(1)).alias("requests"))
+    in_band = (
+        digest.filter(F.col("status").isin(*CONNECTED))
+        .groupBy("model", band)
+        .agg(F.sum(F.col("prompt_cost_usd") + F.col("completion_cost_usd")).cast("double").alias("spent"), F.count(F.lit(1)).alias("calls"))
+    )
+    overall = in_band.groupBy("model").agg((F.sum("spent") / F.sum("calls")).alias("model_mean"))
+    expected = F.coalesce(F.col("spent") / F.col("calls"), F.col("model_mean"))
+    return (
+        planned.join(in_band, ["model", "band"], "left")
+        .join(overall, "model", "left")
+        .groupBy("model", "model_pos")
+        .agg(F.sum("requests").alias("requests"), F.sum(F.col("requests") * expected).alias("forecast_usd"))
+    )
+
+
 def retry_cost_overhead(digest: DataFrame) -> DataFrame:
     """Spend on calls that were not the final call of their request, per run tag and model.
 

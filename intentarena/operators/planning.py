@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from intentarena.functions.plan import collect_small, small
 from intentarena.functions.text import code_points
+from intentarena.sources.stored import NUMBER_PATTERN
 
 GENERATION_STAGE = "gen_dataset"
 VERIFY_STAGE = "verify_dataset"
@@ -144,6 +145,19 @@ def payload_column() -> Column:
     return F.to_json(body)
 
 
+def generation_payload_column() -> Column:
+    """JSON body of a generation request, built from the row's columns; a missing value is a JSON null."""
+    body = F.struct(
+        F.col("query"),
+        F.struct("conversation_uid", "stage", F.col("generate_count").cast("string").alias("generate_count"), "intent_type").alias("inputs"),
+        F.lit("streaming").alias("response_mode"),
+        F.lit("trigger_bot").alias("user"),
+        F.array().cast("array<string>").alias("files"),
+        F.lit(True).alias("auto_generate_name"),
+    )
+    return F.to_json(body, {"ignoreNullFields": "false"})
+
+
 def request_payloads(plan: DataFrame) -> DataFrame:
     """JSON body of each classification request, as posted to the workflow host."""
     return plan.select("sample_id", "model", payload_column().alias("payload"))
@@ -238,6 +252,31 @@ def stage_routing(gen_calls: DataFrame, verify_calls: DataFrame) -> DataFrame:
     return gen.unionByName(ver).dropDuplicates(["source", "call_id"])
 
 
+SAMPLING_PARAMETERS = ("temperature", "top_p", "frequency_penalty", "presence_penalty")
+
+
+def effective_call_settings(calls: DataFrame, rules: DataFrame, roster: DataFrame) -> DataFrame:
+    """The model, provider and sampling parameters that really serve each logged call.
+
+    Classification follows the routing rules; generation always uses the
+    roster's writer model, whatever was requested. ``tag_matches`` tells
+    whether the run tag, read as a number, is the temperature in force.
+    """
+    writer = roster.filter(F.col("role") == "writer").agg(F.min("model").alias("model")).first()["model"]
+    routed = route(F.col("model"), collect_small(rules))["routed_model"]
+    settings = roster.select(
+        F.col("model").alias("served_model"), "provider", *[F.try_element_at("params", F.lit(p)).alias(p) for p in SAMPLING_PARAMETERS]
+    )
+    tag = F.when(F.col("run_tag").rlike(NUMBER_PATTERN), F.col("run_tag").try_cast("double"))
+    return (
+        calls.select("call_id", "run_tag", "model", task_of(F.col("stage")).alias("task"))
+        .dropDuplicates(["call_id"])
+        .withColumn("served_model", F.when(F.col("task") == "generate", F.lit(writer)).otherwise(routed))
+        .join(small(settings), "served_model", "left")
+        .select("call_id", "run_tag", "task", "served_model", "provider", *SAMPLING_PARAMETERS, (tag == F.col("temperature")).alias("tag_matches"))
+    )
+
+
 def configured_model_filter(calls: DataFrame, roster: DataFrame) -> DataFrame:
     """Distinct (run tag, model) pairs of the log whose model is configured, with its order."""
     pairs = calls.select("run_tag", "model").distinct()

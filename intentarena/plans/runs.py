@@ -8,6 +8,7 @@ parsing, and above all model calls, are never repeated by later actions.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from pyspark.sql import types as T
 from intentarena.functions.plan import small
 from intentarena.operators import costs, dataset, generation, labels, metrics, planning, responses
 from intentarena.operators.inference import Backend, run_inference
-from intentarena.schemas import VERIFY_CALLS
+from intentarena.schemas import GEN_CALLS, VERIFY_CALLS
 from intentarena.session import work_dir
-from intentarena.sources import store, stored
+from intentarena.sources import files, store, stored
 
 PREDICTION_COLUMNS = ["call_id", "run_tag", "model", "sample_id", "text", "groundtruth_intent", "predict_intent", "parse_status"]
 
@@ -46,6 +47,44 @@ def ingest_dataset(samples: DataFrame, out: str) -> DataFrame:
     return spark.read.schema(clean.schema).parquet(f"{out}/clean")
 
 
+def publish_dataset(clean: DataFrame, catalog: DataFrame, root: str) -> DataFrame:
+    """Add clean records to ``root`` as ``<label code>/<UTC write time>.csv`` files; returns them as read back.
+
+    Spark writes the files to a staging folder beside ``root``; each is then
+    moved under a name that no earlier file has.
+    """
+    spark = clean.sparkSession
+    staging = f"{root.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    coded = labels.attach_code(clean, catalog, "intent_type", "code").select("intent_type", "text", "code")
+    store.append_partitioned(coded, staging, ["code"], "csv")
+    written = _hadoop_path(spark, staging, lambda fs, p: _move_by_write_time(spark, fs, p, root.rstrip("/")))
+    _hadoop_path(spark, staging, lambda fs, p: fs.delete(p, True))
+    if not written:
+        return spark.createDataFrame([], "code int, intent_type string, text string, generated_at timestamp")
+    back = files.read_dataset_files(spark, written, zone="UTC")
+    code = F.regexp_extract("file_path", r"([0-9]+)/[^/]+$", 1).cast("int")
+    return back.select(code.alias("code"), "intent_type", "text", "generated_at")
+
+
+def _move_by_write_time(spark: SparkSession, fs, staging, root: str) -> list[str]:
+    """Move the files of ``staging/code=<code>`` to ``root/<code>/<yyyyMMddHHmmssffffff>.csv``; returns the new paths."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    moved, micros = [], 0
+    for folder in fs.listStatus(staging):
+        if not folder.isDirectory():
+            continue
+        target = f"{root}/{folder.getPath().getName().removeprefix('code=')}"
+        fs.mkdirs(path(target))
+        for file in fs.listStatus(folder.getPath()):
+            micros = max(micros + 1, file.getModificationTime() * 1000)
+            while fs.exists(path(name := f"{target}/{datetime(1970, 1, 1) + timedelta(microseconds=micros):%Y%m%d%H%M%S%f}.csv")):
+                micros += 1
+            if not fs.rename(file.getPath(), path(name)):
+                raise OSError(f"could not move {file.getPath()} to {name}")
+            moved.append(name)
+    return moved
+
+
 # ---- predictions, costs and statistics from a call log ---------------------------
 
 
@@ -217,7 +256,7 @@ MERGED_SCHEMA = T.StructType(
 
 def seed_predictions(stored_rows: DataFrame, path: str) -> None:
     """Start a predictions table from rows loaded out of earlier result files; an existing table stays as it is."""
-    if _exists(stored_rows.sparkSession, path):
+    if exists(stored_rows.sparkSession, path):
         return
     old = stored_rows.select(
         F.lit("stored").alias("origin"), F.col("row_id").alias("src_id"), "text", "predict_intent", "groundtruth_intent",
@@ -242,6 +281,15 @@ def overwrite_prediction_partitions(new_rows: DataFrame, path: str) -> DataFrame
     return back.select("origin", "src_id", "run_tag", "model", "text", "predict_intent", "groundtruth_intent")
 
 
+def repair_predictions(result_rows: DataFrame, out: str) -> DataFrame:
+    """Store all earlier prediction rows with shifted fields put back, by run tag and model; returns them as stored."""
+    fixed = stored.repaired_predictions(result_rows)
+    store.write_partitioned(fixed, out, ["run_tag", "model"])
+    back = store.read_stored(result_rows.sparkSession, out, fixed.schema)
+    # A folder name can't be empty, so an empty value reads back as null.
+    return back.select([F.coalesce(c, F.lit("")).alias(c) if c in ("run_tag", "model") else F.col(c) for c in fixed.columns])
+
+
 # ---- call log upsert ---------------------------------------------------------------------------
 
 
@@ -257,7 +305,7 @@ def upsert_calls(batch: DataFrame, table: str, key: str = "call_id") -> None:
     spark = batch.sparkSession
     day = F.coalesce(F.to_date("sent_at"), F.lit("1970-01-01").cast("date"))
     merged = fresh = batch.dropDuplicates([key]).withColumn("_day", day)
-    if _exists(spark, table):
+    if exists(spark, table):
         days = [r["_day"] for r in fresh.select("_day").distinct().collect()]  # one row for each calendar day
         current = spark.read.schema(fresh.schema).parquet(table).filter(F.col("_day").isin(days))
         merged = current.join(fresh.select(key), key, "left_anti").unionByName(fresh)
@@ -276,7 +324,7 @@ def _hadoop_path(spark: SparkSession, path: str, use):
     return use(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     return _hadoop_path(spark, path, lambda fs, p: fs.exists(p))
 
 
@@ -357,22 +405,10 @@ def generation_requests(catalog: DataFrame, roster: DataFrame, count: int, batch
     plan = planning.generation_plan(catalog, count, batches).withColumn("prompt", planning.generation_prompt_column(catalog))
     writer = planning.collect_small(roster.filter(F.col("role") == "writer").select("model"))
     model = writer[0]["model"] if writer else None
-    body = F.struct(
-        F.col("prompt").alias("query"),
-        F.struct(
-            F.col("request_id").alias("conversation_uid"),
-            F.col("stage"),
-            F.col("generate_count").cast("string").alias("generate_count"),
-            F.col("intent_type"),
-        ).alias("inputs"),
-        F.lit("streaming").alias("response_mode"),
-        F.lit("trigger_bot").alias("user"),
-        F.array().cast("array<string>").alias("files"),
-        F.lit(True).alias("auto_generate_name"),
-    )
-    return plan.select(
+    named = plan.withColumn("query", F.col("prompt")).withColumn("conversation_uid", F.col("request_id"))
+    return named.select(
         "request_id", "batch", "code", "intent_type", "generate_count", "stage", "prompt",
-        F.lit(model).alias("model"), F.to_json(body).alias("payload"),
+        F.lit(model).alias("model"), planning.generation_payload_column().alias("payload"),
     )
 
 
@@ -410,6 +446,27 @@ def append_generated(gen_calls: DataFrame, catalog: DataFrame, dataset_store: st
     return batch
 
 
+def resend_generation(call_log: str, catalog: DataFrame, backend: Backend, dataset_store: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Send generation requests without a finished call again, exactly as logged.
+
+    The responses are appended to the call log and their sentences to the
+    dataset store. Returns the requests that were missing; a rerun lists only
+    what is missing then. ``out/calls`` keeps this run's responses, from which
+    :func:`append_generated` can add the sentences if the run stops before it.
+    """
+    spark = catalog.sparkSession
+    missing = generation.unfinished_requests(spark.read.schema(GEN_CALLS).parquet(call_log))
+    # The id follows from the last try, so a repeated task sends the same one.
+    rid = F.sha2(F.concat_ws("|", F.lit("resend"), "conversation_uid", "call_id"), 256)
+    todo = materialize(missing.select("*", rid.alias("request_id"), planning.generation_payload_column().alias("payload")), f"{out}/_requests")
+    sent = store_responses(todo, backend, f"{out}/_responses", partitions, mode="overwrite", timeout=GENERATE_TIMEOUT)
+    answered = sent.withColumn("call_id", F.abs(F.xxhash64("request_id"))).withColumn("sent_at", F.current_timestamp())
+    calls = materialize(answered.select(GEN_CALLS.names), f"{out}/calls")
+    calls.write.mode("append").parquet(call_log)
+    append_generated(calls, catalog, dataset_store, out)
+    return todo.select("conversation_uid", "payload")
+
+
 def resume(plan: DataFrame, call_log: str, run_tag: str, backend: Backend, partitions: int | None = None) -> DataFrame:
     """Send only planned requests that lack a finished call in the log, then append their responses.
 
@@ -439,7 +496,7 @@ def resume(plan: DataFrame, call_log: str, run_tag: str, backend: Backend, parti
 
 
 def read_calls_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    if _exists(spark, path):
+    if exists(spark, path):
         return spark.read.schema(VERIFY_CALLS).parquet(path)
     return spark.createDataFrame([], VERIFY_CALLS)
 

@@ -49,13 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir``; when it is unset (a local
-    session), sets it to a new folder so later calls agree.
+    session), sets it to a new folder so later calls agree. A cluster's
+    machines don't share such a folder, so there the setting is required.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="intentarena-ckpt-")
         spark.conf.set(_CHECKPOINT_KEY, configured)
     spark.sparkContext.setCheckpointDir(configured)

@@ -30,14 +30,15 @@ def _lines(spark: SparkSession, pattern: str) -> DataFrame:
     ).select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def read_dataset_files(spark: SparkSession, pattern: str) -> DataFrame:
+def read_dataset_files(spark: SparkSession, pattern: str | list[str], zone: str = "") -> DataFrame:
     """Dataset rows from CSV files (``<root>/*/*.csv``), with lineage and a stable id.
 
     The label comes from the first column, never the directory. A record's
     ``sample_id`` is a hash of its file and position among the file's rows,
     so identical sentences in one file stay separate records; ``line_no`` is
     that position plus one (the header is 1), counting records, not physical
-    lines, since a quoted field may span lines.
+    lines, since a quoted field may span lines. ``zone`` is the time zone of
+    the file names, if not the session's.
     """
     # Multi-line CSV files are never split, so each file is read by one task
     # in file order and the increasing id orders its rows; it is used only for
@@ -49,11 +50,11 @@ def read_dataset_files(spark: SparkSession, pattern: str) -> DataFrame:
         .csv(pattern)
         .select("*", F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("_order"))
     )
-    # The file name is local time to the microsecond: yyyyMMddHHmmss + 6 digits.
+    # The file name is the time to the microsecond: yyyyMMddHHmmss + 6 digits.
     ts = F.regexp_replace(
         F.regexp_extract(F.col("file_path"), r"(\d{20})\.csv$", 1),
         r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})(\d{6})$",
-        "$1-$2-$3 $4:$5:$6.$7",
+        f"$1-$2-$3 $4:$5:$6.$7{zone}",
     )
     pos = F.row_number().over(Window.partitionBy("file_path").orderBy("_order"))
     return rows.select(

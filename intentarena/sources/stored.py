@@ -63,6 +63,26 @@ def scored_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def repaired_predictions(rows: DataFrame) -> DataFrame:
+    """Stored prediction rows with the fields that unquoted commas shifted put back.
+
+    The last two pieces of a shifted line are its labels; everything before
+    them is the text, commas included.
+    """
+    pieces = F.concat(F.array("text", "predict_intent", "groundtruth_intent"), F.col("overflow"))
+    shifted = F.coalesce(F.size("overflow") > 0, F.lit(False))
+    text = F.array_join(F.slice(pieces, F.lit(1), F.size(pieces) - 2), ",", "")
+    return rows.select(
+        "row_id",
+        run_tag_of(F.col("file_path")).alias("run_tag"),
+        "model",
+        F.when(shifted, text).otherwise(F.col("text")).alias("text"),
+        F.when(shifted, F.get(pieces, F.size(pieces) - 2)).otherwise(F.col("predict_intent")).alias("predict_intent"),
+        F.when(shifted, F.get(pieces, F.size(pieces) - 1)).otherwise(F.col("groundtruth_intent")).alias("groundtruth_intent"),
+        shifted.alias("repaired"),
+    )
+
+
 def cost_report_parse(lines: DataFrame) -> DataFrame:
     """Metric name and value rows from the aggregate section of every cost report.
 
