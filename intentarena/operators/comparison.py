@@ -9,6 +9,8 @@ connectivity canary) cannot produce an oversized group downstream.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -107,26 +109,30 @@ def model_pair_agreement(latest: DataFrame) -> DataFrame:
     return agg.withColumn("agreement", F.col("agree") / F.col("shared"))
 
 
+def log_factorial(n: Column) -> Column:
+    """ln n!, exact up to 20 and by Stirling's series beyond."""
+    x = F.greatest(n.cast("double"), F.lit(1.0))
+    series = x * F.log(x) - x + 0.5 * F.log(2 * math.pi * x) + 1 / (12 * x) - 1 / (360 * F.pow(x, 3)) + 1 / (1260 * F.pow(x, 5))
+    return F.when(n <= 20, F.log(F.factorial(n.cast("int")))).otherwise(series)
+
+
 def binomial_two_sided_p(b: Column, c: Column) -> Column:
     """Exact McNemar p-value: min(1, 2 * P(X <= min(b, c))) for X ~ Binomial(b + c, 1/2).
 
-    Terms are accumulated in log space with the recurrence
-    log C(n, i) = log C(n, i - 1) + log(n - i + 1) - log(i).
+    The sum starts at its largest term. Those more than five roots of n below
+    it are too small to change the result, so large counts need few terms.
     """
     n = b + c
     k = F.least(b, c)
-    ln2 = F.lit(0.6931471805599453)
-    init = F.struct(F.lit(0.0).alias("logc"), F.exp(-n * ln2).alias("s"))
-    tail = F.aggregate(
-        F.sequence(F.lit(1).cast("bigint"), k.cast("bigint")),
-        init,
-        lambda acc, i: F.struct(
-            (acc["logc"] + F.log(n - i + 1) - F.log(i)).alias("logc"),
-            (acc["s"] + F.exp(acc["logc"] + F.log(n - i + 1) - F.log(i) - n * ln2)).alias("s"),
-        ),
-        lambda acc: acc["s"],
-    )
-    return F.when(n == 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), 2 * F.when(k >= 1, tail).otherwise(F.exp(-n * ln2))))
+    largest = F.exp(log_factorial(n) - log_factorial(k) - log_factorial(n - k) - n * math.log(2))
+    terms = F.sequence(F.lit(0).cast("bigint"), F.least(k, F.ceil(5 * F.sqrt(n))).cast("bigint"))
+    total = F.aggregate(
+        terms,
+        F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("sum")),
+        lambda acc, j: F.struct((acc["term"] * (k - j) / (n - k + j + 1)).alias("term"), (acc["sum"] + acc["term"]).alias("sum")),
+        lambda acc: acc["sum"],
+    )
+    return F.least(F.lit(1.0), 2 * largest * total)
 
 
 def pairwise_mcnemar_test(latest: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from intentarena import jobs
+from intentarena.operators.comparison import binomial_two_sided_p
 from tests import brute
 from tests.compare import data_dir
 
@@ -140,3 +141,14 @@ def test_retry_cost_overhead(spark, case):
         r = got[k]
         assert (r.calls, r.requests) == (w[0], w[1])
         assert r.total_cost_usd == pytest.approx(w[2]) and r.retry_cost_usd == pytest.approx(w[3], abs=1e-12)
+
+
+def test_mcnemar_of_large_counts(spark):
+    pairs = [(0, 0), (0, 7), (3, 30), (10, 11), (9800, 10100), (9000, 11000)]
+    rows = spark.createDataFrame(pairs, "b long, c long")
+    for r in rows.withColumn("p", binomial_two_sided_p(rows["b"], rows["c"])).collect():
+        n, term, total = r.b + r.c, 1, 1
+        for i in range(1, min(r.b, r.c) + 1):
+            term = term * (n - i + 1) // i
+            total += term
+        assert r.p == pytest.approx(min(1.0, 2 * total / 2**n), rel=1e-9)
