@@ -108,7 +108,6 @@ def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, tem
     spaced = F.when(text.rlike(f"(?i){hints}"), spaced).otherwise("  ")
 
     words_of = lambda line: F.array_intersect(F.split(F.lower(line), GAPS), F.array(*map(F.lit, known)))
-    least = min(-(-len(set(t.split())) * 4 // 5) for _, t in templates)
     lines = F.filter(F.transform(F.split(text, r"[\r\n]+"), words_of), lambda w: F.size(w) > 0)
     base = docs.select("doc_id", F.regexp_count(text, F.lit(WORDS)).cast("long").alias("n_words"), spaced.alias("spaced"), lines.alias("lines"))
     places = [phrase_places(F.col("spaced"), phrase) for phrase, _ in phrases]

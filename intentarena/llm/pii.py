@@ -19,9 +19,11 @@ from intentarena.llm.tables import stored
 # characters. That changes no match and keeps long runs linear.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
-CARD = r"[0-9](?:[ -]?[0-9])++"
+# Shorter runs of digits are no cards, and hold none.
+CARD = r"[0-9](?:[ -]?[0-9]){15,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-IDENTIFIER = r"(?:\G|(?<![A-Za-z0-9_-]))[A-Za-z0-9_-]{8,}+"
+# 8 characters or more with a digit.
+IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+"
 KINDS = ("email", "ip", "card", "phone")
 
 # Strings that are keys by their shape alone, as further seeds.
@@ -31,20 +33,42 @@ TRUSTED = 0.8
 LEAST_SEEDS = 3
 
 SPAN = "struct<start:int,end:int,value:string>"
+# Each step of an aggregation copies its state, so long lists are worked through in blocks.
+BLOCK = 256
+
+
+def _blocks(items: Column) -> Column:
+    """``items`` in arrays of up to ``BLOCK``; one empty array if there are none."""
+    last = lambda a: F.greatest(F.floor((F.size(a) - 1) / BLOCK), F.lit(0)).cast("int")
+    cut = lambda a: F.transform(F.sequence(F.lit(0), last(a)), lambda n: F.slice(a, n * BLOCK + 1, F.lit(BLOCK)))
+    return F.flatten(F.transform(F.array(items), cut))
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """(start, end, value) of all matches in code points, leftmost first and not overlapping."""
-    # A match is the first place of its own text after the one before: an earlier such place would have matched too.
-    place = lambda value, after: F.call_function("locate", value, text, after)
-    start = F.struct(F.lit(1).alias("next"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    """(start, end, value, before) of all matches in code points, leftmost first and not overlapping.
+
+    ``before`` holds up to ``BEFORE`` characters that precede the match.
+    """
+    span = "struct<start:int,end:int,value:string,before:string>"
+    none = F.array().cast(f"array<{span}>")
+    state = lambda at, tail, found: F.struct(at.alias("at"), tail.alias("tail"), found.alias("found"))
+
+    def add(s: Column, m: Column) -> Column:
+        begin = s["at"] + F.length(m["gap"])
+        end = begin + F.length(m["value"])
+        before = F.right(F.concat(s["tail"], m["gap"]), F.lit(BEFORE))
+        new = F.struct(begin.alias("start"), end.alias("end"), m["value"].alias("value"), before.alias("before"))
+        return state(end, F.right(F.concat(before, m["value"]), F.lit(BEFORE)), F.concat(s["found"], F.array(new)))
 
-    def add(state: Column, value: Column) -> Column:
-        at = place(value, state["next"])
-        span = F.struct((at - 1).alias("start"), (at - 1 + F.length(value)).alias("end"), value.alias("value"))
-        return F.struct((at + F.length(value)).alias("next"), F.concat(state["found"], F.array(span)).alias("found"))
+    def add_block(s: Column, block: Column) -> Column:
+        more = F.aggregate(block, state(s["at"], s["tail"], none), add)
+        return F.transform(F.array(more), lambda m: state(m["at"], m["tail"], F.concat(s["found"], m["found"])))[0]
 
-    return F.aggregate(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), start, add, lambda state: state["found"])
+    # The text between matches tells where each one starts; what follows the last has no value.
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pairs = F.filter(F.arrays_zip(F.split(text, pattern).alias("gap"), values.alias("value")), lambda m: m["value"].isNotNull())
+    found = F.aggregate(_blocks(pairs), state(F.lit(0), F.lit(""), none), add_block, lambda s: s["found"])
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -62,27 +86,38 @@ def formats(text: Column) -> dict[str, Column]:
     """Spans by kind; texts without an ``@``, a digit or a ``+`` skip what needs it."""
     none = F.array().cast(f"array<{SPAN}>")
     digits = text.rlike("[0-9]")
+    spans = lambda pattern, fits: F.transform(F.filter(matches(text, pattern), fits), lambda s: F.struct(*[s[c].alias(c) for c in ("start", "end", "value")]))
     octet = r"0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
     card = lambda s: F.length(_digits(s["value"])).between(16, 19) & luhn(_digits(s["value"]))
     return {
-        "email": F.when(text.contains("@"), matches(text, EMAIL)).otherwise(none),
-        "ip": F.when(digits, F.filter(matches(text, IP), lambda s: s["value"].rlike(rf"^{octet}(\.{octet}){{3}}$"))).otherwise(none),
-        "card": F.when(digits, F.filter(matches(text, CARD), card)).otherwise(none),
-        "phone": F.when(text.contains("+"), F.filter(matches(text, PHONE), lambda s: F.length(_digits(s["value"])).between(8, 15))).otherwise(none),
+        "email": F.when(text.contains("@"), spans(EMAIL, lambda s: F.lit(True))).otherwise(none),
+        "ip": F.when(digits, spans(IP, lambda s: s["value"].rlike(rf"^{octet}(\.{octet}){{3}}$"))).otherwise(none),
+        "card": F.when(digits, spans(CARD, card)).otherwise(none),
+        "phone": F.when(text.contains("+"), spans(PHONE, lambda s: F.length(_digits(s["value"])).between(8, 15))).otherwise(none),
     }
 
 
 def _mentions(text: Column) -> Column:
     """Identifier-like strings (8 characters or more with a digit) and the one and two words before each."""
-    found = F.when(text.rlike("[0-9]"), matches(text, IDENTIFIER)).otherwise(F.array().cast(f"array<{SPAN}>"))
-    found = F.filter(found, lambda s: s["value"].rlike("[0-9]"))
 
     def with_words(s: Column) -> Column:
-        before = F.lower(F.substring(text, F.greatest(s["start"] - BEFORE, F.lit(0)) + 1, F.least(s["start"], F.lit(BEFORE))))
+        before = F.lower(s["before"])
         patterns = F.array(*[F.regexp_extract(before, rf"((?:\S+\s+){{{n}}}[\"'(\[]?)$", 1) for n in (1, 2)])
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lower(s["value"]).alias("value"), F.filter(patterns, lambda p: p != "").alias("patterns"))
 
-    return F.transform(found, with_words)
+    return F.transform(matches(text, IDENTIFIER), with_words)
+
+
+def _marked(mentions: Column, spans: Column) -> Column:
+    """``mentions`` with ``inside``: whether one of ``spans`` overlaps it."""
+    overlap = lambda a, start, end: (a["start"] < end) & (a["end"] > start)
+
+    def mark(block: Column) -> Column:
+        near = F.filter(spans, lambda s: overlap(s, F.get(block, F.lit(0))["start"], F.try_element_at(block, F.lit(-1))["end"]))
+        each = lambda near: F.transform(block, lambda m: m.withField("inside", F.exists(near, lambda s: overlap(s, m["start"], m["end"]))))
+        return F.transform(F.array(near), each)[0]
+
+    return F.flatten(F.transform(_blocks(mentions), mark))
 
 
 def bootstrap(mentions: DataFrame) -> DataFrame:
@@ -117,10 +152,8 @@ def find_pii(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", *[c.alias(k) for k, c in formats(text).items()], _mentions(text).alias("mentions"))
     found = stored(found, "pii-formats")
-    base = F.concat(*KINDS)
-    each = found.where(F.size("mentions") > 0).select("doc_id", base.alias("base"), F.explode("mentions").alias("m"))
-    inside = F.exists("base", lambda b: (b["start"] < F.col("m.end")) & (b["end"] > F.col("m.start")))
-    each = each.select("doc_id", "m.*", inside.alias("inside"))
+    marked = _marked(F.col("mentions"), F.concat(*KINDS))
+    each = found.where(F.size("mentions") > 0).select("doc_id", F.explode(marked).alias("m")).select("doc_id", "m.*")
     edges = each.select(F.col("value").alias("instance"), F.explode("patterns").alias("pattern"), (F.col("inside") | F.col("value").rlike(KEY_SHAPE)).alias("seed"))
     known = bootstrap(edges).withColumnRenamed("instance", "value")
     more = each.where("not inside").join(known, "value").groupBy(F.col("doc_id").alias("found_in"))
@@ -131,11 +164,22 @@ def find_pii(docs: DataFrame) -> DataFrame:
 
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with each span (kind, start, end) replaced by its kind in brackets; overlapping spans become one."""
-    start = F.struct(F.lit(0).alias("done"), F.lit("").alias("out"))
+    state = lambda done, out: F.struct(done.alias("done"), out.alias("out"))
+
+    def add_block(whole: Column, block: Column) -> Column:
+        first = whole["done"]
+        done = F.greatest(first, F.array_max(F.transform(block, lambda s: s["end"])))
+
+        def replaced(part: Column) -> Column:
+            def add(s: Column, span: Column) -> Column:
+                kept = F.substring(part, s["done"] - first + 1, F.greatest(span["start"] - s["done"], F.lit(0)))
+                mark = F.when(span["start"] >= s["done"], F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
+                return state(F.greatest(s["done"], span["end"]), F.concat(s["out"], kept, mark))
+
+            return F.aggregate(block, state(first, F.lit("")), add, lambda s: s["out"])
 
-    def add(state: Column, s: Column) -> Column:
-        kept = F.substring(text, state["done"] + 1, F.greatest(s["start"] - state["done"], F.lit(0)))
-        mark = F.when(s["start"] >= state["done"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(state["done"], s["end"]).alias("done"), F.concat(state["out"], kept, mark).alias("out"))
+        part = F.substring(text, first + 1, done - first)
+        return state(done, F.concat(whole["out"], F.transform(F.array(part), replaced)[0]))
 
-    return F.aggregate(spans, start, add, lambda s: F.concat(s["out"], F.substring(text, s["done"] + 1, F.length(text))))
+    rest = lambda s: F.concat(s["out"], F.substring(text, s["done"] + 1, F.length(text)))
+    return F.aggregate(_blocks(spans), state(F.lit(0), F.lit("")), add_block, rest)
