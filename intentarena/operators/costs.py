@@ -9,6 +9,8 @@ decimals; rounding happens once, half away from zero, on the exact sums.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from intentarena.functions.plan import small
 from intentarena.functions.text import length_band
 from intentarena.operators.planning import classification_plan, route
 from intentarena.operators.responses import CONNECTED, COST_DECIMAL, PRICE_UNIT_DECIMAL, UNIT_PRICE_DECIMAL
+from intentarena.session import checkpoint_root
 
 SUMMARY_STATISTICS = (
     "total_prompt_cost_usd",
@@ -177,19 +180,28 @@ def provider_cost_rollup(digest: DataFrame, rules: list, roster: DataFrame) -> D
 def nearest_rank_percentiles(values: DataFrame, by, value: str, ps: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Exact nearest-rank percentiles: the smallest v with at least p x n values at most v.
 
-    Values are first counted per distinct value (a partial aggregation), and
-    the running count is taken over those distinct values only, so a group
-    with many rows does not have to be sorted row by row.
+    Values are counted per distinct value, and those counts are dealt out by
+    value range, so that one group can fill many partitions. The sums of the
+    ranges tell which ones hold the wanted ranks; only these are sorted.
     """
     keys = [by] if isinstance(by, str) else list(by)
+    checkpoint_root(values.sparkSession)
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
-    aggs = [F.first("_n").alias("n")]
-    for p in ps:
-        need = F.ceil(F.lit(Decimal(str(p))) * F.col("_n"))
-        aggs.append(F.min(F.when(F.col("_cum") >= need, F.col(value))).alias(f"p{int(round(p * 100))}"))
-    return cum.groupBy(*keys).agg(*aggs)
+    # Range borders come from a sample, so the ranges are written down before they are used twice.
+    ranged = counts.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()).checkpoint()
+
+    group = Window.partitionBy(*keys)
+    sums = ranged.groupBy(*keys, "_range").agg(F.sum("_c").alias("_in"))
+    sums = sums.withColumn("_before", F.sum("_in").over(group.orderBy("_range")) - F.col("_in")).withColumn("n", F.sum("_in").over(group))
+    needs = {f"p{int(round(p * 100))}": F.ceil(F.lit(Decimal(str(p))) * F.col("n")) for p in ps}
+    holds_rank = reduce(or_, [(F.col("_before") < need) & (need <= F.col("_before") + F.col("_in")) for need in needs.values()])
+
+    r, s = ranged.alias("r"), sums.where(holds_rank).alias("s")
+    same = reduce(and_, [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in (*keys, "_range")])
+    running = F.sum("_c").over(Window.partitionBy(*keys, "_range").orderBy(value)) + F.col("_before")
+    reached = r.join(s, same).select("r.*", "_before", "n").withColumn("_reached", running)
+    ranks = [F.min(F.when(F.col("_reached") >= need, F.col(value))).alias(name) for name, need in needs.items()]
+    return reached.groupBy(*keys, "n").agg(*ranks)
 
 
 def latency_values(digest: DataFrame) -> DataFrame:

@@ -75,8 +75,8 @@ def consensus_truth(
 
     Each model has a confusion profile P(predicted l | true j) and classes a
     prior; EM alternates between per-sample posteriors over catalog labels
-    and re-estimated profiles, for at most ``iterations`` rounds and until no
-    posterior moves by more than ``tolerance``. Profiles (models x labels x
+    and re-estimated profiles until no posterior moves by more than
+    ``tolerance``. ``converged`` is false if that took more than ``iterations`` rounds. Profiles (models x labels x
     labels) are small and broadcast after a size check; posteriors are
     checkpointed every iteration to cut the lineage. A sample is ``suspect`` when the estimate
     differs from its dataset label with posterior at least ``suspect_at``.
@@ -108,6 +108,7 @@ def consensus_truth(
     def lookup(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if bounded else df
 
+    converged = False
     for _ in range(iterations):
         prior = post.groupBy("run_tag", "j").agg(F.avg("t").alias("p"))
         joint = obs.join(post, ["run_tag", "sample_id"]).groupBy("run_tag", "model", "j", "l").agg(F.sum("t").alias("s"))
@@ -141,15 +142,15 @@ def consensus_truth(
             .agg(F.max(F.abs(F.col("t") - F.col("_t0"))).alias("d"))
             .first()["d"]
         )
-        if moved is not None and moved < tolerance:
+        converged = moved is None or moved < tolerance
+        if converged:
             break
     best = post.groupBy("run_tag", "sample_id").agg(F.max_by("j", "t").alias("estimated_label"), F.max("t").alias("posterior"))
     truth = latest.groupBy("run_tag", "sample_id").agg(
         F.max_by("truth", F.struct("sent_at", "call_id")).alias("dataset_label"), F.count(F.lit(1)).alias("models")
     )
-    return truth.join(best, ["run_tag", "sample_id"]).withColumn(
-        "suspect", (F.col("estimated_label") != F.col("dataset_label")) & (F.col("posterior") >= suspect_at)
-    )
+    suspect = (F.col("estimated_label") != F.col("dataset_label")) & (F.col("posterior") >= suspect_at)
+    return truth.join(best, ["run_tag", "sample_id"]).withColumn("suspect", suspect).withColumn("converged", F.lit(converged))
 
 
 def _by_sample():

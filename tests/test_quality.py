@@ -32,6 +32,6 @@ def test_consensus_posteriors(spark):
     rows = jobs.consensus_truth_estimation(spark, data_dir("sf0.01"), iterations=3).collect()
     assert rows
     for r in rows:
-        assert 0.0 < r.posterior <= 1.0 + 1e-9 and r.models >= 1
+        assert 0.0 < r.posterior <= 1.0 + 1e-9 and r.models >= 1 and not r.converged
     agree = sum(r.estimated_label == r.dataset_label for r in rows) / len(rows)
     assert agree > 0.5

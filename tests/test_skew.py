@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from intentarena import jobs
+from intentarena.operators import costs
 from intentarena.schemas import MODEL_ROSTER, VERIFY_CALLS
 from tests import brute
 from tests.test_comparisons import latest, norm
@@ -82,3 +83,16 @@ def test_audit_sample_under_skew(spark, skewed):
     got = Counter((r.run_tag, r.model, r.truth, r.pred) for r in jobs.stratified_error_audit_sample(spark, root).collect())
     assert got == Counter({k: min(5, v) for k, v in cells.items()})
     assert max(cells.values()) > 50
+
+
+def test_percentiles_of_a_hot_group(spark):
+    """A group with nearly all values, one with ties, one without a name and one with a single value."""
+    values = [("hot", float(i * 7919 % 5000)) for i in range(5000)] + [("ties", 1.0)] * 9 + [("ties", 2.0)] + [(None, 3.0), (None, 4.0), ("one", 5.0)]
+    table = spark.createDataFrame(values, "model string, sec double").repartition(6)
+    rows = costs.nearest_rank_percentiles(table, "model", "sec").collect()
+    assert {r.model: (r.n, r.p50, r.p90, r.p99) for r in rows} == {
+        "hot": (5000, 2499.0, 4499.0, 4949.0),
+        "ties": (10, 1.0, 1.0, 2.0),
+        None: (2, 3.0, 4.0, 4.0),
+        "one": (1, 5.0, 5.0, 5.0),
+    }
