@@ -1,9 +1,9 @@
 """Finding and masking personal data.
 
 Fixed formats (e-mail and IP addresses, card and phone numbers) are matched
-directly. They also seed a bootstrap that learns where identifiers stand: each
-identifier-like string and the words before it form a graph of patterns and
-instances. A pattern whose instances are mostly known is trusted, its other
+directly. They also seed a bootstrap that learns where identifiers stand: these
+matches, all identifier-like strings and the words before each form a graph of
+patterns and instances. A pattern whose instances are mostly known is trusted, its other
 instances become known, and the patterns are scored again, until nothing new
 is found. Everything runs as DataFrame expressions.
 """
@@ -33,6 +33,7 @@ TRUSTED = 0.8
 LEAST_SEEDS = 3
 
 SPAN = "struct<start:int,end:int,value:string>"
+MATCH = "struct<start:int,end:int,value:string,before:string>"
 # Each step of an aggregation copies its state, so long lists are worked through in blocks.
 BLOCK = 256
 
@@ -49,8 +50,7 @@ def matches(text: Column, pattern: str) -> Column:
 
     ``before`` holds up to ``BEFORE`` characters that precede the match.
     """
-    span = "struct<start:int,end:int,value:string,before:string>"
-    none = F.array().cast(f"array<{span}>")
+    none = F.array().cast(f"array<{MATCH}>")
     state = lambda at, tail, found: F.struct(at.alias("at"), tail.alias("tail"), found.alias("found"))
 
     def add(s: Column, m: Column) -> Column:
@@ -83,10 +83,10 @@ def luhn(digits: Column) -> Column:
 
 
 def formats(text: Column) -> dict[str, Column]:
-    """Spans by kind; texts without an ``@``, a digit or a ``+`` skip what needs it."""
-    none = F.array().cast(f"array<{SPAN}>")
+    """Matches by kind; texts without an ``@``, a digit or a ``+`` skip what needs it."""
+    none = F.array().cast(f"array<{MATCH}>")
     digits = text.rlike("[0-9]")
-    spans = lambda pattern, fits: F.transform(F.filter(matches(text, pattern), fits), lambda s: F.struct(*[s[c].alias(c) for c in ("start", "end", "value")]))
+    spans = lambda pattern, fits: F.filter(matches(text, pattern), fits)
     octet = r"0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
     card = lambda s: F.length(_digits(s["value"])).between(16, 19) & luhn(_digits(s["value"]))
     return {
@@ -97,15 +97,15 @@ def formats(text: Column) -> dict[str, Column]:
     }
 
 
-def _mentions(text: Column) -> Column:
-    """Identifier-like strings (8 characters or more with a digit) and the one and two words before each."""
+def _with_words(found: Column) -> Column:
+    """Matches in lower case with ``patterns``: the one and two words before each."""
 
     def with_words(s: Column) -> Column:
         before = F.lower(s["before"])
         patterns = F.array(*[F.regexp_extract(before, rf"((?:\S+\s+){{{n}}}[\"'(\[]?)$", 1) for n in (1, 2)])
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lower(s["value"]).alias("value"), F.filter(patterns, lambda p: p != "").alias("patterns"))
 
-    return F.transform(matches(text, IDENTIFIER), with_words)
+    return F.transform(found, with_words)
 
 
 def _marked(mentions: Column, spans: Column) -> Column:
@@ -150,16 +150,18 @@ def find_pii(docs: DataFrame) -> DataFrame:
     that repeat a doc_id should repeat its text too.
     """
     text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", *[c.alias(k) for k, c in formats(text).items()], _mentions(text).alias("mentions"))
+    found = docs.select("doc_id", *[c.alias(k) for k, c in formats(text).items()], _with_words(matches(text, IDENTIFIER)).alias("mentions"))
     found = stored(found, "pii-formats")
     marked = _marked(F.col("mentions"), F.concat(*KINDS))
     each = found.where(F.size("mentions") > 0).select("doc_id", F.explode(marked).alias("m")).select("doc_id", "m.*")
     edges = each.select(F.col("value").alias("instance"), F.explode("patterns").alias("pattern"), (F.col("inside") | F.col("value").rlike(KEY_SHAPE)).alias("seed"))
-    known = bootstrap(edges).withColumnRenamed("instance", "value")
+    seeds = found.select(F.explode(_with_words(F.concat(*KINDS))).alias("m")).select(F.col("m.value").alias("instance"), F.explode("m.patterns").alias("pattern"), F.lit(True).alias("seed"))
+    known = bootstrap(edges.unionByName(seeds)).withColumnRenamed("instance", "value")
     more = each.where("not inside").join(known, "value").groupBy(F.col("doc_id").alias("found_in"))
     more = more.agg(F.array_sort(F.collect_set(F.struct("start", "end", "value"))).alias("id"))
     out = found.join(more, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
-    return out.select("doc_id", *KINDS, F.coalesce("id", F.array().cast(f"array<{SPAN}>")).alias("id"))
+    spans = [F.transform(k, lambda s: s.dropFields("before")).alias(k) for k in KINDS]
+    return out.select("doc_id", *spans, F.coalesce("id", F.array().cast(f"array<{SPAN}>")).alias("id"))
 
 
 def masked(text: Column, spans: Column) -> Column:
