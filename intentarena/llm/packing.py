@@ -10,8 +10,10 @@ so packing adds no shuffle to the scan.
 from __future__ import annotations
 
 import base64
+import os
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from pyspark.sql import types as T
 # The split pattern of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROWS_AT_ONCE = 256
+# tiktoken overflows its stack on runs of white space some times longer than this.
+LONG_SPACE = 100_000
 
 
 class OpenSequences:
@@ -58,13 +62,29 @@ class OpenSequences:
         return sequence, self.length - free
 
 
-def load_encoding(vocabulary: str):
-    """The tokenizer of a rank file; strings of special tokens in a text are ordinary text."""
+def load_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """A function from texts to the token ids that ``tokenizers`` gives them.
+
+    tiktoken is faster and encodes most texts. Those with a special token's
+    string or a very long run of white space go to ``tokenizers`` itself, which
+    reads the JSON file of the same name beside the rank file.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    whole = Tokenizer.from_file(os.path.splitext(vocabulary)[0] + ".json")
+    special = [token.content for token in whole.get_added_tokens_decoder().values()]
+    long_space = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+    def encode(text: str) -> list[int]:
+        if any(s in text for s in special) or (len(text) >= LONG_SPACE and long_space.search(text)):
+            return whole.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", length: int = 2048, end_id: int = 0, open_sequences: int = 1024) -> DataFrame:
@@ -73,13 +93,13 @@ def pack_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text:
     Every document ends with ``end_id``; a null or empty text is that id alone.
     Only documents longer than a sequence are cut, into full pieces after a
     first one that holds the remainder. ``vocabulary`` is a rank file that all
-    executors can open. Returns per piece: the key, ``piece`` (from 0), ``start``
+    executors can open, with the tokenizer's JSON file beside it. Returns per piece: the key, ``piece`` (from 0), ``start``
     (tokens of its document before it), ``ids`` (little-endian unsigned 32-bit),
     ``sequence_id`` and ``offset``. Repeated rows are packed as often as they occur.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(vocabulary)
+        encode = load_encoder(vocabulary)
         task = TaskContext.get()
         sequences = OpenSequences(length, open_sequences, (task.partitionId() if task else 0) << 40)
         for batch in batches:
@@ -87,7 +107,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text:
                 rows = batch.slice(at, ROWS_AT_ONCE)
                 pieces = []
                 for row, value in enumerate(rows.column(1)):
-                    ids = np.asarray(encoding.encode_ordinary(value.as_py() or "") + [end_id], dtype="<u4")
+                    ids = np.asarray(encode(value.as_py() or "") + [end_id], dtype="<u4")
                     first = len(ids) % length or length
                     starts = [0, *range(first, len(ids), length)]
                     pieces += [(row, n, s, ids[s:e]) for n, (s, e) in enumerate(zip(starts, [*starts[1:], len(ids)]))]
