@@ -3,8 +3,8 @@
 A text is a tree: sections (parted by blank lines) hold paragraphs (lines),
 paragraphs hold sentences. Each node's hash covers its children's, so equal
 roots mean equal texts, and going down into branches that differ leads to the
-edit. A fingerprint writes the tree out as ``root:section,section|...`` with
-the hashes of sentences under each paragraph.
+edit. A fingerprint writes the tree out as ``root:section|section|...`` with
+the hashes of sentences under each paragraph, shortened; the root covers whole ones.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 SENTENCE = re.compile(r"[^.!?]*[.!?]*\s*")
 LONG_SENTENCE = 200
+LISTED = 8
 
 
 def _hash(children: list[str]) -> str:
@@ -36,7 +37,7 @@ def tree(text: str) -> list[list[list[str]]]:
         paragraphs = []
         for line in section.splitlines(keepends=True):
             parts = [s[i : i + LONG_SENTENCE] for s in SENTENCE.findall(line) for i in range(0, len(s), LONG_SENTENCE)]
-            paragraphs.append([xxhash.xxh3_64_hexdigest(p.encode("utf-8", "surrogatepass"))[:8] for p in parts])
+            paragraphs.append([xxhash.xxh3_64_hexdigest(p.encode("utf-8", "surrogatepass")) for p in parts])
         out.append(paragraphs)
     return out
 
@@ -45,7 +46,7 @@ def fingerprint(text: str) -> str:
     """``root:`` and then the sections (parted by ``|``), paragraphs (``;``) and sentences (``,``)."""
     sections = tree(text)
     root = _hash([_hash([_hash(p) for p in s]) for s in sections])
-    return f"{root}:" + "|".join(";".join(",".join(p) for p in s) for s in sections)
+    return f"{root}:" + "|".join(";".join(",".join(h[:LISTED] for h in p) for p in s) for s in sections)
 
 
 def likeness(a: str, b: str) -> float:
@@ -53,19 +54,25 @@ def likeness(a: str, b: str) -> float:
     if a.partition(":")[0] == b.partition(":")[0]:
         return 1.0
     x, y = (Counter(filter(None, re.split("[|;,]", f.partition(":")[2]))) for f in (a, b))
-    return 2.0 * (x & y).total() / max(1, x.total() + y.total())
+    # Other roots over the same list: at least one sentence differs beyond its shortened hash.
+    hidden = a.partition(":")[2] == b.partition(":")[2]
+    return 2.0 * ((x & y).total() - hidden) / max(1, x.total() + y.total())
 
 
 def changed_paragraphs(a: str, b: str) -> list[tuple[int, int]]:
-    """(section, paragraph) places at which the tree of ``b`` differs from that of ``a``, found by descending only where hashes differ."""
+    """(section, paragraph) places at which the tree of ``b`` differs from that of ``a``, found by descending only where hashes differ.
+
+    If only the roots differ, the shortened hashes can't tell the place, and all paragraphs are returned.
+    """
     if a.partition(":")[0] == b.partition(":")[0]:
         return []
     x, y = (f.partition(":")[2].split("|") for f in (a, b))
+    hidden = x == y
     out = []
     for s in range(max(len(x), len(y))):
         p, q = (t[s].split(";") if s < len(t) else [] for t in (x, y))
-        if p != q:
-            out += [(s, i) for i in range(max(len(p), len(q))) if p[i : i + 1] != q[i : i + 1]]
+        if hidden or p != q:
+            out += [(s, i) for i in range(max(len(p), len(q))) if hidden or p[i : i + 1] != q[i : i + 1]]
     return out
 
 
