@@ -213,12 +213,9 @@ def _compare(docs: DataFrame, meetings: DataFrame, width: int, percent: int) ->
             leader, _, cells = key
             rows = list({r[0]: r for r in sorted(rows, key=lambda r: r[2])}.values())
             rows.sort(key=lambda r: r[0] != leader)  # most are linked with the leader, and then need no other comparison
-            if len(rows) < 2:
-                found, alone = [], []
-            else:
-                ids = np.array([r[0] for r in rows])
-                found = joining_links(ids, [np.frombuffer(r[1], np.uint64) for r in rows], np.array([r[2] for r in rows]), percent)
-                alone = _not_joined(ids, found, leader) if cells > 1 else []
+            ids = np.array([r[0] for r in rows])
+            found = joining_links(ids, [np.frombuffer(r[1], np.uint64) for r in rows], np.array([r[2] for r in rows]), percent) if len(rows) > 1 else []
+            alone = _not_joined(ids, found, leader) if cells > 1 else []
             pairs = [*found, *((None, i) for i in alone)]
             return pa.record_batch([pa.array([p[0] for p in pairs], pa.int64()), pa.array([p[1] for p in pairs], pa.int64()), pa.array([leader] * len(pairs), pa.int64())], names=["u", "v", "leader"])
 
