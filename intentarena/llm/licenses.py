@@ -1,19 +1,24 @@
 """Finding licence statements by exact phrases and by an exact set-similarity join.
 
-Every line of a text is a block, every known statement a template. A template
-is found where a block holds at least ``CONTAINMENT`` of its distinct words:
+Overlapping runs of a text's words are its blocks, every known statement is a
+template. Line ends part words like spaces do. A template is found where a window
+about as long as itself holds at least ``CONTAINMENT`` of its distinct words.
+Blocks that may have such a window are found first:
 
 * length filter: a block with fewer template words than that can't match;
-* prefix filter: with words ordered by their frequency in the whole corpus,
+* prefix filter: with words ordered by their frequency in all blocks,
   a match has one of the template's few rarest words;
 * positional filter: the place of the first shared word in that order bounds
   how many more can be shared.
 
 Blocks keep only words that occur in some template, so that rows stay small.
+Only the best match of a block is kept.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +27,10 @@ from intentarena.llm.tables import stored
 WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CONTAINMENT = 0.8
+# Each block judges the matches that start in so many words of its own, and sees all that overlap them.
+OWN = 64
+# Looked for last when texts are selected; this changes no result.
+COMMON = set("a and any are by copy free in is of or person public the this to under use v version with without 0 1 2 3 4".split())
 
 PHRASES = [("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc")]
 
@@ -63,14 +72,72 @@ def phrase_places(spaced: Column, phrase: str) -> Column:
     return F.struct(n.alias("n"), F.when(found, _spaces(gaps[0])).cast("long").alias("first"), F.when(found, last).cast("long").alias("last"))
 
 
-def _best_template(blocks: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
-    """(block, label, score): the template each block contains best; ``blocks`` has block and its template words."""
+def _needed(words: int) -> int:
+    return math.ceil(words * CONTAINMENT)
+
+
+def _width(template: str) -> int:
+    """Words of a window for ``template``: as many may be foreign to it as it may lack."""
+    return math.ceil(len(template.split()) / CONTAINMENT)
+
+
+def _telling_words(templates: list[tuple[str, str]]) -> list[str]:
+    """Words of which every text that matches a template holds at least one."""
+    out = set()
+    for _, template in templates:
+        words = sorted(set(template.split()), key=lambda w: (w in COMMON, -len(w), w))
+        out.update(words[: len(words) - _needed(len(words)) + 1])
+    return sorted(out)
+
+
+def _blocks(text: Column, templates: list[tuple[str, str]]) -> Column:
+    """Blocks of ``text`` that may match: ``OWN`` words, one widest window before and two after them; foreign words are empty."""
+    known = sorted({w for _, t in templates for w in t.split()})
+    telling = _telling_words(templates)
+    width = max(_width(t) for _, t in templates)
+    least = min(_needed(len(set(t.split()))) for _, t in templates)
+    listed = lambda words: F.array(*map(F.lit, words))
+
+    def cut(words: Column) -> Column:
+        last = F.floor((F.size(words) - width - 1) / OWN).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(words, n * OWN + 1, F.lit(OWN + 3 * width)))
+
+    words = F.concat(F.array_repeat(F.lit(""), width), F.split(ascii_lower(text), GAPS))
+    blocks = F.flatten(F.transform(F.array(words), cut))
+    usable = F.filter(blocks, lambda b: F.arrays_overlap(b, listed(telling)) & (F.size(F.array_intersect(b, listed(known))) >= least))
+    short = F.transform(usable, lambda b: F.transform(b, lambda w: F.when(w.isin(known), w).otherwise("")))
+    return F.when(text.rlike(rf"(?i)(?<![a-z0-9])(?:{'|'.join(telling)})"), short).otherwise(F.array().cast("array<array<string>>"))
+
+
+def _windows(words: Column, template: Column, needed: Column, width: Column, label: Column, starts: int) -> Column:
+    """(rank, start, at) of the windows of ``words`` that match; ``at`` has the places of the words held, all from 1."""
+
+    def match(start: Column) -> Column:
+        places = lambda window: F.transform(F.array_intersect(template, window), lambda w: start + F.array_position(window, w).cast("int") - 1)
+        return F.struct(start.alias("start"), F.transform(F.array(F.slice(words, start, width)), places)[0].alias("at"))
+
+    def ranked(m: Column) -> Column:
+        held = F.size(m["at"])
+        rank = F.struct((held / F.size(template)).alias("score"), held.alias("held"), (F.array_min(m["at"]) - F.array_max(m["at"])).alias("tight"), label.alias("label"))
+        return F.struct(rank.alias("rank"), m["start"].alias("start"), m["at"].alias("at"))
+
+    # A first word that comes again before the match ends is no part of it.
+    again = lambda m: F.array_contains(F.slice(words, m["start"] + 1, F.array_max(m["at"]) - m["start"]), F.element_at(words, m["start"]))
+    begins = F.filter(F.sequence(F.lit(1), F.least(F.size(words), F.lit(starts))), lambda i: F.array_contains(template, F.element_at(words, i)))
+    found = F.filter(F.transform(begins, match), lambda m: F.size(m["at"]) >= needed)
+    return F.transform(F.filter(found, lambda m: ~again(m)), ranked)
+
+
+def _found_templates(blocks: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
+    """(block, label, score) of the templates found; ``blocks`` has block, a struct with its ``words``."""
     spark = blocks.sparkSession
+    blocks = blocks.withColumn("words", F.array_remove(F.array_distinct("block.words"), ""))
     frequency = blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("held"))
-    listed = spark.createDataFrame([(i, label, word) for i, (label, text) in enumerate(templates) for word in dict.fromkeys(text.split())], "template int, label string, word string")
+    rows = [(i, label, _width(text), word) for i, (label, text) in enumerate(templates) for word in dict.fromkeys(text.split())]
     ordered = (
-        listed.join(frequency, "word", "left")
-        .groupBy("template", "label")
+        spark.createDataFrame(rows, "template int, label string, width int, word string")
+        .join(frequency, "word", "left")
+        .groupBy("template", "label", "width")
         .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("held", F.lit(0)).alias("held"), "word")))["word"].alias("all_words"))
         .withColumn("needed", F.ceil(F.size("all_words") * CONTAINMENT).cast("int"))
     )
@@ -81,10 +148,14 @@ def _best_template(blocks: DataFrame, templates: list[tuple[str, str]]) -> DataF
     both = F.array_intersect("all_words", "words")
     first_shared = F.array_position("all_words", both[0]) - 1 == F.col("place")
     possible = F.size("all_words") - F.col("place") >= F.col("needed")
-    held = F.size(both)
-    matched = met.where(possible).where(first_shared & (held >= F.col("needed")))
-    rank = F.struct((held / F.size("all_words")).alias("score"), held.alias("held"), F.col("label"))
-    return matched.groupBy("block").agg(F.max(rank).alias("best")).select("block", "best.label", "best.score")
+    matched = met.where(possible).where(first_shared & (F.size(both) >= F.col("needed")))
+
+    widest = max(_width(t) for _, t in templates)
+    windows = _windows(F.col("block.words"), F.col("all_words"), F.col("needed"), F.col("width"), F.col("label"), OWN + 2 * widest)
+    matches = matched.select("block", windows.alias("matches")).where(F.size("matches") > 0).groupBy("block").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    own = lambda m: m["start"].between(widest + 1, widest + OWN)
+    kept = F.filter("matches", lambda m: own(m) & (m["rank"] == F.array_max(F.col("matches")["rank"])))
+    return matches.select("block", F.explode(kept).alias("m")).select("block", "m.rank.label", "m.rank.score")
 
 
 def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
@@ -101,21 +172,18 @@ def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, tem
     the labels found in any of them.
     """
     text = F.coalesce("text", F.lit(""))
-    known = sorted({w for _, t in templates for w in t.split()})
     # A phrase has letters that most texts lack in this order; only the others are written out word by word.
     hints = "|".join(GAPS.join(phrase.split()) for phrase, _ in phrases)
     spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace(ascii_lower(text), GAPS, " ")), F.lit(" "))
     spaced = F.when(text.rlike(f"(?i){hints}"), spaced).otherwise("  ")
 
-    words_of = lambda line: F.array_intersect(F.split(F.lower(line), GAPS), F.array(*map(F.lit, known)))
-    lines = F.filter(F.transform(F.split(text, r"[\r\n]+"), words_of), lambda w: F.size(w) > 0)
-    base = docs.select("doc_id", F.regexp_count(text, F.lit(WORDS)).cast("long").alias("n_words"), spaced.alias("spaced"), lines.alias("lines"))
+    base = docs.select("doc_id", F.regexp_count(text, F.lit(WORDS)).cast("long").alias("n_words"), spaced.alias("spaced"), _blocks(text, templates).alias("blocks"))
     places = [phrase_places(F.col("spaced"), phrase) for phrase, _ in phrases]
-    base = stored(base.select("doc_id", "n_words", F.array(*places).alias("places"), "lines"), "license-lines")
+    base = stored(base.select("doc_id", "n_words", F.array(*places).alias("places"), "blocks"), "license-blocks")
 
-    blocks = base.where(F.size("lines") > 0).select(F.col("doc_id").alias("block"), F.explode("lines").alias("words"))
-    found = _best_template(blocks.withColumn("block", F.struct("block", "words")), templates)
-    found = found.groupBy(F.col("block.block").alias("found_in")).agg(F.collect_set("label").alias("more"), F.max("score").alias("contained"))
+    blocks = base.where(F.size("blocks") > 0).select("doc_id", F.explode("blocks").alias("words"))
+    found = _found_templates(blocks.select(F.struct("doc_id", "words").alias("block")), templates)
+    found = found.groupBy(F.col("block.doc_id").alias("found_in")).agg(F.collect_set("label").alias("more"), F.max("score").alias("contained"))
 
     names = F.array(*[F.when(F.col("places")[i]["n"] > 0, F.lit(label)) for i, (_, label) in enumerate(phrases)])
     joined = base.join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left").withColumn("base", F.array_compact(names))
