@@ -12,7 +12,7 @@ Blocks that may have such a window are found first:
   how many more can be shared.
 
 Blocks keep only words that occur in some template, so that rows stay small.
-Only the best match of a block is kept.
+A match is dropped where a better one explains the same words.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ TEMPLATES = [
     ("gpl-2", "licensed under the gnu general public license version 2"),
     ("gpl-3", "licensed under the gnu general public license version 3"),
     ("lgpl", "licensed under the gnu lesser general public license version"),
+    ("lgpl", "licensed under the gnu lesser general public license version 2"),
+    ("lgpl", "licensed under the gnu lesser general public license version 3"),
     ("agpl-3", "licensed under the gnu affero general public license version 3"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
     ("cc-by", "licensed under cc by 4 0"),
@@ -128,6 +130,17 @@ def _windows(words: Column, template: Column, needed: Column, width: Column, lab
     return F.transform(F.filter(found, lambda m: ~again(m)), ranked)
 
 
+def _explained(match: Column, matches: Column) -> Column:
+    """Whether a better one of ``matches`` has all words of ``match``, or most of them if it lacks some of its template."""
+    held = match["rank"]["held"]
+
+    def explains(other: Column) -> Column:
+        both = F.size(F.array_intersect(match["at"], other["at"]))
+        return (other["rank"] > match["rank"]) & ((both == held) | ((match["rank"]["score"] < 1) & (2 * both > held)))
+
+    return F.exists(matches, explains)
+
+
 def _found_templates(blocks: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
     """(block, label, score) of the templates found; ``blocks`` has block, a struct with its ``words``."""
     spark = blocks.sparkSession
@@ -154,7 +167,7 @@ def _found_templates(blocks: DataFrame, templates: list[tuple[str, str]]) -> Dat
     windows = _windows(F.col("block.words"), F.col("all_words"), F.col("needed"), F.col("width"), F.col("label"), OWN + 2 * widest)
     matches = matched.select("block", windows.alias("matches")).where(F.size("matches") > 0).groupBy("block").agg(F.flatten(F.collect_list("matches")).alias("matches"))
     own = lambda m: m["start"].between(widest + 1, widest + OWN)
-    kept = F.filter("matches", lambda m: own(m) & (m["rank"] == F.array_max(F.col("matches")["rank"])))
+    kept = F.filter("matches", lambda m: own(m) & ~_explained(m, F.col("matches")))
     return matches.select("block", F.explode(kept).alias("m")).select("block", "m.rank.label", "m.rank.score")
 
 
