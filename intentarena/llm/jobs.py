@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intentarena.llm import fingerprints, licenses, mixing, near, packing, passages, pii, topk, toxicity, urls
+from intentarena.llm import fingerprints, licenses, mixing, near, packing, passages, pii, topk, toxicity, urls, warc
 from intentarena.llm.tables import read, stored, word_count
+from intentarena.session import work_dir
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -87,3 +89,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Merkle fingerprints of all documents and of an edited version of each, and how alike they are."""
     return fingerprints.edit_report(read(spark, folder, "documents", "doc_id", "text"))
+
+
+def archived_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Pages written to web archives under ``out`` (else a new shared folder), equal payloads once, and read back."""
+    out = out or f"{work_dir(spark, 'web-archives')}-{uuid.uuid4().hex}"
+    pages = read(spark, folder, "pages", "page_id", "url", "html")
+    warc.write_archives(pages, out)
+    records = warc.read_archives(spark, out)
+    kind = pages.schema["page_id"].dataType
+    return records.select(F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"), "problem")
