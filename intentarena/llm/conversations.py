@@ -158,6 +158,8 @@ def _sweep(batches: Iterator[pd.DataFrame], block: int) -> Iterator[pd.DataFrame
 
 def _edits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Follows each conversation's pointers from its last turn to its first."""
+    names = ["key", "blank", "duplicate", "truncated", "illegal", "gaps", "cost", "repaired_sha256", "audit"]
+    out, held = [], 0
     for key, block, pointers, place, *figures, last in _rows(batches):
         if last:
             at, kept, parts = place, figures, ["I"] if place == 2 else []
@@ -170,7 +172,12 @@ def _edits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             at = pointer & 3
         parts.append("".join(letters))
         if block == 0:
-            yield pd.DataFrame([(key, *kept, "".join(parts)[::-1])], columns=["key", "blank", "duplicate", "truncated", "illegal", "gaps", "cost", "repaired_sha256", "audit"])
+            out.append((key, *kept, "".join(parts)[::-1]))
+            held += 100 + len(out[-1][-1])
+        if held >= BLOCK:
+            yield pd.DataFrame(out, columns=names)
+            out, held = [], 0
+    yield pd.DataFrame(out, columns=names)
 
 
 def _plain(turns: DataFrame, key: str) -> DataFrame:
