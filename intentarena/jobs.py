@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentarena.operators import comparison as C
-from intentarena.operators import costs, dataset, generation, labels, metrics, planning, responses
-from intentarena.operators import quality
-from intentarena.plans import cache, runs
+from intentarena.operators import costs, dataset, difficulty, generation, labels, metrics, planning, quality, responses
+from intentarena.plans import cache, reports, runs
 from intentarena.functions.plan import collect_small
+from intentarena.functions.text import normalize_label
 from intentarena.session import configure
 from intentarena.sources import store, stored
 from intentarena.sources.tables import Tables
@@ -34,6 +34,13 @@ def _digest(spark: SparkSession, root: str, where: Column | None = None) -> Data
     return cache.cached(spark, "verify_calls_digest", f"{root.rstrip('/')}/verify_calls.parquet", lambda: responses.call_digest(calls))
 
 
+def _stored_digest(spark: SparkSession, root: str) -> DataFrame:
+    """The digest as a stored table, for jobs that read it more than once: the log is parsed a single time."""
+    if cache.enabled(spark):
+        return _digest(spark, root)
+    return store.materialize(_digest(spark, root), runs.fresh_dir(spark, "digest"))
+
+
 # ---- response log --------------------------------------------------------
 
 
@@ -69,7 +76,7 @@ def predictions_from_call_log(spark: SparkSession, root: str, out: str | None =
     """Stores predictions, per-call costs and statistics by run tag and model; returns the stored predictions."""
     calls = _t(spark, root).verify_calls
     path = out or runs.fresh_dir(spark, "predictions_from_call_log")
-    return runs.record_predictions(calls, path, digest=_digest(spark, root))["predictions"]
+    return runs.record_predictions(calls, path, digest=_stored_digest(spark, root))["predictions"]
 
 
 def request_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -114,12 +121,12 @@ def provider_cost_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cost_per_correct_prediction(spark: SparkSession, root: str) -> DataFrame:
-    return C.cost_per_correct(_digest(spark, root))
+    return C.cost_per_correct(_stored_digest(spark, root))
 
 
 def cost_accuracy_frontier(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return C.cost_accuracy_frontier(_digest(spark, root), t.model_roster)
+    return C.cost_accuracy_frontier(_stored_digest(spark, root), t.model_roster)
 
 
 def verification_cost_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -367,7 +374,7 @@ def parse_failure_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def temperature_sweep_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return C.temperature_sweep(_digest(spark, root))
+    return C.temperature_sweep(_stored_digest(spark, root))
 
 
 def label_routing_policy(spark: SparkSession, root: str, run_tag: str = "0.9", target: float = 0.85) -> DataFrame:
@@ -403,7 +410,7 @@ def resume_unfinished_calls(spark: SparkSession, root: str, run_tag: str = "0.9"
 def cost_ledger_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes request rows and statistics as quoted CSV by run tag and model; returns the stored rows."""
     calls = _t(spark, root).verify_calls
-    return runs.export_cost_ledger(calls, out or runs.fresh_dir(spark, "cost_ledger_export"), digest=_digest(spark, root))
+    return runs.export_cost_ledger(calls, out or runs.fresh_dir(spark, "cost_ledger_export"), digest=_stored_digest(spark, root))
 
 
 def experiment_evaluation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -444,7 +451,7 @@ def bootstrap_accuracy_intervals(spark: SparkSession, root: str, replicates: int
 
 def consensus_truth_estimation(spark: SparkSession, root: str, iterations: int = 10) -> DataFrame:
     t = _t(spark, root)
-    latest = C.latest_predictions(_digest(spark, root), t.model_roster)
+    latest = C.latest_predictions(_stored_digest(spark, root), t.model_roster)
     return quality.consensus_truth(latest, t.intent_catalog, iterations)
 
 
@@ -479,3 +486,49 @@ def label_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 def unrouted_request_report(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return planning.unrouted_requests(_digest(spark, root), t.route_rules)
+
+
+def model_cascade_simulation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return C.model_cascades(_digest(spark, root), t.model_roster, t.intent_catalog)
+
+
+def misspelt_label_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Labels in the dataset, in new and in stored predictions that are one or two edits from a catalog label."""
+    t = _t(spark, root)
+    used = dataset.clean_dataset(t.intent_samples).select(F.col("intent_type").alias("label"))
+    used = used.unionByName(C.prediction_rows(_digest(spark, root)).select(F.col("pred").alias("label")))
+    both = stored.scored_rows(t.result_rows).select(F.explode(F.array("truth", "pred")).alias("label"))
+    return labels.misspelt_labels(used.unionByName(both), t.intent_catalog)
+
+
+def difficulty_adjusted_accuracy(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Also stores every sample's difficulty under ``out``; the column ``converged`` tells whether the fit settled."""
+    t = _t(spark, root)
+    latest = C.latest_predictions(_digest(spark, root), t.model_roster)
+    return difficulty.difficulty_adjusted_accuracy(latest, out or runs.fresh_dir(spark, "difficulty"))
+
+
+def scores_after_run_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Scores the stored predictions, then merges the log's runs one after another; replaced rows no longer count."""
+    path = out or runs.fresh_dir(spark, "scores")
+    old = stored.scored_rows(_t(spark, root).result_rows).withColumn("model", stored.model_of(F.col("file_path")))
+    reports.merge_scores(old, f"{path}/counts")
+    new = C.prediction_rows(_digest(spark, root)).select("run_tag", "model", normalize_label(F.col("truth")).alias("truth"), "pred")
+    store.write_partitioned(new, f"{path}/new", ["run_tag", "model"])
+    arrived = spark.read.schema(new.schema).parquet(f"{path}/new")
+    for run in collect_small(arrived.select("run_tag").distinct()):
+        reports.merge_scores(arrived.where(F.col("run_tag") == run.run_tag), f"{path}/counts")
+    return reports.current_scores(spark, f"{path}/counts")
+
+
+def comparison_report_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes ``<run tag>/summary.csv`` (costs) and ``<run tag>/model_metrics_summary.csv`` (quality); returns what the files hold."""
+    t = _t(spark, root)
+    path = out or runs.fresh_dir(spark, "comparison-reports")
+    wide = stored.cost_comparison_wide(stored.cost_report_parse(t.ledger_lines), t.model_roster, costs.SUMMARY_STATISTICS)
+    cost_columns, quality_columns = list(costs.SUMMARY_STATISTICS), list(runs.QUALITY_METRICS)
+    reports.write_report_files(store.six_significant(wide, cost_columns), ["model_pos", "model"], path, "summary.csv")
+    reports.write_report_files(runs.configured_leaderboard(t.result_rows, t.model_roster), ["rank", "model"], path, "model_metrics_summary.csv")
+    read = [reports.read_report_files(spark, path, *file) for file in (("summary.csv", cost_columns), ("model_metrics_summary.csv", quality_columns))]
+    return read[0].unionByName(read[1])

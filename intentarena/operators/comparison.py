@@ -34,13 +34,13 @@ def _cost(c1: str = "prompt_cost_usd", c2: str = "completion_cost_usd") -> Colum
     return F.col(c1) + F.col(c2)
 
 
-def latest_predictions(digest: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per (run tag, sample, configured model) the prediction with the largest (sent_at, call_id)."""
+def latest_predictions(digest: DataFrame, roster: DataFrame, *more: str) -> DataFrame:
+    """Per (run tag, sample, configured model) the prediction with the largest (sent_at, call_id), with ``more`` of its columns."""
     rows = prediction_rows(digest).join(small(configured_models(roster)), "model")
     key = F.struct("sent_at", "call_id")
     return rows.groupBy("run_tag", "sample_id", "model").agg(
-        F.max_by(F.struct("pred", "truth", "text", "sent_at", "call_id"), key).alias("x")
-    ).select("run_tag", "sample_id", "model", "x.pred", "x.truth", "x.text", "x.sent_at", "x.call_id")
+        F.max_by(F.struct("pred", "truth", "text", "sent_at", "call_id", *more), key).alias("x")
+    ).select("run_tag", "sample_id", "model", "x.pred", "x.truth", "x.text", "x.sent_at", "x.call_id", *[f"x.{c}" for c in more])
 
 
 def _sample_truth(latest: DataFrame) -> DataFrame:
@@ -401,3 +401,27 @@ def error_audit_sample(digest: DataFrame, seed: int = 7, per_cell: int = 5) -> D
         salt=F.col("_h"),
     )
     return picked.select("call_id", "run_tag", "model", "truth", "pred", "text")
+
+
+def model_cascades(digest: DataFrame, roster: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Accuracy and cost of asking one model, and a second only where the first finds no intent.
+
+    One row per run tag and ordered pair of models over the samples that both
+    classified. A sample is passed on if the first label is ``None`` or not in
+    the catalog. A sample has at most one row per configured model, so the
+    pairs built on its row are bounded by the roster.
+    """
+    labels = [r["label"] for r in collect_small(catalog.select("label")) if r["label"] != NONE_LABEL]
+    latest = latest_predictions(digest, roster, "prompt_cost_usd", "completion_cost_usd")
+    passed = ~F.col("pred").isin(labels) if labels else F.lit(True)
+    judged = latest.withColumn("m", F.struct("model", "pred", "truth", passed.alias("passed_on"), _cost().alias("cost")))
+    answers = judged.groupBy("run_tag", "sample_id").agg(F.collect_list("m").alias("ms"))
+    pairs = answers.select("run_tag", F.explode("ms").alias("a"), "ms").select("run_tag", "a", F.explode("ms").alias("b")).where("a.model <> b.model")
+    standing = F.when(F.col("a.passed_on"), F.col("b.pred")).otherwise(F.col("a.pred"))
+    cost = F.col("a.cost") + F.when(F.col("a.passed_on"), F.col("b.cost")).otherwise(F.lit(0))
+    return pairs.groupBy("run_tag", F.col("a.model").alias("first_model"), F.col("b.model").alias("second_model")).agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count_if("a.passed_on").alias("passed_on"),
+        (F.count_if(standing == F.col("a.truth")) / F.count(F.lit(1))).alias("accuracy"),
+        (F.sum(cost).cast("double") / F.count(F.lit(1))).alias("avg_cost_usd"),
+    )

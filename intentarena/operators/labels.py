@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentarena.functions.plan import collect_small, dense_sequence, small
@@ -144,3 +144,32 @@ def spelling_variants(dataset_labels: DataFrame, predicted_labels: DataFrame, ca
     exact = small(catalog.select("label"))
     variants = seen.join(exact, "label", "left_anti").withColumn("_f", folded(F.col("label")))
     return variants.join(cat, "_f").select("source", "label", "catalog_label", "n")
+
+
+def _without_one(text: Column) -> Column:
+    """Every text that deleting one character of ``text`` gives."""
+    cut = lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))
+    return F.when(F.length(text) > 0, F.transform(F.sequence(F.lit(1), F.length(text)), cut)).otherwise(F.array().cast("array<string>"))
+
+
+def _shortened(text: Column) -> Column:
+    """``text`` with up to two characters deleted; two texts within two edits share one of these."""
+    once = _without_one(text)
+    return F.array_distinct(F.concat(F.array(text), once, F.flatten(F.transform(once, _without_one))))
+
+
+def misspelt_labels(labels: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Labels that are no catalog label, but one or two edits away from one, with how often they are used.
+
+    ``labels`` has one ``label`` per use. Candidates meet in an index of texts
+    with up to two characters deleted, so labels are never compared with the
+    whole catalog; the true distance is then computed.
+    """
+    known = catalog.select(F.col("label").alias("catalog_label")).where("catalog_label is not null").distinct()
+    used = labels.where("label is not null").groupBy("label").agg(F.count(F.lit(1)).alias("uses"))
+    others = used.join(small(known), F.col("label") == F.col("catalog_label"), "left_anti")
+    longest = known.agg(F.coalesce(F.max(F.length("catalog_label")), F.lit(0))).first()[0]
+    near = others.where(F.length("label") <= longest + 2).select("label", "uses", F.explode(_shortened(F.col("label"))).alias("part"))
+    index = known.select("catalog_label", F.explode(_shortened(F.col("catalog_label"))).alias("part"))
+    met = near.join(index, "part").select("label", "catalog_label", "uses").distinct()
+    return met.withColumn("distance", F.levenshtein("label", "catalog_label")).where("distance <= 2").select("label", "catalog_label", "distance", "uses")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -205,3 +206,36 @@ def ngram_baseline(records: DataFrame, catalog: DataFrame, test_mod: int = 5, ca
         .withColumn("score", F.col("lprior") - F.col("m") * F.col("lnorm") + F.coalesce(F.col("hit"), F.lit(0.0)))
     )
     return scores.groupBy("sample_id", "truth").agg(F.max_by("label", F.struct("score", F.col("label"))).alias("pred"))
+
+
+def lasting_bounds(n: int, correct: int, miss: float = 0.05) -> tuple[float, float]:
+    """The accuracies that ``correct`` of ``n`` independent predictions don't speak against.
+
+    An accuracy stays while its likelihood is at least ``miss`` times the mean
+    likelihood of all accuracies. By Ville's inequality the chance that the
+    true one is ever left out, at any ``n``, is at most ``miss``.
+    """
+    wrong = n - correct
+    least = math.log(miss) + math.lgamma(correct + 1) + math.lgamma(wrong + 1) - math.lgamma(n + 2)
+
+    def stays(p: float) -> bool:
+        return (correct * math.log(p) if correct else 0.0) + (wrong * math.log1p(-p) if wrong else 0.0) >= least
+
+    def border(inside: float, outside: float) -> float:
+        for _ in range(100):
+            middle = (inside + outside) / 2
+            inside, outside = (middle, outside) if stays(middle) else (inside, middle)
+        return inside
+
+    best = correct / n if n else 0.5
+    return (border(best, 0.0) if correct else 0.0), (border(best, 1.0) if wrong else 1.0)
+
+
+def with_lasting_bounds(totals: DataFrame) -> DataFrame:
+    """``totals`` (one row a group, with n and correct) with the bounds ``low`` and ``high`` of accuracy."""
+
+    @F.pandas_udf("low double, high double")
+    def bounds(n: pd.Series, correct: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([lasting_bounds(*pair) for pair in zip(n.tolist(), correct.tolist())], columns=["low", "high"])
+
+    return totals.withColumn("_b", bounds("n", "correct")).select(*totals.columns, "_b.low", "_b.high")

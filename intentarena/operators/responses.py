@@ -101,10 +101,10 @@ def key_events(body: Column) -> Column:
 def first_finish(body: Column) -> Column:
     """Variant of the first ``workflow_finished`` event, or null.
 
-    Only lines mentioning the event name are parsed, which keeps the status
-    and answer of a call cheap even for long streams.
+    Only lines that mention the event name, or hold an escape that could spell
+    it, are parsed; this keeps status and answer cheap even for long streams.
     """
-    cands = F.filter(data_payloads(body), lambda p: p.contains(FINISH_EVENT))
+    cands = F.filter(data_payloads(body), lambda p: p.contains(FINISH_EVENT) | p.contains("\\u"))
     parsed = jsonx.parse_strict_array(cands, objects_only=True)
     finishes = F.filter(parsed, lambda x: jsonx.get_string(x["v"], "$.event") == F.lit(FINISH_EVENT))
     return F.get(finishes, 0)["v"]

@@ -56,13 +56,17 @@ def _complete_copies(spark: SparkSession, folder: str) -> list[str]:
     return sorted(done)
 
 
+def enabled(spark: SparkSession) -> bool:
+    return spark.conf.get(CACHE_KEY, "false").lower() == "true"
+
+
 def cached(spark: SparkSession, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
     """``build()``'s result, written once per version of ``source`` and read back afterwards.
 
     Each build writes its own sub-folder, so jobs that miss the cache at the
     same time never overwrite each other; readers take any committed copy.
     """
-    if spark.conf.get(CACHE_KEY, "false").lower() != "true":
+    if not enabled(spark):
         return build()
     folder = work_dir(spark, f"cache/{name}/{__version__}/{fingerprint(spark, source)}")
     copies = _complete_copies(spark, folder)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from intentarena.operators.inference import Backend, run_inference
 from intentarena.schemas import GEN_CALLS, VERIFY_CALLS
 from intentarena.session import work_dir
 from intentarena.sources import files, store, stored
+from intentarena.sources.store import materialize
 
 PREDICTION_COLUMNS = ["call_id", "run_tag", "model", "sample_id", "text", "groundtruth_intent", "predict_intent", "parse_status"]
 
@@ -29,12 +30,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, f"{name}/{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once and return a DataFrame reading the written table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # ---- dataset ---------------------------------------------------------------
 
 
@@ -402,7 +397,12 @@ def verify_models(samples: DataFrame, roster: DataFrame, rules: DataFrame, backe
 
 
 def generation_requests(catalog: DataFrame, roster: DataFrame, count: int, batches: int) -> DataFrame:
-    plan = planning.generation_plan(catalog, count, batches).withColumn("prompt", planning.generation_prompt_column(catalog))
+    return writer_requests(planning.generation_plan(catalog, count, batches), catalog, roster)
+
+
+def writer_requests(plan: DataFrame, catalog: DataFrame, roster: DataFrame) -> DataFrame:
+    """The requests of a generation plan, with the writer model's name, prompt and payload."""
+    plan = plan.withColumn("prompt", planning.generation_prompt_column(catalog))
     writer = planning.collect_small(roster.filter(F.col("role") == "writer").select("model"))
     model = writer[0]["model"] if writer else None
     named = plan.withColumn("query", F.col("prompt")).withColumn("conversation_uid", F.col("request_id"))
@@ -419,7 +419,12 @@ def generate_dataset(catalog: DataFrame, roster: DataFrame, backend: Backend, da
     summary row with ``success`` false.
     """
     reqs = generation_requests(catalog, roster, count, batches)
-    sent = store_responses(reqs, backend, f"{out}/_responses", partitions, mode="overwrite", timeout=GENERATE_TIMEOUT)
+    return send_generation(reqs, catalog, backend, dataset_store, out, partitions)
+
+
+def send_generation(requests: DataFrame, catalog: DataFrame, backend: Backend, dataset_store: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Send generation requests once each and append the sentences they return; returns this batch's sentences."""
+    sent = store_responses(requests, backend, f"{out}/_responses", partitions, mode="overwrite", timeout=GENERATE_TIMEOUT)
     log = sent.select(
         F.abs(F.xxhash64("request_id")).alias("call_id"), F.lit("generated").alias("run_tag"),
         F.col("request_id").alias("conversation_uid"), "stage", F.col("generate_count").cast("string").alias("generate_count"),
@@ -430,6 +435,33 @@ def generate_dataset(catalog: DataFrame, roster: DataFrame, backend: Backend, da
     return append_generated(calls, catalog, dataset_store, out)
 
 
+def top_up_dataset(
+    clean: DataFrame, catalog: DataFrame, roster: DataFrame, backend: Backend, dataset_store: str, out: str, target: int | None = None, count: int = 5, partitions: int | None = None
+) -> DataFrame:
+    """Ask the writer model for the sentences that labels lack to reach ``target`` records.
+
+    ``target`` is by default the number of records of the fullest label.
+    Sentences that earlier runs added to ``dataset_store`` count, so a rerun asks
+    only for what is still missing. Returns the labels that were short, as they
+    were before: code, intent_type, records, missing and requests.
+    """
+    spark = clean.sparkSession
+    held = clean.select("intent_type")
+    if exists(spark, dataset_store):
+        held = held.unionByName(spark.read.schema("intent_type string").parquet(dataset_store).select("intent_type"))
+    counts = held.groupBy("intent_type").agg(F.count(F.lit(1)).alias("records"))
+    labelled = catalog.select("code", F.col("label").alias("intent_type")).join(counts, "intent_type", "left").na.fill(0, ["records"])
+    wanted = F.lit(target).cast("long") if target is not None else F.max("records").over(Window.partitionBy(F.lit(0)))  # one row a label
+    short = labelled.withColumn("missing", wanted - F.col("records")).where("missing > 0")
+    short = materialize(short.select("code", "intent_type", "records", "missing", F.ceil(F.col("missing") / count).alias("requests")), f"{out}/missing")
+    rid = F.sha2(F.concat_ws("|", F.lit("top up"), "code", "records", "batch", F.lit(count)), 256)
+    plan = short.withColumn("batch", F.explode(F.sequence(F.lit(1), F.col("requests")))).select(
+        F.col("batch").cast("int").alias("batch"), "code", "intent_type", F.lit(count).alias("generate_count"), F.lit(planning.GENERATION_STAGE).alias("stage"), rid.alias("request_id")
+    )
+    send_generation(materialize(writer_requests(plan, catalog, roster), f"{out}/_requests"), catalog, backend, dataset_store, out, partitions)
+    return short
+
+
 def append_generated(gen_calls: DataFrame, catalog: DataFrame, dataset_store: str, out: str, fmt: str = "parquet") -> DataFrame:
     """Generated sentences with codes appended to the dataset store by code; summary written.
 
@@ -478,15 +510,16 @@ def resume(plan: DataFrame, call_log: str, run_tag: str, backend: Backend, parti
     missing = missing_requests(plan, logged, run_tag, keep_plan_columns=True)
     tried = logged.filter(F.col("run_tag") == run_tag).groupBy("sample_id", "model").agg(F.max("attempt").alias("tried"))
     missing = missing.join(tried, ["sample_id", "model"], "left")
+    pending = f"{call_log.rstrip('/')}_pending/{uuid.uuid4().hex}"
     todo = materialize(
         missing.select(
             F.sha2(F.concat_ws("|", F.lit("verify"), F.lit(run_tag), "sample_id", "model", F.expr("uuid()")), 256).alias("request_id"),
             "sample_id", "model", "text", "groundtruth_intent", "stage", (F.coalesce("tried", F.lit(0)) + 1).cast("int").alias("attempt"),
         ),
-        f"{call_log.rstrip('/')}_pending/{uuid.uuid4().hex}",
+        f"{pending}/requests",
     )
     reqs = todo.withColumn("payload", planning.payload_column())
-    answered = run_inference(reqs, backend, partitions, timeout=CLASSIFY_TIMEOUT).select(
+    answered = store_responses(reqs, backend, f"{pending}/responses", partitions).select(
         F.abs(F.xxhash64("request_id")).alias("call_id"), F.lit(run_tag).alias("run_tag"), "sample_id", "model", "stage",
         "text", "groundtruth_intent", "attempt", F.current_timestamp().alias("sent_at"),
         F.current_timestamp().alias("logged_at"), F.col("http_status").cast("int"), "error", "body",

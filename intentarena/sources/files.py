@@ -13,6 +13,8 @@ parallelism comes from the number of files; each file is one task's work.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,3 +89,42 @@ def read_result_files(spark: SparkSession, pattern: str) -> DataFrame:
 def read_ledger_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Raw lines of ``cost.csv`` reports, as the ledger-lines table."""
     return _lines(spark, pattern)
+
+
+def read_result_folders(spark: SparkSession, root: str, archives: str = "", run_tags: list[str] | None = None, models: list[str] | None = None) -> DataFrame:
+    """Numbered lines of all files in ``root/<archives>/verify_dataset/<run tag>/<model>/``.
+
+    ``archives`` may be a pattern such as ``archive/*``. Folders of other run
+    tags or models than those asked for are not opened. A line ends with LF or
+    CR LF and keeps everything else. Files may be of any size: they are read in
+    pieces, whose line counts then number the lines. ``file_path`` starts below ``root``.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [f.getPath() for f in fs.globStatus(path("/".join(filter(None, [root, archives, "verify_dataset/*/*"])))) or [] if f.isDirectory()]
+    wanted = lambda name, names: names is None or name in names
+    folders = [str(f) for f in found if wanted(f.getName(), models) and wanted(f.getParent().getName(), run_tags)]
+    if not folders:
+        return spark.createDataFrame([], "file_path string, run_tag string, model string, line_no long, line string")
+    # Names may hold characters that mean something in a path pattern.
+    escaped = [re.sub(r"([\[\]{}*?\\\\])", r"\\\1", folder) for folder in folders]
+    read = spark.read.option("lineSep", "\n").text(escaped)
+    pieces = read.select(
+        F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_block_start").alias("piece"), F.monotonically_increasing_id().alias("at"), F.regexp_replace("value", r"\r\z", "").alias("line")
+    )
+    before = Window.partitionBy("uri").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = pieces.groupBy("uri", "piece").agg(F.count(F.lit(1)).alias("lines")).select("uri", "piece", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("earlier"))
+    own = F.row_number().over(Window.partitionBy("uri", "piece").orderBy("at"))
+    numbered = pieces.withColumn("own", own).join(sizes, ["uri", "piece"])
+    # Local paths are written with one slash or three.
+    decoded = lambda uri: F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
+    top = decoded(F.lit(fs.makeQualified(path(root)).toUri().toString()))
+    below = F.substring_index(decoded(F.col("uri")), "verify_dataset/", -1)
+    file_path = F.expr("substring(path, top_length + 2)")
+    return numbered.withColumn("path", decoded(F.col("uri"))).withColumn("top_length", F.length(top)).select(
+        file_path.alias("file_path"),
+        F.split(below, "/")[0].alias("run_tag"),
+        F.split(below, "/")[1].alias("model"),
+        (F.col("earlier") + F.col("own")).alias("line_no"),
+        "line",
+    )
