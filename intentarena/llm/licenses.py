@@ -34,8 +34,10 @@ COMMON = set("a and any are by copy free in is of or person public the this to u
 
 PHRASES = [("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc")]
 
+# Usual statements, by the labels they give.
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("apache-2", "licensed under the apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("gpl-2", "licensed under the gnu general public license version 2"),
@@ -44,15 +46,35 @@ TEMPLATES = [
     ("lgpl", "licensed under the gnu lesser general public license version 2"),
     ("lgpl", "licensed under the gnu lesser general public license version 3"),
     ("agpl-3", "licensed under the gnu affero general public license version 3"),
+    ("gpl-2", "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license"),
+    ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license"),
+    ("lgpl", "under the terms of the gnu library general public license as published by the free software foundation either version 2 of the license"),
+    ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license"),
+    ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license"),
+    ("agpl-3", "under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "licensed under cc by 4 0"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-sa", "licensed under cc by sa 4 0"),
-    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
     ("cc0", "dedicated to the public domain under cc0 1 0 universal"),
 ]
+for _short, _long in {"by": "", "by sa": "sharealike ", "by nd": "noderivatives ", "by nc": "noncommercial ", "by nc sa": "noncommercial sharealike ", "by nc nd": "noncommercial noderivatives "}.items():
+    _label = f"cc-{_short.replace(' ', '-')}"
+    TEMPLATES += [(_label, f"licensed under cc {_short} 4 0"), (_label, f"licensed under a creative commons attribution {_long}4 0 international license")]
+
+# Lines that name licences by identifiers, and the label of each identifier without "-only", "-or-later" or "+".
+TAG = "SPDX-License-Identifier:"
+IDENTIFIERS = {
+    "mit": "mit", "isc": "isc", "apache-2.0": "apache-2", "bsd-2-clause": "bsd", "bsd-3-clause": "bsd", "gpl-2.0": "gpl-2", "gpl-3.0": "gpl-3",
+    "lgpl-2.0": "lgpl", "lgpl-2.1": "lgpl", "lgpl-3.0": "lgpl", "agpl-3.0": "agpl-3", "mpl-2.0": "mpl-2", "cc0-1.0": "cc0",
+    "cc-by-4.0": "cc-by", "cc-by-sa-4.0": "cc-by-sa", "cc-by-nd-4.0": "cc-by-nd", "cc-by-nc-4.0": "cc-by-nc", "cc-by-nc-sa-4.0": "cc-by-nc-sa", "cc-by-nc-nd-4.0": "cc-by-nc-nd",
+}
+
+
+def tagged_labels(text: Column) -> Column:
+    """Labels of the identifiers in a text's licence tags."""
+    lines = F.regexp_extract_all(text, F.lit(rf"{TAG}([^\r\n]*)"), F.lit(1))
+    names = F.flatten(F.transform(lines, lambda line: F.regexp_extract_all(ascii_lower(line), F.lit("[a-z0-9.-]+"), F.lit(0))))
+    known = F.create_map(*[F.lit(x) for pair in IDENTIFIERS.items() for x in pair])
+    labels = F.transform(names, lambda name: F.try_element_at(known, F.regexp_replace(name, "-(only|or-later)$", "")))
+    return F.when(text.contains(TAG), F.array_compact(labels)).otherwise(F.array().cast("array<string>"))
 
 
 def ascii_lower(text: Column) -> Column:
@@ -178,8 +200,8 @@ def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, tem
     ``phrases`` and ``templates`` are short lists of lower-case words and their
     labels. Returns doc_id, n_words, n_base (all places of phrases), first_word
     and last_word (their smallest and largest first word, null without any),
-    base_labels (of phrases), labels (of phrases and templates), both distinct,
-    sorted and comma-joined, and score: 1 for a phrase, else the largest
+    base_labels (of phrases), labels (of phrases, templates and licence tags),
+    both distinct, sorted and comma-joined, and score: 1 for a phrase or tag, else the largest
     containment of a template found, else 0. Rows that repeat a doc_id share
     the labels found in any of them.
     """
@@ -189,9 +211,9 @@ def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, tem
     spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace(ascii_lower(text), GAPS, " ")), F.lit(" "))
     spaced = F.when(text.rlike(f"(?i){hints}"), spaced).otherwise("  ")
 
-    base = docs.select("doc_id", F.regexp_count(text, F.lit(WORDS)).cast("long").alias("n_words"), spaced.alias("spaced"), _blocks(text, templates).alias("blocks"))
+    base = docs.select("doc_id", F.regexp_count(text, F.lit(WORDS)).cast("long").alias("n_words"), spaced.alias("spaced"), _blocks(text, templates).alias("blocks"), tagged_labels(text).alias("tagged"))
     places = [phrase_places(F.col("spaced"), phrase) for phrase, _ in phrases]
-    base = stored(base.select("doc_id", "n_words", F.array(*places).alias("places"), "blocks"), "license-blocks")
+    base = stored(base.select("doc_id", "n_words", F.array(*places).alias("places"), "blocks", "tagged"), "license-blocks")
 
     blocks = base.where(F.size("blocks") > 0).select("doc_id", F.explode("blocks").alias("words"))
     found = _found_templates(blocks.select(F.struct("doc_id", "words").alias("block")), templates)
@@ -208,6 +230,6 @@ def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, tem
         F.array_min(F.col("places")["first"]).alias("first_word"),
         F.array_max(F.col("places")["last"]).alias("last_word"),
         listed(F.col("base")).alias("base_labels"),
-        listed(F.concat("base", F.coalesce("more", F.array().cast("array<string>")))).alias("labels"),
-        F.when(n_base > 0, 1.0).otherwise(F.coalesce("contained", F.lit(0.0))).alias("score"),
+        listed(F.concat("base", "tagged", F.coalesce("more", F.array().cast("array<string>")))).alias("labels"),
+        F.when((n_base > 0) | (F.size("tagged") > 0), 1.0).otherwise(F.coalesce("contained", F.lit(0.0))).alias("score"),
     )
