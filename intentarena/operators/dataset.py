@@ -74,8 +74,8 @@ SELECT code, records, distinct_texts, records / sum(records) OVER () AS share FR
 def length_limit_exposure(clean: DataFrame, catalog: DataFrame, limit: int = 200) -> DataFrame:
     """Per label code: records, how many exceed the classifier's input limit, and the longest.
 
-    Requests over the limit are rejected rather than truncated, so this is
-    the share of each label that a verification run cannot score.
+    Such requests are sent whole, but break a limit that the classifier
+    declares, so their answers deserve a look.
     """
     coded = attach_code(clean, catalog, "intent_type", "code")
     n = F.length("text")
