@@ -3,23 +3,21 @@
 A text is a tree: sections (parted by blank lines) hold paragraphs (lines),
 paragraphs hold sentences. Each node's hash covers its children's, so equal
 roots mean equal texts, and going down into branches that differ leads to the
-edit. A fingerprint writes the tree out as ``root:section|section|...`` with
-the hashes of sentences under each paragraph, shortened; the root covers whole ones.
+edit. A fingerprint writes the tree out: ``root:section|section|...``, where a
+section is its hash and ``paragraph;paragraph;...``, and a paragraph its hash and
+those of its sentences. Only the last are shortened.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 SENTENCE = re.compile(r"[^.!?]*[.!?]*\s*")
 LONG_SENTENCE = 200
@@ -30,113 +28,75 @@ def _hash(children: list[str]) -> str:
     return xxhash.xxh3_64_hexdigest(",".join(children))
 
 
-def tree(text: str) -> list[list[list[str]]]:
-    """Sentence hashes by section and paragraph; a sentence of over 200 characters counts as several."""
-    out = []
+def fingerprint(text: str) -> str:
+    """The written tree of ``text``; a sentence of over 200 characters counts as several."""
+    sections, hashes = [], []
     for section in re.split(r"(?<=\n)(?=\n)", text):
-        paragraphs = []
+        paragraphs, inner = [], []
         for line in section.splitlines(keepends=True):
             parts = [s[i : i + LONG_SENTENCE] for s in SENTENCE.findall(line) for i in range(0, len(s), LONG_SENTENCE)]
-            paragraphs.append([xxhash.xxh3_64_hexdigest(p.encode("utf-8", "surrogatepass")) for p in parts])
-        out.append(paragraphs)
-    return out
+            leaves = [xxhash.xxh3_64_hexdigest(p.encode("utf-8", "surrogatepass")) for p in parts]
+            inner.append(_hash(leaves))
+            paragraphs.append(f"{inner[-1]}={','.join(h[:LISTED] for h in leaves)}")
+        hashes.append(_hash(inner))
+        sections.append(f"{hashes[-1]}/{';'.join(paragraphs)}")
+    return f"{_hash(hashes)}:{'|'.join(sections)}"
 
 
-def fingerprint(text: str) -> str:
-    """``root:`` and then the sections (parted by ``|``), paragraphs (``;``) and sentences (``,``)."""
-    sections = tree(text)
-    root = _hash([_hash([_hash(p) for p in s]) for s in sections])
-    return f"{root}:" + "|".join(";".join(",".join(h[:LISTED] for h in p) for p in s) for s in sections)
+def _root(fingerprint: str) -> str:
+    return fingerprint.partition(":")[0]
+
+
+def _sentences(fingerprint: str) -> Counter[str]:
+    paragraphs = re.findall("=([^;|]*)", fingerprint)
+    return Counter(h for p in paragraphs for h in p.split(",") if h)
 
 
 def likeness(a: str, b: str) -> float:
     """The share of sentences that two fingerprints have in common, 0 to 1; equal roots give 1."""
-    if a.partition(":")[0] == b.partition(":")[0]:
+    if _root(a) == _root(b):
         return 1.0
-    x, y = (Counter(filter(None, re.split("[|;,]", f.partition(":")[2]))) for f in (a, b))
-    # Other roots over the same list: at least one sentence differs beyond its shortened hash.
-    hidden = a.partition(":")[2] == b.partition(":")[2]
-    return 2.0 * ((x & y).total() - hidden) / max(1, x.total() + y.total())
+    x, y = _sentences(a), _sentences(b)
+    # Other roots over the same sentences: at least one differs beyond its shortened hash, or in its place.
+    return 2.0 * ((x & y).total() - (x == y)) / max(1, x.total() + y.total())
 
 
 def changed_paragraphs(a: str, b: str) -> list[tuple[int, int]]:
-    """(section, paragraph) places at which the tree of ``b`` differs from that of ``a``, found by descending only where hashes differ.
-
-    If only the roots differ, the shortened hashes can't tell the place, and all paragraphs are returned.
-    """
-    if a.partition(":")[0] == b.partition(":")[0]:
+    """(section, paragraph) places at which two fingerprints differ, found by descending only where hashes do."""
+    if _root(a) == _root(b):
         return []
-    x, y = (f.partition(":")[2].split("|") for f in (a, b))
-    hidden = x == y
+    sections = [f.partition(":")[2].split("|") for f in (a, b)]
     out = []
-    for s in range(max(len(x), len(y))):
-        p, q = (t[s].split(";") if s < len(t) else [] for t in (x, y))
-        if hidden or p != q:
-            out += [(s, i) for i in range(max(len(p), len(q))) if hidden or p[i : i + 1] != q[i : i + 1]]
+    for s in range(max(map(len, sections))):
+        hashes, paragraphs = zip(*(own[s].split("/") if s < len(own) else ("", "") for own in sections))
+        if hashes[0] != hashes[1]:
+            listed = [[p.partition("=")[0] for p in own.split(";")] if own else [] for own in paragraphs]
+            out += [(s, i) for i in range(max(map(len, listed))) if listed[0][i : i + 1] != listed[1][i : i + 1]]
     return out
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """(part, last, doc_id, text) such that within a part, in that order, each document stands before the next by doc_id.
+def compare_versions(docs: DataFrame, versions: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The fingerprint of each text and of other versions of it, and how alike they are.
 
-    Documents are dealt by quantiles of doc_id. The first of each part is sent
-    to the part before it too, marked ``last``; the very first follows the very last.
-    """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    known = F.coalesce(F.col("doc_id"), F.lit(-(2**63)))
-    borders = np.unique(docs.select(known.cast("double").alias("id")).approxQuantile("id", [i / parts for i in range(1, parts)], 0.1 / parts))
-
-    @F.pandas_udf("int")
-    def part_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(borders, ids.to_numpy().astype(float), side="right"))
-
-    # At most one row for each part.
-    firsts = docs.select(known.alias("id")).groupBy(part_of("id").alias("part")).agg(F.min("id").alias("id")).orderBy("part").collect()
-    before = {r.id: firsts[i - 1].part for i, r in enumerate(firsts)}
-    if not before:
-        return docs.select(F.lit(0).alias("part"), F.lit(False).alias("last"), "doc_id", "text")
-    also = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])
-    own = F.struct(part_of(known).alias("part"), F.lit(False).alias("last"))
-    extra = F.struct(F.element_at(also, known).alias("part"), F.lit(True).alias("last"))
-    sent = docs.select("doc_id", "text", F.explode(F.filter(F.array(own, extra), lambda p: p["part"].isNotNull())).alias("to"))
-    return sent.select("to.part", "to.last", "doc_id", "text").repartition(parts, "part").sortWithinPartitions("part", "last", F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
-
-
-def edit_report(docs: DataFrame) -> DataFrame:
-    """Fingerprints of each text and of the text with its last quarter replaced by the start of the next document.
-
-    ``docs`` has doc_id and text; null texts are empty. The next document is
-    the next row by doc_id (equal ids in a fixed order, null first); the first
-    follows the last. Returns doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited and near_next (likeness of its fingerprint
-    to the edited text's and to the next document's).
+    ``versions`` names columns that hold texts. Returns the key, fingerprint,
+    and for each version its fingerprint (``<version>_fingerprint``) and
+    ``near_<version>``, their likeness from 0 to 1. Null texts are empty; rows
+    are judged one by one, repeated ones too, and other columns are left out.
     """
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    names = ["key", "fingerprint", *[f"{v}_fingerprint" for v in versions], *[f"near_{v}" for v in versions]]
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = None, None
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lru_cache(maxsize=4)(fingerprint)  # versions are often neighbours' texts
         for batch in batches:
-            out = []
-            for now, last, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3)):
-                text = text.as_py() or ""
-                if now != part:
-                    part, before = now, None
-                elif before is None:
-                    continue  # a further copy of the next part's first document
-                own = fingerprint(text)
-                if before is not None:
-                    previous_id, previous, its = before
-                    n = len(previous) // 4
-                    edited = previous[: len(previous) - n] + text[:n]
-                    changed = fingerprint(edited)
-                    sha = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-                    out.append((previous_id, len(previous), sha, its, changed, likeness(its, changed), likeness(its, own)))
-                before = None if last else (doc_id, text, own)
-                if len(out) >= 256:
-                    yield pa.record_batch([pa.array([r[c] for r in out], t) for c, t in enumerate(types)], names=names)
-                    out = []
-            yield pa.record_batch([pa.array([r[c] for r in out], t) for c, t in enumerate(types)], names=names)
-
-    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return with_next(docs).mapInArrow(report, schema)
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                own, *others = ([] for _ in part.columns[1:])
+                for texts in zip(*part.columns[1:]):
+                    for prints, value in zip((own, *others), texts):
+                        prints.append(known(value.as_py() or ""))
+                near = [pa.array(map(likeness, own, other), pa.float64()) for other in others]
+                yield pa.record_batch([part.column(0), *(pa.array(p, pa.string()) for p in (own, *others)), *near], names=names)
+
+    kind = docs.schema[key].dataType.simpleString()
+    schema = ", ".join([f"key {kind}", *(f"`{n}` {'double' if n.startswith('near_') else 'string'}" for n in names[1:])])
+    return docs.select(key, text, *versions).mapInArrow(compare, schema).withColumnRenamed("key", key)

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intentarena.llm import fingerprints, licenses, mixing, near, packing, passages, pii, topk, toxicity, urls, warc
+from intentarena.llm import licenses, mixing, near, packing, passages, pii, topk, toxicity, urls, warc
 from intentarena.llm.tables import read, stored, word_count
 from intentarena.session import work_dir
 
@@ -86,11 +86,6 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near.near_duplicates(read(spark, folder, "documents", "doc_id", "text"), width=2)
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Merkle fingerprints of all documents and of an edited version of each, and how alike they are."""
-    return fingerprints.edit_report(read(spark, folder, "documents", "doc_id", "text"))
-
-
 def archived_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Pages written to web archives under ``out`` (else a new shared folder), equal payloads once, and read back."""
     out = out or f"{work_dir(spark, 'web-archives')}-{uuid.uuid4().hex}"

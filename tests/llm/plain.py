@@ -1,6 +1,5 @@
 """Plain statements of what the corpus operators return, for comparison on small tables."""
 
-import hashlib
 import re
 from collections import defaultdict
 
@@ -66,17 +65,6 @@ def url_verdict(url, rules, default="allow"):
     return (host, path, *max(fits)[1:]) if fits else (host, path, None, default)
 
 
-def edits(docs):
-    """{doc_id: (characters, sha256 of the edited text)}; ids are distinct."""
-    docs = sorted(docs)
-    out = {}
-    for (doc_id, text), (_, after) in zip(docs, docs[1:] + docs[:1]):
-        text, after = text or "", after or ""
-        n = len(text) // 4
-        out[doc_id] = len(text), hashlib.sha256((text[: len(text) - n] + after[:n]).encode()).hexdigest()
-    return out
-
-
 def nearest(vectors, k):
     """{query: [(vec_id, score)]} for vectors of whole numbers whose id is divisible by 100."""
     out = defaultdict(list)

@@ -119,16 +119,6 @@ def test_near_duplicate_groups(spark, folder, docs):
     assert found == want
 
 
-def test_fingerprints_and_edits(spark, folder, docs):
-    rows = jobs.document_fingerprints(spark, folder).collect()
-    assert {r.doc_id: (r.n_chars, r.edited_sha256) for r in rows} == plain.edits(docs)
-    texts, prints = dict(docs), {}
-    for r in rows:
-        assert prints.setdefault(texts[r.doc_id], r.fingerprint) == r.fingerprint
-    assert len(set(prints.values())) == len(prints)
-    assert sum(r.near_edited > r.near_next for r in rows) > 0.95 * len(rows)
-
-
 def test_repeated_passages_stay_once(spark, folder, docs):
     rows = {r.doc_id: r for r in jobs.texts_without_repeats(spark, folder).collect()}
     lines = {}
