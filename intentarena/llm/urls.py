@@ -61,7 +61,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, key: str = "page_id", url: str
     above = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))), lambda n: F.concat(F.array_join(F.slice(labels, 1, n), "."), F.lit(".")))
     begins = begins.where("first <> ''").select(F.col("task").alias("later"), F.explode(above).alias("host_key"))
     open_rules = ranges.where("not is_url").join(begins, "host_key").where("task < later").select(F.col("later").alias("task"), "id", "host", "path", "verdict", "host_key", "is_url", "spread")
-    swept = ranges.unionByName(open_rules).repartition(parts, "task").sortWithinPartitions("task", *order)
+    swept = ranges.unionByName(open_rules).repartitionById(parts, F.col("task")).sortWithinPartitions("task", *order)
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, active = None, []
