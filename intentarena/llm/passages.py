@@ -1,10 +1,8 @@
-"""Removing passages that occur before, by hashing their sentences and lines.
+"""Removing lines or paragraphs that occur before, by hashing them.
 
-Texts are split into units at line ends and after sentences. A unit's digest
-ignores case, punctuation and white space. Of units with the same digest, the
-one with the smallest document id and offset stays; the others are repeats.
-Repeats that follow one another are removed together once they hold enough
-words, so that short phrases anyone might write stay where they are.
+A unit's digest ignores case, punctuation and white space. Of units with the
+same digest, the one with the smallest document id and offset stays and all
+others are removed, with their places in the original text on record.
 """
 
 from __future__ import annotations
@@ -20,15 +18,15 @@ from pyspark.sql import functions as F
 
 from intentarena.llm.tables import stored
 
-UNIT = re.compile(r"[^\n.!?]*(?:[.!?]+(?=\s|$)|\n|[.!?]+|$)")
+LINE = re.compile(r"[^\n]+\n?")
+PARAGRAPH = re.compile(r"(?m:^)(?:[^\S\n]*+\S[^\n]*+(?:\n|\Z))+")
 NOISE = re.compile(r"[\W_]+")
-LEAST_WORDS = 25
 
 
-def units(text: str) -> list[tuple[int, int, int, int]]:
-    """(start, end, words, digest) of each unit with words; together with blank ones they cover the text."""
+def units(text: str, unit: re.Pattern) -> list[tuple[int, int, int, int]]:
+    """(start, end, words, digest) of each unit with words."""
     out = []
-    for m in UNIT.finditer(text):
+    for m in unit.finditer(text):
         words = NOISE.sub(" ", m.group().lower()).split()
         if words:
             digest = xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "surrogatepass"))
@@ -36,30 +34,22 @@ def units(text: str) -> list[tuple[int, int, int, int]]:
     return out
 
 
-def repeated_runs(parts: list[tuple[int, int, int, int]], elsewhere: set[int], least: int) -> list[tuple[int, int, int]]:
-    """(start, end, words) of consecutive repeated units that hold ``least`` words or more.
+def repeated(parts: list[tuple[int, int, int, int]], elsewhere: set[int], least: int) -> list[tuple[int, int, int]]:
+    """(start, end, words) of units with ``least`` words or more whose digest is in ``elsewhere`` or came before."""
+    found, seen = [], set(elsewhere)
+    for start, end, words, digest in parts:
+        if digest in seen and words >= least:
+            found.append((start, end, words))
+        seen.add(digest)
+    return found
 
-    A unit is repeated if its digest is in ``elsewhere`` or came before in the same text.
-    """
-    runs, run, seen = [], [], set(elsewhere)
-    for unit in [*parts, None]:
-        if unit and unit[3] in seen:
-            run.append(unit)
-            continue
-        words = sum(u[2] for u in run)
-        if words >= least:
-            runs.append((run[0][0], run[-1][1], words))
-        run = []
-        if unit:
-            seen.add(unit[3])
-    return runs
-
-
-def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` (doc_id, text) without passages that an earlier place holds too.
-
-    Returns doc_id, text (what stays), removed (start and end of each removed
-    passage in the original text, in code points) and removed_words. Null and
+
+def remove_repeats(docs: DataFrame, unit: re.Pattern = LINE, least_words: int = 1) -> DataFrame:
+    """``docs`` (doc_id, text) without the lines, or other units, that an earlier place holds too.
+
+    Repeated units with fewer than ``least_words`` words stay. Returns doc_id,
+    text (what stays), removed (start and end of each removed unit in the
+    original text, in code points) and removed_words. Null and
     empty texts come back as they are. Rows that repeat a doc_id count as one
     document; rows without doc_id only lose what they repeat themselves.
     """
@@ -68,7 +58,7 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 rows = batch.slice(at, 512)
-                found = [{(u[3], u[2]) for u in units(t.as_py() or "")} for t in rows.column(1)]
+                found = [{(u[3], u[2]) for u in units(t.as_py() or "", unit)} for t in rows.column(1)]
                 ids = np.repeat(np.asarray(rows.column(0)), [len(f) for f in found])
                 digests, words = ([u[c] for f in found for u in f] for c in range(2))
                 yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(digests, pa.int64()), pa.array(words, pa.int32())], names=["doc_id", "digest", "words"])
@@ -83,11 +73,11 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
             texts, removed, counts = [], [], []
             for text, elsewhere in zip(batch.column(1), batch.column(2)):
                 text = text.as_py()
-                runs = repeated_runs(units(text), set(elsewhere.as_py() or ()), least_words) if text else []
-                kept = zip([0, *(r[1] for r in runs)], [*(r[0] for r in runs), len(text or "")])
-                texts.append("".join(text[a:b] for a, b in kept) if runs else text)
-                removed.append([{"start": a, "end": b} for a, b, _ in runs])
-                counts.append(sum(r[2] for r in runs))
+                gone = repeated(units(text, unit), set(elsewhere.as_py() or ()), least_words) if text else []
+                kept = zip([0, *(r[1] for r in gone)], [*(r[0] for r in gone), len(text or "")])
+                texts.append("".join(text[a:b] for a, b in kept) if gone else text)
+                removed.append([{"start": a, "end": b} for a, b, _ in gone])
+                counts.append(sum(r[2] for r in gone))
             spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), spans, pa.array(counts, pa.int64())], names=["doc_id", "text", "removed", "removed_words"])
 

@@ -73,3 +73,17 @@ def nearest(vectors, k):
             scores = [(-sum(x * y for x, y in zip(a, b)), v) for v, b in vectors if v != q]
             out[q] = [(v, -s) for s, v in sorted(scores)[:k]]
     return out
+
+
+def without_repeated_lines(docs):
+    """{doc_id: text} without lines whose words, in any case, stand in an earlier line of the table."""
+    seen, out = set(), {}
+    for doc_id, text in sorted(docs):
+        kept = []
+        for line in re.findall(r"[^\n]*\n|[^\n]+", text or ""):
+            words = tuple(re.findall(r"[^\W_]+", line.lower()))
+            if not words or words not in seen:
+                kept.append(line)
+            seen.add(words)
+        out[doc_id] = text and "".join(kept)
+    return out

@@ -129,6 +129,7 @@ def test_repeated_passages_stay_once(spark, folder, docs):
     for line, holders in lines.items():
         if len(holders) > 1:
             assert [d for d in holders if line in rows[d].text] in ([min(holders)], [])
+    assert {d: r.text for d, r in rows.items()} == plain.without_repeated_lines(docs)
     for doc_id, text in docs:
         r, kept, at = rows[doc_id], [], 0
         for span in r.removed:
