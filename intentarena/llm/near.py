@@ -8,10 +8,15 @@
    one in a million), so each class is listed only under its rarest
    64 - 36 + 1 values, and under none that no other class retained.
 3. The most typical member of each list leads it. Of documents with the same
-   leader, those whose sketches share too little with any other are left out.
-   The rest meet in one cell, split into more when they are many, where whole
-   sets are compared and only the links that join groups are kept. Members of
-   a split cell that its leader doesn't hold are compared with the other cells.
+   leader, those are left out whose similarity with every other, estimated on
+   the sketch of both sets' union, is too low.
+4. The rest meet in one cell, where whole sets are compared and only the links
+   that join groups are kept.
+5. A group too large for one cell is dealt over several. There each member only
+   meets the leader. Members that it doesn't hold look for partners by their
+   rarest shingles, those outside of the leader's set first: similar sets share
+   one of them, pages that only have a template in common don't. The smaller
+   groups found this way are compared like the others.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from intentarena.llm.components import connected_components
 from intentarena.llm.tables import stored
@@ -33,7 +39,9 @@ SHARED = 36
 # Shingles in one cell; a cell's arrays then take a few tens of MB.
 CELL = 1_000_000
 KNOWN_WORDS = 300_000
-# Lists up to this length are thinned out by comparing sketches; longer ones go on whole.
+# Bytes of shingles handed over at once, unless a single set is larger.
+LARGEST_BATCH = 1 << 28
+# Groups of up to this many members are thinned out by comparing sketches; of larger ones, all members meet the leader.
 THINNED = 4096
 
 
@@ -77,7 +85,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     pa.array([s[:RETAINED].view(np.int64) for s in sets], pa.list_(pa.int64())),
-                    pa.array([s[:RETAINED].astype(np.uint16).tobytes() for s in sets], pa.binary()),
+                    pa.array([(s[:RETAINED] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets], pa.binary()),
                 ],
                 names=["doc_id", "n_shingles", "digest", "sketch", "brief"],
             )
@@ -95,36 +103,49 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def partners(sketches: list[np.ndarray]) -> np.ndarray:
-    """Which sketches share enough values with another one for their sets to be similar."""
+    """Which sketches, each sorted, are near enough to another one for their sets to be similar.
+
+    The smallest values of two sketches together are the sketch of the sets' union.
+    The share of them that both hold estimates the sets' similarity.
+    """
     sizes = np.array([len(s) for s in sketches])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    codes = np.unique(np.concatenate(sketches), return_inverse=True)[1]
-    marked = np.zeros(codes.max() + 1, np.int64)
+    values = np.unique(np.concatenate(sketches), return_inverse=True)[1]
+    codes = np.full((len(sketches), sizes.max()), values.max() + 1)  # short sketches end in a value that none holds
+    codes[np.arange(codes.shape[1]) < sizes[:, None]] = values
+    place = np.zeros(values.max() + 2, np.int64)
+    places = np.arange(1, codes.shape[1] + 1)
     found = np.zeros(len(sketches), bool)
-    least = np.minimum(np.ceil(0.8 * sizes), SHARED)
     for i in range(len(sketches)):
         if not found[i]:
-            own = codes[starts[i] : starts[i] + sizes[i]]
-            marked[own] = 1
-            alike = np.add.reduceat(marked[codes], starts) >= least[i]
-            marked[own] = 0
-            alike[i] = False
-            found |= alike
-            found[i] = alike.any()
+            own = codes[i, : sizes[i]]
+            place[own] = places[: sizes[i]]
+            near = np.flatnonzero(np.count_nonzero(place[codes], axis=1) >= np.minimum(np.ceil(0.8 * sizes), SHARED))
+            theirs = place[codes[near]]
+            place[own] = 0
+            shared = theirs > 0
+            before = np.cumsum(shared, axis=1)
+            union = np.minimum(sizes[near] + sizes[i] - before[:, -1], RETAINED)
+            both = np.count_nonzero(shared & (places + theirs - before <= RETAINED), axis=1)
+            # A union that fits into a sketch is known whole.
+            alike = near[both >= np.where(union < RETAINED, np.ceil(0.8 * union), SHARED)]
+            alike = alike[alike != i]
+            found[alike] = True
+            found[i] = len(alike) > 0
     return found
 
 
 def _with_partners(members: DataFrame, classes: DataFrame) -> DataFrame:
     """(leader, doc_id, n_shingles) of ``members`` that may be linked with another of their leader's.
 
-    Two bytes of each retained value are enough here: chance matches only let more through.
+    The upper half of each retained value is enough here. A leader stays as long as another member does.
     """
     counted = members.join(members.groupBy("leader").agg(F.count(F.lit(1)).alias("n")), "leader").where("n > 1")
     short = counted.where(F.col("n") <= THINNED).join(classes.select("doc_id", "n_shingles", "brief"), "doc_id")
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def thinned(leader, rows):
-            rows = [r for r, keep in zip(rows, partners([r[2] for r in rows])) if keep] if len(rows) > 1 else []
+            rows = [r for r, keep in zip(rows, partners([r[2] for r in rows])) if keep or r[0] == leader] if len(rows) > 1 else []
+            rows = rows if len(rows) > 1 else []
             return pa.record_batch([pa.array([leader] * len(rows), pa.int64()), *(pa.array([r[c] for r in rows], pa.int64()) for c in range(2))], names=["leader", "doc_id", "n_shingles"])
 
         leader, rows = None, []
@@ -134,7 +155,7 @@ def _with_partners(members: DataFrame, classes: DataFrame) -> DataFrame:
                     if rows:
                         yield thinned(leader, rows)
                     leader, rows = now, []
-                rows.append((doc_id, n, np.frombuffer(brief, np.uint16)))
+                rows.append((doc_id, n, np.frombuffer(brief, np.uint32)))
         if rows:
             yield thinned(leader, rows)
 
@@ -159,9 +180,18 @@ def _cells(classes: DataFrame) -> DataFrame:
     listed = listed.cast("int")
     entries = ranked.where(listed > 0).select("doc_id", "typical", F.explode(F.slice("found", 1, listed)).alias("f"))
     entries = stored(entries.select("doc_id", "typical", F.col("f.value").alias("value")), "inverted-lists")
-    leaders = entries.groupBy("value").agg(F.max_by("doc_id", F.struct("typical", -F.col("doc_id"))).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = entries.join(leaders, "value").select("leader", "doc_id").distinct()
-    members = stored(_with_partners(members, classes), "list-members")
+    members = _led(entries, "value").select("leader", "doc_id").distinct()
+    return _dealt(stored(_with_partners(members, classes), "list-members"))
+
+
+def _led(entries: DataFrame, *lists: str) -> DataFrame:
+    """``entries`` of lists with two or more members, with the most typical one as leader."""
+    leaders = entries.groupBy(*lists).agg(F.max_by("doc_id", F.struct("typical", -F.col("doc_id"))).alias("leader"), F.count(F.lit(1)).alias("n"))
+    return entries.join(leaders.where("n > 1"), [*lists])
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    """``members`` (leader, doc_id, n_shingles) dealt over as many cells as each leader's group needs."""
     cells = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / CELL).cast("int").alias("cells"))
     cell = F.pmod(F.xxhash64("doc_id"), F.col("cells")).cast("int")
     return members.join(cells, "leader").select("leader", "doc_id", cell.alias("cell"), "cells")
@@ -190,10 +220,30 @@ def joining_links(ids: np.ndarray, sets: list[np.ndarray], asked: np.ndarray, pe
     return links
 
 
-def _compare(docs: DataFrame, meetings: DataFrame, width: int, percent: int) -> DataFrame:
+def rarest_first(own: np.ndarray, leading: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
+    """Shingles by which a set finds all similar ones, how many of them larger sets look for, and how many ``leading`` holds.
+
+    Two sets with ``percent`` % similarity share one of these, also if the smaller
+    set only offers the first few. All sets of a group take the same order:
+    shingles outside of the ``leading`` set before those in it.
+    """
+    held = np.isin(own, leading, assume_unique=True)
+    n = len(own)
+    looked_for = n - -(-percent * n // 100) + 1
+    offered = n - -(-2 * percent * n // (100 + percent)) + 1
+    return np.concatenate([own[~held], own[held]])[:looked_for], offered, int(held.sum())
+
+
+LINKS = "u long, v long, leader long"
+SEARCHES = f"{LINKS}, joined boolean, n_shingles long, typical long, offered int, rare array<long>"
+
+
+def _compare(docs: DataFrame, meetings: DataFrame, width: int, percent: int, search: bool = False) -> DataFrame:
     """Links (u, v) among the documents that share a (leader, cell); where u is null, v isn't linked with its leader.
 
     ``meetings`` has leader, doc_id, cell, cells and asked: pairs without an asked document are left out.
+    With ``search``, members of split groups only meet their leader, and each gets a row
+    with the shingles by which it finds others: ``joined`` tells whether the leader holds it.
     """
     places = meetings.groupBy("doc_id").agg(F.collect_list(F.struct("leader", "cell", "cells", "asked")).alias("places"))
     # The candidates grow with the corpus, so they are never gathered for a broadcast.
@@ -201,23 +251,38 @@ def _compare(docs: DataFrame, meetings: DataFrame, width: int, percent: int) ->
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
+        names = ("leader", "cell", "cells", "asked")
         for batch in batches:
             for doc_id, text, places in zip(*(batch.column(c) for c in range(3))):
                 shingles, places = shingle_set(text.as_py(), width, hashes).tobytes(), places.as_py()
-                names = ("leader", "cell", "cells", "asked")
-                columns = [pa.array([p[n] for p in places], t) for n, t in zip(names, (pa.int64(), pa.int32(), pa.int32(), pa.bool_()))]
-                yield pa.record_batch([*columns, pa.array([doc_id.as_py()] * len(places), pa.int64()), pa.array([shingles] * len(places), pa.binary())], names=[*names, "doc_id", "shingles"])
+                step = max(1, LARGEST_BATCH // max(1, len(shingles)))
+                for at in range(0, len(places), step):
+                    some = places[at : at + step]
+                    columns = [pa.array([p[n] for p in some], t) for n, t in zip(names, (pa.int64(), pa.int32(), pa.int32(), pa.bool_()))]
+                    yield pa.record_batch([*columns, pa.array([doc_id.as_py()] * len(some), pa.int64()), pa.array([shingles] * len(some), pa.binary())], names=[*names, "doc_id", "shingles"])
 
     def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def compared(key, rows):
             leader, _, cells = key
             rows = list({r[0]: r for r in sorted(rows, key=lambda r: r[2])}.values())
             rows.sort(key=lambda r: r[0] != leader)  # most are linked with the leader, and then need no other comparison
-            ids = np.array([r[0] for r in rows])
-            found = joining_links(ids, [np.frombuffer(r[1], np.uint64) for r in rows], np.array([r[2] for r in rows]), percent) if len(rows) > 1 else []
+            ids, sets = np.array([r[0] for r in rows]), [np.frombuffer(r[1], np.uint64) for r in rows]
+            if search and cells > 1:
+                return searches(leader, ids[1:], sets[1:], sets[0])
+            found = joining_links(ids, sets, np.array([r[2] for r in rows]), percent) if len(rows) > 1 else []
             alone = _not_joined(ids, found, leader) if cells > 1 else []
-            pairs = [*found, *((None, i) for i in alone)]
-            return pa.record_batch([pa.array([p[0] for p in pairs], pa.int64()), pa.array([p[1] for p in pairs], pa.int64()), pa.array([leader] * len(pairs), pa.int64())], names=["u", "v", "leader"])
+            return batch_of([(*p, leader) for p in (*found, *((None, i) for i in alone))])
+
+        def searches(leader, ids, sets, leading):
+            out = []
+            for doc_id, own in zip(ids, sets):
+                rare, offered, both = rarest_first(own, leading, percent)
+                joined = 100 * both >= percent * (len(own) + len(leading) - both)
+                out.append((leader if joined else None, int(doc_id), leader, joined, len(own), both, offered, rare.view(np.int64)))
+            return batch_of(out)
+
+        def batch_of(rows):
+            return pa.record_batch([pa.array([r[c] if c < len(r) else None for r in rows], f.type) for c, f in enumerate(schema)], schema=schema)
 
         key, rows = None, []
         for batch in batches:
@@ -230,9 +295,28 @@ def _compare(docs: DataFrame, meetings: DataFrame, width: int, percent: int) ->
         if rows:
             yield compared(key, rows)
 
+    result = SEARCHES if search else LINKS
+    schema = to_arrow_schema(T.StructType.fromDDL(result))
     sets = texts.select("doc_id", "text", "places").mapInArrow(sets_of, "leader long, cell int, cells int, asked boolean, doc_id long, shingles binary")
     gathered = sets.repartition("leader", "cell").sortWithinPartitions("leader", "cell")
-    return gathered.mapInArrow(links_of, "u long, v long, leader long")
+    return gathered.mapInArrow(links_of, result)
+
+
+def _meetings(cells: DataFrame) -> DataFrame:
+    """Each member in its own cell, and leaders in all cells of their group."""
+    members = cells.where("cells = 1 or doc_id <> leader")
+    leaders = cells.where("cells > 1 and doc_id = leader").withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+    return members.unionByName(leaders).withColumn("asked", F.lit(True))
+
+
+def _found_by_rare_shingles(searches: DataFrame) -> DataFrame:
+    """Smaller groups (as cells) in which members that their leader doesn't hold meet all similar ones."""
+    searches = searches.join(searches.where("not joined").select("leader").distinct(), "leader", "left_semi")
+    typical = F.when(F.col("joined"), -1).otherwise(F.col("typical")).alias("typical")
+    entries = searches.select(F.col("leader").alias("within"), "doc_id", "n_shingles", "joined", typical, "offered", F.posexplode("rare").alias("at", "value"))
+    useful = entries.groupBy("within", "value").agg(F.min("joined").alias("settled"), F.min(F.col("at") >= F.col("offered")).alias("unoffered"), F.count(F.lit(1)).alias("n"))
+    useful = useful.where("n > 1 and not settled and not unoffered").select("within", "value")
+    return _dealt(_led(entries.join(useful, ["within", "value"]), "within", "value").select("leader", "doc_id", "n_shingles").distinct())
 
 
 def _not_joined(ids: np.ndarray, links: list[tuple[int, int]], leader: int) -> list[int]:
@@ -249,6 +333,19 @@ def _not_joined(ids: np.ndarray, links: list[tuple[int, int]], leader: int) -> l
     return [int(i) for i in ids if i not in near]
 
 
+def _links_in_full(docs: DataFrame, cells: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that join all similar members of each group; those its leader doesn't hold meet all cells of the group."""
+    found = stored(_compare(docs, _meetings(cells), width, percent), "cell-links")
+    links = found.where("u is not null").select("u", "v")
+    apart = found.where("u is null").select("leader", F.col("v").alias("doc_id"))
+    if apart.isEmpty():
+        return links
+    asked = apart.join(cells, ["leader", "doc_id"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+    asked = asked.where("other <> cell").select("leader", "doc_id", F.col("other").alias("cell"), "cells", F.lit(True).alias("asked"))
+    members = cells.join(apart.select("leader").distinct(), "leader").withColumn("asked", F.lit(False))
+    return links.unionByName(_compare(docs, asked.unionByName(members.select(asked.columns)), width, percent).where("u is not null").select("u", "v"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Each document's component among links of at least ``percent`` % Jaccard similarity of its shingles.
 
@@ -266,17 +363,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = usable.join(copies, "digest").where("doc_id = class_id").dropDuplicates(["doc_id"]).drop("digest", "class_id")
 
     cells = stored(_cells(classes), "cells")
-    first = cells.where("cells = 1 or doc_id <> leader").withColumn("asked", F.lit(True))
-    leaders = cells.where("cells > 1 and doc_id = leader").withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
-    found = stored(_compare(docs, first.unionByName(leaders.withColumn("asked", F.lit(True))), width, percent), "cell-links")
+    found = stored(_compare(docs, _meetings(cells), width, percent, search=True), "cell-links")
     links = found.where("u is not null").select("u", "v")
-
-    apart = found.where("u is null").select("leader", F.col("v").alias("doc_id"))
-    if not apart.isEmpty():
-        asked = apart.join(cells, ["leader", "doc_id"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
-        asked = asked.where("other <> cell").select("leader", "doc_id", F.col("other").alias("cell"), "cells", F.lit(True).alias("asked"))
-        members = cells.join(apart.select("leader").distinct(), "leader").withColumn("asked", F.lit(False))
-        links = links.unionByName(_compare(docs, asked.unionByName(members.select(asked.columns)), width, percent).where("u is not null").select("u", "v"))
+    searches = found.where("joined is not null").withColumnRenamed("v", "doc_id")
+    if not searches.where("not joined").isEmpty():
+        links = links.unionByName(_links_in_full(docs, stored(_found_by_rare_shingles(searches), "cells"), width, percent))
 
     joined = connected_components(links).select(F.col("node").alias("class_id"), "component")
     named = copies.join(joined, "class_id", "left").select("digest", F.coalesce("component", "class_id").alias("component"))
