@@ -45,8 +45,8 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the passages that an earlier document, or an earlier place of their own, holds too."""
-    return passages.remove_repeats(read(spark, folder, "documents", "doc_id", "text"))
+    """Documents without passages of 25 words or more that an earlier document, or an earlier place of their own, holds too."""
+    return passages.remove_repeats(read(spark, folder, "documents", "doc_id", "text"), passages.SENTENCE, least_words=25)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

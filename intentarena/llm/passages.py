@@ -1,8 +1,10 @@
-"""Removing lines or paragraphs that occur before, by hashing them.
+"""Removing lines, paragraphs or passages that occur before, by hashing them.
 
 A unit's digest ignores case, punctuation and white space. Of units with the
 same digest, the one with the smallest document id and offset stays and all
-others are removed, with their places in the original text on record.
+others are removed, with their places in the original text on record. Passages
+that start or end within a line are found with sentences as units; a least number
+of words then keeps short sentences that anyone might write.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from intentarena.llm.tables import stored
 
 LINE = re.compile(r"[^\n]+\n?")
 PARAGRAPH = re.compile(r"(?m:^)(?:[^\S\n]*+\S[^\n]*+(?:\n|\Z))+")
+SENTENCE = re.compile(r"[^\n.!?]*(?:[.!?]+|\n|$)")
 NOISE = re.compile(r"[\W_]+")
 
 
@@ -34,22 +37,31 @@ def units(text: str, unit: re.Pattern) -> list[tuple[int, int, int, int]]:
     return out
 
 
-def repeated(parts: list[tuple[int, int, int, int]], elsewhere: set[int], least: int) -> list[tuple[int, int, int]]:
-    """(start, end, words) of units with ``least`` words or more whose digest is in ``elsewhere`` or came before."""
-    found, seen = [], set(elsewhere)
-    for start, end, words, digest in parts:
-        if digest in seen and words >= least:
-            found.append((start, end, words))
-        seen.add(digest)
-    return found
+def repeated_runs(parts: list[tuple[int, int, int, int]], elsewhere: set[int], least: int) -> list[tuple[int, int, int]]:
+    """(start, end, words) of consecutive repeated units that hold ``least`` words or more.
+
+    A unit is repeated if its digest is in ``elsewhere`` or came before in the same text.
+    """
+    runs, run, seen = [], [], set(elsewhere)
+    for unit in [*parts, None]:
+        if unit and unit[3] in seen:
+            run.append(unit)
+            continue
+        words = sum(u[2] for u in run)
+        if run and words >= least:
+            runs.append((run[0][0], run[-1][1], words))
+        run = []
+        if unit:
+            seen.add(unit[3])
+    return runs
 
 
 def remove_repeats(docs: DataFrame, unit: re.Pattern = LINE, least_words: int = 1) -> DataFrame:
     """``docs`` (doc_id, text) without the lines, or other units, that an earlier place holds too.
 
-    Repeated units with fewer than ``least_words`` words stay. Returns doc_id,
-    text (what stays), removed (start and end of each removed unit in the
-    original text, in code points) and removed_words. Null and
+    Repeated units stay where fewer than ``least_words`` words of them follow one another. Returns doc_id,
+    text (what stays), removed (start and end of each removed run of
+    units in the original text, in code points) and removed_words. Null and
     empty texts come back as they are. Rows that repeat a doc_id count as one
     document; rows without doc_id only lose what they repeat themselves.
     """
@@ -73,11 +85,11 @@ def remove_repeats(docs: DataFrame, unit: re.Pattern = LINE, least_words: int =
             texts, removed, counts = [], [], []
             for text, elsewhere in zip(batch.column(1), batch.column(2)):
                 text = text.as_py()
-                gone = repeated(units(text, unit), set(elsewhere.as_py() or ()), least_words) if text else []
-                kept = zip([0, *(r[1] for r in gone)], [*(r[0] for r in gone), len(text or "")])
-                texts.append("".join(text[a:b] for a, b in kept) if gone else text)
-                removed.append([{"start": a, "end": b} for a, b, _ in gone])
-                counts.append(sum(r[2] for r in gone))
+                runs = repeated_runs(units(text, unit), set(elsewhere.as_py() or ()), least_words) if text else []
+                kept = zip([0, *(r[1] for r in runs)], [*(r[0] for r in runs), len(text or "")])
+                texts.append("".join(text[a:b] for a, b in kept) if runs else text)
+                removed.append([{"start": a, "end": b} for a, b, _ in runs])
+                counts.append(sum(r[2] for r in runs))
             spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), spans, pa.array(counts, pa.int64())], names=["doc_id", "text", "removed", "removed_words"])
 

@@ -75,15 +75,22 @@ def nearest(vectors, k):
     return out
 
 
-def without_repeated_lines(docs):
-    """{doc_id: text} without lines whose words, in any case, stand in an earlier line of the table."""
+def without_repeats(docs, unit=r"[^\n]*\n|[^\n]+", least=1):
+    """{doc_id: text} without runs of ``least`` words in units whose words, in any case, stand in an earlier unit of the table."""
     seen, out = set(), {}
     for doc_id, text in sorted(docs):
-        kept = []
-        for line in re.findall(r"[^\n]*\n|[^\n]+", text or ""):
-            words = tuple(re.findall(r"[^\W_]+", line.lower()))
-            if not words or words not in seen:
-                kept.append(line)
-            seen.add(words)
+        pieces, run, count = re.findall(unit, text or ""), [], 0
+        kept = list(pieces)
+        for n, piece in enumerate([*pieces, None]):
+            words = piece and tuple(re.findall(r"[^\W_]+", piece.lower()))
+            if words in seen and words:
+                run.append(n)
+                count += len(words)
+            elif words or piece is None:
+                if run and count >= least:
+                    kept[run[0] : run[-1] + 1] = [""] * (run[-1] + 1 - run[0])
+                run, count = [], 0
+            if words:
+                seen.add(words)
         out[doc_id] = text and "".join(kept)
     return out

@@ -8,7 +8,7 @@ import zlib
 
 import pytest
 
-from intentarena.llm import jobs, licenses
+from intentarena.llm import jobs, licenses, passages
 from tests.llm import plain
 
 
@@ -129,10 +129,15 @@ def test_repeated_passages_stay_once(spark, folder, docs):
     for line, holders in lines.items():
         if len(holders) > 1:
             assert [d for d in holders if line in rows[d].text] in ([min(holders)], [])
-    assert {d: r.text for d, r in rows.items()} == plain.without_repeated_lines(docs)
     for doc_id, text in docs:
         r, kept, at = rows[doc_id], [], 0
         for span in r.removed:
             kept.append(text[at : span.start])
             at = span.end
         assert r.text == "".join(kept) + text[at:]
+    assert {d: r.text for d, r in rows.items()} == plain.without_repeats(docs, r"[^\n.!?]*(?:[.!?]+|\n)|[^\n.!?]+", 25)
+
+
+def test_every_repeated_line_goes(spark, folder, docs):
+    found = passages.remove_repeats(spark.read.parquet(f"{folder}/documents.parquet")).collect()
+    assert {r.doc_id: r.text for r in found} == plain.without_repeats(docs)
