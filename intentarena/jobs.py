@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentarena.operators import comparison as C
-from intentarena.operators import costs, dataset, difficulty, generation, labels, metrics, planning, quality, responses
+from intentarena.operators import costs, dataset, difficulty, generation, labels, metrics, planning, quality, responses, sampling
 from intentarena.plans import cache, reports, runs
 from intentarena.functions.plan import collect_small
 from intentarena.functions.text import normalize_label
@@ -493,6 +493,23 @@ def model_cascade_simulation(spark: SparkSession, root: str) -> DataFrame:
     return C.model_cascades(_digest(spark, root), t.model_roster, t.intent_catalog)
 
 
+def verification_sample_plan(spark: SparkSession, root: str, margin: float = 0.02, seed: int = 7) -> DataFrame:
+    """The classification requests that suffice to know each model's accuracy within ``margin``, judged by all logged runs."""
+    t = _t(spark, root)
+    latest = C.latest_predictions(_stored_digest(spark, root), t.model_roster)
+    return sampling.sample_requests(_plan(t), latest, margin, seed)[0]
+
+
+def sampled_run_accuracy(spark: SparkSession, root: str, run_tag: str = "0.9", margin: float = 0.02, seed: int = 7) -> DataFrame:
+    """What a smaller run would have told about ``run_tag``, beside the accuracy of the whole run; the other runs show where models disagree."""
+    t = _t(spark, root)
+    latest = C.latest_predictions(_stored_digest(spark, root), t.model_roster)
+    run = latest.where(F.col("run_tag") == run_tag)
+    drawn, rates = sampling.sample_requests(run, latest.where(F.col("run_tag") != run_tag), margin, seed)
+    right = F.coalesce(F.col("pred") == F.col("truth"), F.lit(False)).cast("int")
+    return sampling.sampled_accuracy(drawn, rates).join(run.groupBy("model").agg(F.avg(right).alias("whole_accuracy")), "model")
+
+
 def misspelt_label_matches(spark: SparkSession, root: str) -> DataFrame:
     """Labels in the dataset, in new and in stored predictions that are one or two edits from a catalog label."""
     t = _t(spark, root)
