@@ -23,16 +23,25 @@ from intentarena.llm.tables import stored
 LINE = re.compile(r"[^\n]+\n?")
 PARAGRAPH = re.compile(r"(?m:^)(?:[^\S\n]*+\S[^\n]*+(?:\n|\Z))+")
 SENTENCE = re.compile(r"[^\n.!?]*(?:[.!?]+|\n|$)")
-NOISE = re.compile(r"[\W_]+")
+WORD = re.compile(r"[^\W_]+")
+# The same for ASCII: letters in lower case, all but letters and digits as spaces.
+PLAIN = bytes(ord(chr(c).lower()) if chr(c).isalnum() and c < 128 else 32 for c in range(256))
+
+
+def normalized_words(part: str) -> list[bytes]:
+    """Words in lower case, parted by anything but letters and digits."""
+    if part.isascii():
+        return part.encode().translate(PLAIN).split()
+    return " ".join(WORD.findall(part.lower())).encode("utf-8", "surrogatepass").split()
 
 
 def units(text: str, unit: re.Pattern) -> list[tuple[int, int, int, int]]:
     """(start, end, words, digest) of each unit with words."""
     out = []
     for m in unit.finditer(text):
-        words = NOISE.sub(" ", m.group().lower()).split()
+        words = normalized_words(m.group())
         if words:
-            digest = xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "surrogatepass"))
+            digest = xxhash.xxh3_64_intdigest(b" ".join(words))
             out.append((m.start(), m.end(), len(words), digest - (1 << 63)))
     return out
 
