@@ -3,6 +3,7 @@
 import io
 import json
 import os
+import threading
 import time
 from urllib.error import HTTPError
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from intentarena.operators import inference, responses
-from intentarena.operators.limited import Limit
+from intentarena.operators.limited import Limit, run_within_limits
 from intentarena.plans import limited, runs
 from intentarena.sources.service import HttpBackend
 
@@ -70,6 +71,33 @@ def test_no_provider_gets_more_calls_than_allowed(spark, roster, scratch):
         limited.verify_within_limits(clean, roster, _counting_backend(log), {"p": Limit(1, 1)}, scratch)
 
 
+def test_requests_do_not_wait_for_the_pauses_of_earlier_ones(spark):
+    def failing(request_id, payload):
+        return 500, "busy", ""
+
+    requests = spark.range(6).select(F.col("id").cast("string").alias("request_id"), F.lit("{}").alias("payload"), F.lit(0).alias("lane"))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1")
+    try:
+        rows = run_within_limits(requests, failing, [("p", Limit(2, 50))], max_attempts=2, timeout=9, pause=lambda n: 1.0).collect()
+    finally:
+        spark.conf.set(size, before)
+    sent = [r.sent_at.timestamp() for r in rows]
+    assert sorted((r.request_id, r.attempt) for r in rows) == [(str(i), n) for i in range(6) for n in (1, 2)]
+    assert max(sent) - min(sent) < 4
+
+
+def test_calls_share_a_thread_until_one_hangs():
+    def backend(request_id, payload):
+        time.sleep(1 if payload == "slow" else 0)
+        return 200, None, threading.current_thread().name
+
+    caller = inference.Caller(backend, 0.3)
+    bodies = [caller.answer("1", payload)[2] for payload in ("a", "b", "slow", "c", "d")]
+    assert bodies[0] == bodies[1] != bodies[3] == bodies[4] and bodies[2] is None
+
+
 class _Response(io.BytesIO):
     status = 200
 
