@@ -79,28 +79,40 @@ def consensus_truth(
     and re-estimated profiles until no posterior moves by more than
     ``tolerance``. ``converged`` is false if that took more than ``iterations`` rounds. Profiles (models x labels x
     labels) are small and broadcast after a size check; posteriors are
-    checkpointed every iteration to cut the lineage. A sample is ``suspect`` when the estimate
+    checkpointed every iteration to cut the lineage. Samples with the same
+    votes have the same posterior, so each set of votes is computed once and
+    weighs as many samples as share it. A sample is ``suspect`` when the estimate
     differs from its dataset label with posterior at least ``suspect_at``.
     """
     spark = latest.sparkSession
     checkpoint_root(spark)
     labels = [r["label"] for r in collect_small(catalog.select("label", "code").orderBy("code"))]
     k = len(labels)
-    obs = latest.select("run_tag", "sample_id", "model", F.col("pred").alias("l")).checkpoint()
+    samples = (
+        latest.groupBy("run_tag", "sample_id")
+        .agg(
+            F.max_by("truth", F.struct("sent_at", "call_id")).alias("dataset_label"),
+            F.count(F.lit(1)).alias("models"),
+            F.array_sort(F.collect_list(F.struct("model", F.col("pred").alias("l")))).alias("votes"),
+        )
+        .checkpoint()
+    )
+    alike = samples.groupBy("run_tag", "votes").agg(F.count(F.lit(1)).alias("n")).withColumn("voted", F.monotonically_increasing_id()).checkpoint()
+    obs = alike.select("run_tag", "voted", "n", F.inline("votes")).checkpoint()
     arr = F.array(*[F.lit(x) for x in labels])
     # Start from a smoothed vote share over catalog labels.
     post = (
-        obs.select("run_tag", "sample_id", "l", F.explode(arr).alias("j"))
-        .groupBy("run_tag", "sample_id", "j")
+        obs.select("run_tag", "voted", "n", "l", F.explode(arr).alias("j"))
+        .groupBy("run_tag", "voted", "n", "j")
         .agg(F.sum(F.when(F.col("l") == F.col("j"), 1.0).otherwise(0.0)).alias("v"))
-        .withColumn("t", (F.col("v") + smoothing) / (F.sum("v").over(_by_sample()) + smoothing * k))
-        .select("run_tag", "sample_id", "j", "t")
+        .withColumn("t", (F.col("v") + smoothing) / (F.sum("v").over(_by_votes()) + smoothing * k))
+        .select("run_tag", "voted", "n", "j", "t")
         .checkpoint()
     )
     # Iteration-invariant inputs: distinct outcomes per run tag, and each
     # observation paired with every candidate true label.
     outcomes = obs.select("run_tag", "l").distinct().groupBy("run_tag").agg(F.count(F.lit(1)).alias("nl")).checkpoint()
-    cand = obs.select("run_tag", "sample_id", "model", "l", F.explode(arr).alias("j")).checkpoint()
+    cand = obs.select("run_tag", "voted", "n", "model", "l", F.explode(arr).alias("j")).checkpoint()
     # Model profiles have at most (distinct run tag, model, observed label) x k
     # rows; check that bound once instead of sizing each iteration's tables.
     profile_rows = obs.select("run_tag", "model", "l").distinct().count() * k
@@ -111,8 +123,8 @@ def consensus_truth(
 
     converged = False
     for _ in range(iterations):
-        prior = post.groupBy("run_tag", "j").agg(F.avg("t").alias("p"))
-        joint = obs.join(post, ["run_tag", "sample_id"]).groupBy("run_tag", "model", "j", "l").agg(F.sum("t").alias("s"))
+        prior = post.groupBy("run_tag", "j").agg((F.sum(F.col("t") * F.col("n")) / F.sum("n")).alias("p"))
+        joint = obs.drop("n").join(post, ["run_tag", "voted"]).groupBy("run_tag", "model", "j", "l").agg(F.sum(F.col("t") * F.col("n")).alias("s"))
         mass = joint.groupBy("run_tag", "model", "j").agg(F.sum("s").alias("sj"))
         profile = (
             joint.join(mass, ["run_tag", "model", "j"])
@@ -125,37 +137,36 @@ def consensus_truth(
         scored = (
             cand.join(lookup(profile), ["run_tag", "model", "j", "l"], "left")
             .join(lookup(floor), ["run_tag", "model", "j"], "left")
-            .groupBy("run_tag", "sample_id", "j")
+            .groupBy("run_tag", "voted", "n", "j")
             .agg(F.sum(F.coalesce(F.col("lp"), F.col("lp0"))).alias("ll"))
             .join(lookup(prior), ["run_tag", "j"])
             .withColumn("ll", F.col("ll") + F.log(F.col("p")))
         )
-        mx = F.max("ll").over(_by_sample())
+        mx = F.max("ll").over(_by_votes())
         previous = post
         post = (
             scored.withColumn("e", F.exp(F.col("ll") - mx))
-            .withColumn("t", F.col("e") / F.sum("e").over(_by_sample()))
-            .select("run_tag", "sample_id", "j", "t")
+            .withColumn("t", F.col("e") / F.sum("e").over(_by_votes()))
+            .select("run_tag", "voted", "n", "j", "t")
             .checkpoint()
         )
         moved = (
-            post.join(previous.withColumnRenamed("t", "_t0"), ["run_tag", "sample_id", "j"])
+            post.join(previous.select("run_tag", "voted", "j", F.col("t").alias("_t0")), ["run_tag", "voted", "j"])
             .agg(F.max(F.abs(F.col("t") - F.col("_t0"))).alias("d"))
             .first()["d"]
         )
         converged = moved is None or moved < tolerance
         if converged:
             break
-    best = post.groupBy("run_tag", "sample_id").agg(F.max_by("j", "t").alias("estimated_label"), F.max("t").alias("posterior"))
-    truth = latest.groupBy("run_tag", "sample_id").agg(
-        F.max_by("truth", F.struct("sent_at", "call_id")).alias("dataset_label"), F.count(F.lit(1)).alias("models")
-    )
+    best = post.groupBy("run_tag", "voted").agg(F.max_by("j", "t").alias("estimated_label"), F.max("t").alias("posterior"))
+    found = samples.join(alike.join(best, ["run_tag", "voted"]), ["run_tag", "votes"])
     suspect = (F.col("estimated_label") != F.col("dataset_label")) & (F.col("posterior") >= suspect_at)
-    return truth.join(best, ["run_tag", "sample_id"]).withColumn("suspect", suspect).withColumn("converged", F.lit(converged))
+    columns = ("run_tag", "sample_id", "dataset_label", "models", "estimated_label", "posterior")
+    return found.select(*columns).withColumn("suspect", suspect).withColumn("converged", F.lit(converged))
 
 
-def _by_sample():
-    return Window.partitionBy("run_tag", "sample_id")
+def _by_votes():
+    return Window.partitionBy("run_tag", "voted")
 
 
 def _grams(text: Column, n: int) -> Column:
