@@ -98,6 +98,21 @@ def test_calls_share_a_thread_until_one_hangs():
     assert bodies[0] == bodies[1] != bodies[3] == bodies[4] and bodies[2] is None
 
 
+def test_many_calls_are_handed_over_together_and_made_once():
+    made = []
+
+    def backend(request_id, payload):
+        made.append(request_id)
+        time.sleep(1 if payload == "slow" else 0)
+        return 200, None, threading.current_thread().name
+
+    answers = inference.Caller(backend, 0.3).answers([(str(i), "slow" if i == 2 else "quick") for i in range(5)])
+    time.sleep(1)
+    threads = [body for _, _, body in answers]
+    assert made == list("01234") and answers[2] == (None, "TimeoutError: no data for 0.3 s", None)
+    assert threads[0] == threads[1] != threads[3] == threads[4]
+
+
 class _Response(io.BytesIO):
     status = 200
 
