@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from intentarena.functions.text import NONE_LABEL
 from intentarena.operators import dataset, planning, responses
 from intentarena.operators.inference import Backend
 from intentarena.plans import runs
@@ -37,8 +38,9 @@ def verification_stream(samples: DataFrame, roster: DataFrame, backend: Backend,
         requests = plan.select("*", planning.payload_column().alias("payload"), rid.alias("request_id"), F.abs(F.xxhash64(rid)).alias("call_id"))
         requests = runs.materialize(requests, f"{out}/requests/batch={batch_id}")
         stored = runs.store_responses(requests, backend, f"{out}/responses/batch={batch_id}")
-        rows = responses.digest_rows(stored, (*REQUEST, "text", "groundtruth_intent"))
-        rows.select(*REQUEST, "text", "groundtruth_intent", "status", "predict_intent").write.mode("overwrite").parquet(
+        rows = responses.answer_rows(stored, (*REQUEST, "text", "groundtruth_intent"))
+        intent = F.when(F.col("status") == "unfinished", F.lit(NONE_LABEL)).otherwise(F.col("predict_intent")).alias("predict_intent")
+        rows.select(*REQUEST, "text", "groundtruth_intent", "status", intent).write.mode("overwrite").parquet(
             f"{out}/predictions/batch={batch_id}"
         )
 

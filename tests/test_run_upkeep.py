@@ -10,7 +10,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from intentarena import jobs
-from intentarena.operators import dataset, inference, planning
+from intentarena.operators import dataset, inference, planning, responses
 from intentarena.plans import runs
 from intentarena.schemas import GEN_CALLS, INTENT_SAMPLES, RESULT_ROWS
 from intentarena.sources import files
@@ -172,6 +172,15 @@ def test_records_are_classified_once_as_they_arrive(spark, roster, scratch):
     assert len(ids) == len(set(ids)) == 6
 
 
+def test_answers_are_read_alike_with_and_without_usage(spark):
+    bodies = [stream_body('{"intent": "A"}'), stream_body("[]"), stream_body("no JSON"), stream_body('[{"intent": 7}]'), "data: {}\n\n", None]
+    calls = spark.createDataFrame([(i, status, body) for i, body in enumerate(bodies) for status in (200, 500, None)], "call_id long, http_status int, body string")
+    columns = ["call_id", "status", "answer", "predict_intent", "parse_status"]
+    full = responses.digest_rows(calls).where("status != 'unfinished'").select(columns)
+    light = responses.answer_rows(calls).where("status != 'unfinished'").select(columns)
+    assert sorted(map(str, full.collect())) == sorted(map(str, light.collect())) and light.count() == 16
+
+
 def test_a_stream_may_be_slow_but_not_silent(spark):
     def backend(request_id, payload):
         import time
